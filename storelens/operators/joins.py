@@ -1,0 +1,29 @@
+"""Joins against dimension tables, broadcast only behind a size check.
+
+A dimension (departments, teams, warehouses, locations, employees, products)
+is shipped to every executor only after a bounded count proves it has at
+most ``max_rows`` rows.  The count stops reading after ``max_rows + 1`` rows,
+so it stays cheap even on a large table.  A larger dimension is joined with an
+ordinary shuffle join, where adaptive execution may still switch to a broadcast
+at run time from measured sizes, and splits skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is broadcast without question.  Dimension
+# rows are narrow (a few ids and short names), so this bounds the broadcast to
+# tens of megabytes.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` provably holds at most ``max_rows`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast if its size check passes, else unchanged."""
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
