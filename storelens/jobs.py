@@ -7,9 +7,14 @@ report as a lazy DataFrame; nothing is computed until the caller acts on it.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.plans import fulfilment, returns, sales
+from storelens import model
+from storelens.plans import customers as customers_plan
+from storelens.plans import fulfilment, integrity, loading, returns, sales, store
+from storelens.session import new_work_folder
 from storelens.sources.extracts import Extracts
 
 # Customer whose order is listed by default in the order line detail.
@@ -228,3 +233,182 @@ def return_rate_by_department(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
     return returns.return_rate_by_department(x.orders(), x.lines(), x.return_lines(),
                                              x.products(), x.departments())
+
+
+# --- integrity -------------------------------------------------------------
+
+def store_tables(spark: SparkSession, folder: str,
+                 names: list[str] | None = None) -> dict[str, DataFrame]:
+    """The store's extract tables, as given (copies included), by name."""
+    x = Extracts(spark, folder)
+    return {n: x.raw(n) for n in (names or model.STORE_TABLES)}
+
+
+def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.not_null(store_tables(spark, folder))
+
+
+def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.primary_key(store_tables(spark, folder))
+
+
+def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.unique(store_tables(spark, folder, [
+        "customers", "employees", "warehouses", "teams", "prod_department", "orderitems",
+        "order_returns"]))
+
+
+def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.foreign_key(store_tables(spark, folder))
+
+
+def check_enum(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.enum(store_tables(spark, folder, ["locations", "teams"]))
+
+
+def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.type_bounds(store_tables(spark, folder, [
+        n for n in model.STORE_TABLES if n != "orderitems"]))
+
+
+def check_return_quantity(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return integrity.return_quantity(x.return_lines(),
+                                     x.raw("orderitems").dropDuplicates(["orderitem_id"]))
+
+
+def validate_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Run every check and write one combined violations table; returns it read back."""
+    out = out or new_work_folder(spark, "violations")
+    integrity.validate(store_tables(spark, folder)).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def referential_quarantine_closure(spark: SparkSession, folder: str,
+                                   out: str | None = None) -> DataFrame:
+    """Rows to quarantine for missing or quarantined parents; written, then read back."""
+    out = out or new_work_folder(spark, "quarantine-closure")
+    tables = store_tables(spark, folder, [
+        "customers", "employees", "warehouses", "products", "customer_orders", "orderitems",
+        "shipments", "order_returns", "returnitems"])
+    integrity.quarantine_closure(tables).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def customer_email_groups(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return customers_plan.email_groups(x.customers())
+
+
+# --- loading ---------------------------------------------------------------
+
+def load_customers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    x = Extracts(spark, folder)
+    return loading.load_customers(x.raw("customers"), x.locations(),
+                                  out or new_work_folder(spark, "load-customers"))
+
+
+def load_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    x = Extracts(spark, folder)
+    return loading.load_orders(x.raw("customer_orders"), x.raw("customers"), x.employees(),
+                               out or new_work_folder(spark, "load-orders"))
+
+
+def load_orderitems(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    x = Extracts(spark, folder)
+    return loading.load_orderitems(x.raw("orderitems"), x.raw("customer_orders"), x.products(),
+                                   out or new_work_folder(spark, "load-orderitems"))
+
+
+def load_returns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    x = Extracts(spark, folder)
+    return loading.load_returns(x.raw("order_returns"), x.raw("customer_orders"), x.warehouses(),
+                                out or new_work_folder(spark, "load-returns"))
+
+
+def load_reference_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    return loading.load_reference_tables(store_tables(spark, folder, loading.REFERENCE_TABLES),
+                                         out or new_work_folder(spark, "load-reference"))
+
+
+def load_shipments(spark: SparkSession, folder: str, stored: str | None = None,
+                   out: str | None = None) -> DataFrame:
+    """Merge the shipment feed into the stored current table (empty when ``stored`` is None).
+
+    The merged table is written to a new folder, never over the stored one,
+    so a stop mid-write leaves the stored table intact and a rerun starts over.
+    """
+    x = Extracts(spark, folder)
+    current = spark.read.parquet(stored) if stored else None
+    out = out or new_work_folder(spark, "shipments-current")
+    loading.merge_shipments(current, x.raw("shipments")).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+# --- store maintenance -----------------------------------------------------
+
+def create_store_tables(spark: SparkSession, folder: str, namespace: str = "store",
+                        location: str | None = None) -> DataFrame:
+    """Create the namespace and the twelve typed model tables from the extracts."""
+    return store.create_store_tables(spark, store_tables(spark, folder), namespace,
+                                     location or new_work_folder(spark, "store"))
+
+
+def publish_report_views(spark: SparkSession, folder: str,
+                         stock: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """Register the four report views and read the monthly view back.
+
+    ``stock`` may name ``inventory``, ``inventory_products`` and
+    ``inventory_warehouses`` for the stock view.
+    """
+    tables = store_tables(spark, folder, [
+        "customer_orders", "orderitems", "prod_department", "products", "employees", "teams",
+        "warehouses"])
+    tables.update(stock or {})
+    store.register_views(spark, tables)
+    return spark.table("view_monthly_performance")
+
+
+def report_builders(spark: SparkSession, folder: str,
+                    stock: tuple[DataFrame, DataFrame, DataFrame] | None = None
+                    ) -> dict[str, Callable[[], DataFrame]]:
+    """The nightly reports with their default parameters, as lazy builders.
+
+    ``stock`` is (inventory, products, warehouses) for the low stock report;
+    by default the store's own tables.
+    """
+    x = Extracts(spark, folder)
+
+    def low_stock() -> DataFrame:
+        inv, prods, whs = stock or (x.raw("inventory"), x.products(), x.warehouses())
+        return fulfilment.low_stock(inv, prods, whs)
+
+    return {
+        "department_sales": lambda: department_sales(spark, folder),
+        "monthly_performance": lambda: monthly_performance(spark, folder),
+        "low_stock": low_stock,
+        "team_leaderboard": lambda: team_leaderboard(spark, folder),
+        "employee_ranking": lambda: employee_ranking(spark, folder),
+        "high_value_returns": lambda: high_value_returns(spark, folder),
+        "regional_department_revenue": lambda: regional_department_revenue(spark, folder),
+        "customer_lifetime_value": lambda: customer_lifetime_value(spark, folder),
+        "days_to_deliver": lambda: days_to_deliver(spark, folder),
+        "warehouse_report": lambda: warehouse_report(spark, folder),
+        "warehouse_delivery_outliers": lambda: warehouse_delivery_outliers(spark, folder),
+        "multi_product_orders": lambda: multi_product_orders(spark, folder),
+        "order_line_detail": lambda: order_line_detail(spark, folder),
+    }
+
+
+def nightly_report_run(spark: SparkSession, folder: str, out: str | None = None,
+                       stock: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+    """Compute every report into its own folder under ``out``; a rerun resumes."""
+    out = out or new_work_folder(spark, "nightly")
+    return store.run_reports(spark, report_builders(spark, folder, stock), out)
+
+
+def incremental_monthly_performance_refresh(spark: SparkSession, folder: str,
+                                            stored: str, new_orders: DataFrame) -> DataFrame:
+    """Upsert the months touched by ``new_orders`` into the report stored at ``stored``."""
+    x = Extracts(spark, folder)
+    return store.refresh_monthly(stored, x.orders(), x.lines(), new_orders)
