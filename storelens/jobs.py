@@ -98,10 +98,15 @@ def product_revenue_rank_in_department(spark: SparkSession, folder: str) -> Data
                                                     x.departments())
 
 
-def sales_fact_lines(spark: SparkSession, folder: str) -> DataFrame:
-    x = Extracts(spark, folder)
-    return sales.sales_fact_lines(x.orders(), x.lines(), x.employees(), x.teams(),
-                                  x.products(), x.departments())
+def sales_fact_lines(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the denormalised live order lines once, partitioned by month, and
+    return the written table for the revenue reports to share."""
+    x = Extracts(spark, folder)
+    facts = sales.sales_fact_lines(x.orders(), x.lines(), x.employees(), x.teams(),
+                                   x.products(), x.departments())
+    out = out or new_work_folder(spark, "sales-fact-lines")
+    facts.write.mode("overwrite").partitionBy("sales_month").parquet(out)
+    return spark.read.schema(facts.schema).parquet(out).select(*facts.columns)
 
 
 def multi_product_orders(spark: SparkSession, folder: str) -> DataFrame:

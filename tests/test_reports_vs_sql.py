@@ -17,6 +17,7 @@ EXACT = [
     "order_shipment_status_mismatch", "shipments_before_order", "high_value_returns",
     "refund_vs_returned_value", "returns_without_items", "warehouse_return_volume",
     "return_reason_summary", "return_rate_by_product", "return_rate_by_department",
+    "customer_email_groups",
 ]
 
 
@@ -25,12 +26,24 @@ def con(sf001):
     return duck(sf001)
 
 
+@pytest.fixture(scope="module")
+def odd_con(odd):
+    return duck(odd)
+
+
 @pytest.mark.parametrize("name", EXACT)
 def test_report_matches_reference_sql(spark, sf001, con, name):
     df = getattr(jobs, name)(spark, sf001)
     assert_same(df, con, reference_sql(name))
 
 
+@pytest.mark.parametrize("name", EXACT)
+def test_report_matches_reference_sql_on_odd_rows(spark, odd, odd_con, name):
+    """The small copy with nulls, repeated rows and repeated keys."""
+    df = getattr(jobs, name)(spark, odd)
+    assert_same(df, odd_con, reference_sql(name))
+
+
 @pytest.mark.parametrize("name,column", [
     ("monthly_unique_customers_approx", "unique_customers_approx"),
     ("department_distinct_buyers_approx", "buyers_approx"),
