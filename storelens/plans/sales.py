@@ -28,7 +28,21 @@ from storelens.functions.columns import (
 )
 from storelens.operators.joins import small_side
 
-ORDER_COLS = ["order_id", "customer_id", "created_at", "current_status", "employee_id"]
+ORDER_COLS = ["order_id", "customer_id", "created_at", "employee_id"]
+
+
+def one_per_order(orders: DataFrame, *columns: str) -> DataFrame:
+    """One row per order id with ``columns``; re-sent order rows are exact copies.
+
+    Projecting first keeps the scan narrow and, when the columns are
+    fixed-width, lets the collapse run as a hash aggregate.
+    """
+    return orders.select("order_id", *columns).dropDuplicates(["order_id"])
+
+
+def live_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """Live orders (status not Cancelled), one row per order id."""
+    return one_per_order(orders.filter(is_live()), *columns)
 
 
 def order_line_totals(lines: DataFrame) -> DataFrame:
@@ -47,8 +61,8 @@ def order_line_totals(lines: DataFrame) -> DataFrame:
 def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per order that has lines, whatever its status, with its totals."""
     totals = order_line_totals(lines)
-    return orders.select(
-        "order_id", "customer_id", "created_at", "current_status"
+    return one_per_order(
+        orders, "customer_id", "created_at", "current_status"
     ).join(totals, "order_id").select(
         "order_id", "customer_id", "created_at", "current_status",
         "line_count", "units", "order_total",
@@ -57,13 +71,13 @@ def order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def live_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Live orders that have lines, with their totals (one row per order)."""
-    live = orders.filter(is_live()).select(*ORDER_COLS)
+    live = live_orders(orders, *ORDER_COLS[1:])
     return live.join(order_line_totals(lines), "order_id")
 
 
 def live_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Lines of live orders, carrying the order's customer, seller and time."""
-    live = orders.filter(is_live()).select("order_id", "customer_id", "created_at", "employee_id")
+    live = live_orders(orders, *ORDER_COLS[1:])
     return lines.join(live, "order_id")
 
 
@@ -238,7 +252,7 @@ def _regional_lines(orders: DataFrame, lines: DataFrame, employees: DataFrame,
                     locations: DataFrame, products: DataFrame,
                     departments: DataFrame) -> DataFrame:
     """Live lines with the seller's postal code and state and the department."""
-    live = orders.filter(is_live()).select("order_id", "employee_id")
+    live = live_orders(orders, "employee_id")
     emps = small_side(employees.select("employee_id", "postal_code"))
     locs = small_side(locations.select("postal_code", "state"))
     regional_orders = live.join(emps, "employee_id").join(locs, "postal_code")
@@ -330,7 +344,7 @@ def sales_fact_lines(orders: DataFrame, lines: DataFrame, employees: DataFrame,
     tms = small_side(teams.select("team_id", "team_name", "team_type"))
     prods = small_side(products.select("product_id", "department_id"))
     depts = small_side(departments.select("department_id", "department_name"))
-    live = orders.filter(is_live()).select("order_id", "customer_id", "created_at", "employee_id")
+    live = live_orders(orders, *ORDER_COLS[1:])
     rows = (
         lines.join(live, "order_id")
         .join(emps, "employee_id")
@@ -351,7 +365,7 @@ def multi_product_orders(orders: DataFrame, lines: DataFrame, customers: DataFra
         F.count(F.lit(1)).alias("n_lines"),
         F.count_distinct("product_id").alias("product_count"),
     ).filter(F.col("n_lines") > 1)
-    owners = orders.select("order_id", "customer_id").join(
+    owners = one_per_order(orders, "customer_id").join(
         customers.select("customer_id"), "customer_id", "left_semi"
     )
     return per_order.join(owners, "order_id").select("customer_id", "order_id", "product_count")
@@ -363,9 +377,9 @@ def order_line_detail(orders: DataFrame, lines: DataFrame, customers: DataFrame,
 
     ``order_id`` is a literal id or a one-value Column such as a scalar subquery.
     """
-    order = orders.filter(
+    order = one_per_order(orders.filter(
         (F.col("order_id") == order_id) & (F.col("customer_id") == customer_id)
-    ).select("order_id", "customer_id")
+    ), "customer_id")
     cust = customers.filter(F.col("customer_id") == customer_id).select(
         "customer_id", full_name().alias("customer_name")
     )
@@ -379,7 +393,7 @@ def order_line_detail(orders: DataFrame, lines: DataFrame, customers: DataFrame,
 
 def first_multi_line_order(orders: DataFrame, lines: DataFrame, customer_id: int) -> DataFrame:
     """The customer's smallest order id having at least two lines (one row or none)."""
-    mine = orders.filter(F.col("customer_id") == customer_id).select("order_id")
+    mine = orders.filter(F.col("customer_id") == customer_id).select("order_id").distinct()
     counts = lines.join(mine, "order_id").groupBy("order_id").count().filter("count >= 2")
     return counts.agg(F.min("order_id").alias("order_id"))
 
@@ -397,9 +411,8 @@ def line_price_deviation(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 def orders_without_lines(orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
     """Orders whose id appears in no order line."""
-    return orders.join(raw_lines.select("order_id"), "order_id", "left_anti").select(
-        "order_id", "customer_id", "created_at", "current_status"
-    )
+    return one_per_order(orders, "customer_id", "created_at", "current_status").join(
+        raw_lines.select("order_id"), "order_id", "left_anti")
 
 
 def cancelled_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:

@@ -58,10 +58,16 @@ class Extracts:
 
     __getitem__ = raw
 
-    # One row per key: re-sent rows of these extracts are exact copies.
     def orders(self) -> DataFrame:
-        return one_per_key(self.raw("customer_orders"), ["order_id"])
+        """Order headers as given, re-sent copies included.
+
+        Plans collapse copies themselves after filtering and projecting the
+        columns they need: with only fixed-width columns left, the collapse
+        runs as a hash aggregate rather than a sort.
+        """
+        return self.raw("customer_orders")
 
+    # One row per key: re-sent rows of these extracts are exact copies.
     def lines(self) -> DataFrame:
         # Partitioning lines by order_id lets the de-duplication, the per-order
         # totals and the join with orders share a single shuffle.
