@@ -164,42 +164,50 @@ def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- fulfilment ------------------------------------------------------------
 
+# Shipment columns read by the delivery-time reports.
+_ROUTE = ("order_id", "warehouse_id", "created_at", "delivered_at")
+_DELIVERY = ("warehouse_id", "created_at", "delivered_at")
+
 def days_to_deliver(spark: SparkSession, folder: str,
                     shipment_ids: DataFrame | None = None) -> DataFrame:
     x = Extracts(spark, folder)
-    return fulfilment.days_to_deliver(x.current_shipments(), shipment_ids)
+    return fulfilment.days_to_deliver(x.current_shipments("created_at", "delivered_at"),
+                                      shipment_ids)
 
 
 def warehouse_report(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
-    return fulfilment.warehouse_report(x.orders(), x.current_shipments(), x.warehouses(),
+    return fulfilment.warehouse_report(x.orders(), x.current_shipments(*_ROUTE), x.warehouses(),
                                        x.locations())
 
 
 def warehouse_delivery_outliers(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
-    return fulfilment.warehouse_delivery_outliers(x.orders(), x.current_shipments(),
+    return fulfilment.warehouse_delivery_outliers(x.orders(), x.current_shipments(*_ROUTE),
                                                   x.warehouses(), x.locations())
 
 
 def delivery_days_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
-    return fulfilment.delivery_days_by_warehouse(x.current_shipments(), x.warehouses())
+    return fulfilment.delivery_days_by_warehouse(x.current_shipments(*_DELIVERY), x.warehouses())
 
 
 def delivery_days_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
-    return fulfilment.delivery_days_quantiles_approx(x.current_shipments(), x.warehouses())
+    return fulfilment.delivery_days_quantiles_approx(x.current_shipments(*_DELIVERY),
+                                                     x.warehouses())
 
 
 def order_shipment_status_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
-    return fulfilment.order_shipment_status_mismatch(x.orders(), x.current_shipments())
+    return fulfilment.order_shipment_status_mismatch(
+        x.orders(), x.current_shipments("order_id", "current_status"))
 
 
 def shipments_before_order(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
-    return fulfilment.shipments_before_order(x.orders(), x.current_shipments())
+    return fulfilment.shipments_before_order(x.orders(),
+                                             x.current_shipments("order_id", "created_at"))
 
 
 # --- returns ---------------------------------------------------------------

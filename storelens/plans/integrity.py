@@ -11,6 +11,8 @@ Every check is a filter, an aggregate or an anti-join; none gathers a group
 of rows in one task.  Repeated keys are found with a partial-aggregated
 count, and the members of a repeated group are found by joining the repeated
 keys back (a hot key is split by adaptive skew handling) instead of a window.
+Rows that break a rule are few, so each check collapses re-sent copies once,
+over the union of its offending rows, rather than once per table.
 """
 
 from __future__ import annotations
@@ -75,22 +77,22 @@ def _comparable(df: DataFrame, column: str) -> Column:
 def not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct row and required column holding null.
 
-    Only rows with a null in a required column are de-duplicated, so the
-    shuffle carries the offending rows alone.
+    Each table is scanned once; only offending rows go on, and copies are
+    collapsed once over the union of all tables, in a single shuffle.
     """
     frames = []
     for name, df in tables.items():
         required = [c for c in model.required_columns(name) if c in df.columns]
         if not required:
             continue
-        flagged = df.filter(_any([F.col(c).isNull() for c in required])).distinct()
+        flagged = df.filter(_any([F.col(c).isNull() for c in required]))
         frames.append(flagged.select(
             F.lit(name).alias("table_name"),
             F.lit("not_null").alias("rule"),
             row_key(df, name).alias("row_key"),
             F.explode(_names_where([(c, F.col(c).isNull()) for c in required])).alias("detail"),
         ))
-    return _union(frames, next(iter(tables.values())))
+    return _union(frames, next(iter(tables.values()))).distinct()
 
 
 # --- primary keys --------------------------------------------------------
@@ -123,9 +125,11 @@ def primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
 def unique(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows whose alternate key value is shared with a row of another primary key.
 
-    Rows are first taken one per first-column value.  Text compares ignoring
-    letter case; keys with a null part are exempt.  Every member of a shared
-    group is flagged.
+    Text compares ignoring letter case; keys with a null part are exempt.  A
+    key value is shared when its smallest and largest first-column values
+    differ, found with one partial-aggregated pass and no per-group lists;
+    every member of a shared group is then flagged, and copies collapse once
+    over the union.
     """
     frames = []
     for name, columns in model.UNIQUE_KEYS:
@@ -133,11 +137,13 @@ def unique(tables: Mapping[str, DataFrame]) -> DataFrame:
             continue
         df = tables[name]
         first = df.columns[0]
-        rows = df.dropDuplicates([first]).filter(_all([F.col(c).isNotNull() for c in columns]))
-        cmp_cols = [_comparable(rows, c).alias(f"_k{i}") for i, c in enumerate(columns)]
-        keyed = rows.select(first, *columns, *cmp_cols)
+        rows = df.filter(_all([F.col(c).isNotNull() for c in columns + [first]]))
         kcols = [f"_k{i}" for i in range(len(columns))]
-        shared = keyed.groupBy(*kcols).count().filter(F.col("count") >= 2).select(*kcols)
+        keyed = rows.select(first, *columns,
+                            *[_comparable(rows, c).alias(k) for c, k in zip(columns, kcols)])
+        shared = keyed.groupBy(*kcols).agg(
+            F.min(first).alias("_lo"), F.max(first).alias("_hi")
+        ).filter(F.col("_lo") != F.col("_hi")).select(*kcols)
         members = keyed.join(shared, kcols, "left_semi")
         frames.append(members.select(
             F.lit(name).alias("table_name"),
@@ -145,7 +151,7 @@ def unique(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.col(first).cast("string").alias("row_key"),
             F.concat_ws("|", *[F.col(c).cast("string") for c in columns]).alias("detail"),
         ))
-    return _union(frames, next(iter(tables.values())))
+    return _union(frames, next(iter(tables.values()))).distinct()
 
 
 # --- references ----------------------------------------------------------
@@ -170,13 +176,16 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
 
 
 def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-null references, status values included, that have no parent row."""
+    """Non-null references, status values included, that have no parent row.
+
+    Copies of a child row collapse once over the union of all references.
+    """
     frames = []
     for child, column, parent, parent_column in model.FOREIGN_KEYS:
         if child not in tables or parent not in tables:
             continue
         missing = orphans(tables[child], child, column, tables[parent], parent_column)
-        frames.append(missing.distinct().select(
+        frames.append(missing.select(
             F.lit(child).alias("table_name"),
             F.lit("foreign_key:" + column).alias("rule"),
             "row_key", "detail",
@@ -192,8 +201,8 @@ def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit("foreign_key:" + column).alias("rule"),
             row_key(df, child).alias("row_key"),
             F.col(column).alias("detail"),
-        ).distinct())
-    return _union(frames, next(iter(tables.values())))
+        ))
+    return _union(frames, next(iter(tables.values()))).distinct()
 
 
 # --- value lists, ranges and lengths -------------------------------------
@@ -237,14 +246,14 @@ def type_bounds(tables: Mapping[str, DataFrame]) -> DataFrame:
         if not bounded:
             continue
         too_long = [(c, F.char_length(c) > n) for c, n in bounded]
-        flagged = df.filter(_any([cond for _, cond in too_long])).distinct()
+        flagged = df.filter(_any([cond for _, cond in too_long]))
         frames.append(flagged.select(
             F.lit(name).alias("table_name"),
             F.lit("length").alias("rule"),
             row_key(df, name).alias("row_key"),
             F.explode(_names_where(too_long)).alias("detail"),
         ))
-    return _union(frames, next(iter(tables.values())))
+    return _union(frames, next(iter(tables.values()))).distinct()
 
 
 # --- return quantities ---------------------------------------------------

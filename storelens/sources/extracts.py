@@ -85,8 +85,14 @@ class Extracts:
     def shipment_versions(self) -> DataFrame:
         return self.raw("shipments")
 
-    def current_shipments(self) -> DataFrame:
-        return latest_version(self.raw("shipments"), ["shipment_id"], "updated_at")
+    def current_shipments(self, *columns: str) -> DataFrame:
+        """Each shipment's current version (greatest updated_at).
+
+        Name the ``columns`` a report needs to keep the scan narrow; by
+        default all seven are returned.
+        """
+        return latest_version(self.raw("shipments"), ["shipment_id"], "updated_at",
+                              ["shipment_id", *columns] if columns else None)
 
     def employees(self) -> DataFrame:
         return self.raw("employees")
