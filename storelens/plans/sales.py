@@ -15,7 +15,7 @@ costs one partial row per task rather than all of its lines.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.columns import (
@@ -27,6 +27,7 @@ from storelens.functions.columns import (
     sales_month,
 )
 from storelens.operators.joins import small_side
+from storelens.operators.ranking import rank_desc
 
 ORDER_COLS = ["order_id", "customer_id", "created_at", "employee_id"]
 
@@ -230,21 +231,21 @@ def employee_ranking(orders: DataFrame, lines: DataFrame, employees: DataFrame,
     """Live revenue per seller (team and full name), ranked overall and in the team.
 
     Sellers of any team type count; namesakes within one team form one row.
-    The overall rank is a window over one row per seller, a table that grows
-    with the staff, not with the orders.
+    While the staff is provably small both ranks are ordinary windows; beyond
+    that they are computed by range partitioning (see ``rank_desc``), so
+    neither the company-wide rank nor a very large team runs in one task.
     """
     per_order = _seller_lines(orders, lines, employees, teams)
     per_seller = per_order.groupBy(
         "team_name", full_name().alias("employee_name")
     ).agg(F.sum("order_total").cast("decimal(38,2)").alias("total_revenue"))
-    overall = Window.orderBy(F.col("total_revenue").desc_nulls_last())
-    in_team = Window.partitionBy("team_name").orderBy(F.col("total_revenue").desc_nulls_last())
-    return per_seller.select(
-        F.rank().over(overall).alias("overall_rank"),
-        "team_name",
-        "employee_name",
-        "total_revenue",
-        F.rank().over(in_team).alias("team_rank"),
+    # One row per seller: never more rows than employees.
+    ranked = rank_desc(rank_desc(per_seller, "total_revenue", alias="overall_rank",
+                                 bounded_by=employees.select("employee_id")),
+                       "total_revenue", by=["team_name"], alias="team_rank",
+                       bounded_by=employees.select("employee_id"))
+    return ranked.select(
+        "overall_rank", "team_name", "employee_name", "total_revenue", "team_rank"
     ).orderBy("overall_rank")
 
 
@@ -329,12 +330,11 @@ def product_revenue_rank_in_department(orders: DataFrame, lines: DataFrame,
     )
     prods = products.select("product_id", "product_name", "department_id")
     depts = small_side(departments.select("department_id", "department_name"))
-    ranked = per_product.join(prods, "product_id").join(depts, "department_id")
-    w = Window.partitionBy("department_id").orderBy(F.col("revenue").desc_nulls_last())
-    return ranked.select(
-        "department_name", "product_id", "product_name", "revenue",
-        F.rank().over(w).alias("dept_rank"),
-    )
+    joined = per_product.join(prods, "product_id").join(depts, "department_id")
+    # One row per product: never more rows than the product table.
+    ranked = rank_desc(joined, "revenue", by=["department_id"], alias="dept_rank",
+                       bounded_by=products.select("product_id"))
+    return ranked.select("department_name", "product_id", "product_name", "revenue", "dept_rank")
 
 
 def sales_fact_lines(orders: DataFrame, lines: DataFrame, employees: DataFrame,
