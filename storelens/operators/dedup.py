@@ -4,7 +4,8 @@ Extracts may deliver the same row more than once.  When rows that share a key
 are promised to be exact copies, keeping one row per key is both cheaper and
 equal to a full-row ``distinct``: the shuffle hashes one column instead of all
 of them, and the partial aggregate before the shuffle drops copies that sit in
-the same input split.
+the same input split, so even a row re-sent a huge number of times costs one
+row per task in the exchange.
 """
 
 from __future__ import annotations
@@ -14,22 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 
-def one_per_key(df: DataFrame, key: Sequence[str],
-                cluster_by: Sequence[str] | None = None) -> DataFrame:
-    """Keep one row per ``key``; rows sharing a key must be exact copies.
-
-    ``cluster_by`` names columns that copies also share (for order lines, the
-    order id).  The rows are then hash-partitioned by those columns once, and
-    the de-duplication, a later aggregation by them and a join on them all
-    reuse that partitioning instead of shuffling again.
-    """
-    key = list(key)
-    if cluster_by:
-        cluster_by = list(cluster_by)
-        return df.repartition(*cluster_by).dropDuplicates(
-            cluster_by + [k for k in key if k not in cluster_by]
-        )
-    return df.dropDuplicates(key)
+def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Keep one row per ``key``; rows sharing a key must be exact copies."""
+    return df.dropDuplicates(list(key))
 
 
 def one_per_row(df: DataFrame, key: Sequence[str] | None = None) -> DataFrame:

@@ -4,10 +4,10 @@ Revenue is always the sum of quantity x unit price over order lines; a line
 with no price adds nothing.  "Live" orders are those not Cancelled, compared
 ignoring letter case.
 
-Plan shape shared by the reports: order lines are hash-partitioned by order id
-once; re-sent copies are dropped and lines are totalled per order in that
-same partitioning, so the join with the (de-duplicated) orders needs no
-further shuffle of the lines.  Dimension tables are broadcast only after a
+Plan shape shared by the reports: re-sent copies of lines and orders are
+dropped map-side before their shuffle, lines are totalled per order (again
+partially before the shuffle) and only then meet the orders, so the join
+carries one row per order.  Dimension tables are broadcast only after a
 size check.  Aggregates are partial before each shuffle, so a hot key (the
 web shop's seller account, the business customer, the best-selling cable)
 costs one partial row per task rather than all of its lines.

@@ -69,9 +69,9 @@ class Extracts:
 
     # One row per key: re-sent rows of these extracts are exact copies.
     def lines(self) -> DataFrame:
-        # Partitioning lines by order_id lets the de-duplication, the per-order
-        # totals and the join with orders share a single shuffle.
-        return one_per_key(self.raw("orderitems"), ["orderitem_id"], cluster_by=["order_id"])
+        # Copies collapse map-side before the shuffle, so even a line re-sent
+        # a huge number of times costs one row per task in the exchange.
+        return one_per_key(self.raw("orderitems"), ["orderitem_id"])
 
     def customers(self) -> DataFrame:
         return one_per_key(self.raw("customers"), ["customer_id"])
