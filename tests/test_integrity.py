@@ -106,7 +106,7 @@ def test_return_quantity_compares_each_return_line_alone(spark):
         (2, 100, 6, None),    # one over fails
         (3, 101, -1, None),   # negative passes
         (4, 102, 1, None),    # line of another order: compared all the same, passes
-        (5, 999, 50, None),   # unknown line: left to the reference check
+        (5, 999, 50, None),   # unknown line: left to the foreign key check
         (6, 101, 2, None), (7, 101, 2, None),  # two returns of one line are not added up
     ])
     assert rows_of(integrity.return_quantity(returned, lines)) == [(2, 100, 6, 5)]
