@@ -26,6 +26,7 @@ from storelens.functions.columns import (
     mean_half_up,
     sales_month,
 )
+from storelens.operators.distinct import distinct_count_exact_when_small
 from storelens.operators.joins import small_side
 from storelens.operators.ranking import rank_desc
 
@@ -106,13 +107,12 @@ def monthly_unique_customers_approx(orders: DataFrame, lines: DataFrame,
 
     The estimate keeps a fixed-size sketch per month on each task instead of
     shuffling every (month, customer) pair, which is what makes it cheap for
-    very large order volumes.
+    very large order volumes; months with few customers are counted exactly.
     """
-    per_order = live_order_totals(orders, lines)
-    return per_order.groupBy(sales_month().alias("sales_month")).agg(
-        F.count(F.lit(1)).alias("total_orders"),
-        F.approx_count_distinct("customer_id", relative_error).alias("unique_customers_approx"),
-    )
+    per_order = live_order_totals(orders, lines).withColumn("sales_month", sales_month())
+    return distinct_count_exact_when_small(
+        per_order, ["sales_month"], "customer_id", "unique_customers_approx",
+        relative_error=relative_error, extra=[F.count(F.lit(1)).alias("total_orders")])
 
 
 def _line_departments(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
@@ -316,10 +316,9 @@ def department_distinct_buyers_approx(orders: DataFrame, lines: DataFrame, produ
                                       relative_error: float = 0.01) -> DataFrame:
     """Per department: exact live line count and approximate distinct buyers."""
     rows = _line_departments(live_lines(orders, lines), products, departments)
-    return rows.groupBy("department_name").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.approx_count_distinct("customer_id", relative_error).alias("buyers_approx"),
-    )
+    return distinct_count_exact_when_small(
+        rows, ["department_name"], "customer_id", "buyers_approx",
+        relative_error=relative_error, extra=[F.count(F.lit(1)).alias("lines")])
 
 
 def product_revenue_rank_in_department(orders: DataFrame, lines: DataFrame,

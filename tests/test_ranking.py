@@ -34,3 +34,14 @@ def test_bounded_input_uses_a_window_with_the_same_result(spark):
     large = rank_desc(df, "v", by=["g"], alias="r", partitions=3)
     assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect())) == [
         (1, "a", 5, 1), (2, "a", 5, 1), (3, "a", 4, 3), (4, "b", None, 1)]
+
+
+def test_distinct_count_is_exact_for_small_groups(spark):
+    from storelens.operators.distinct import distinct_count_exact_when_small
+
+    rows = [("small", i % 97) for i in range(3000)] + [("big", i) for i in range(5000)]
+    df = spark.createDataFrame(rows, "g string, v int")
+    got = {r[0]: (r[1], r[2]) for r in distinct_count_exact_when_small(
+        df, ["g"], "v", "n", extra=[F.count(F.lit(1)).alias("rows")]).collect()}
+    assert got["small"] == (3000, 97)
+    assert got["big"][0] == 5000 and abs(got["big"][1] - 5000) <= 250
