@@ -425,3 +425,16 @@ def incremental_monthly_performance_refresh(spark: SparkSession, folder: str,
     """Upsert the months touched by ``new_orders`` into the report stored at ``stored``."""
     x = Extracts(spark, folder)
     return store.refresh_monthly(stored, x.orders(), x.lines(), new_orders)
+
+
+# --- further reports -------------------------------------------------------
+
+def shipment_status_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return fulfilment.shipment_status_by_warehouse(
+        x.current_shipments("warehouse_id", "current_status"), x.warehouses())
+
+
+def team_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return sales.team_revenue_share(x.orders(), x.lines(), x.employees(), x.teams())

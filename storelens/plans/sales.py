@@ -443,3 +443,20 @@ def report_reconciliation(totals: dict[str, DataFrame]) -> DataFrame:
 def total_of(df: DataFrame, column: str) -> DataFrame:
     """One row with the sum of ``column`` over ``df`` as ``revenue``."""
     return df.agg(F.sum(column).alias("revenue"))
+
+
+def team_revenue_share(orders: DataFrame, lines: DataFrame, employees: DataFrame,
+                       teams: DataFrame) -> DataFrame:
+    """Live revenue per team of any type and its share of all teams' revenue.
+
+    The company total is a scalar subquery over the per-team rows, evaluated
+    once before the main plan.
+    """
+    per_order = _seller_lines(orders, lines, employees, teams)
+    per_team = per_order.groupBy("team_id", "team_name", "team_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.sum("order_total").cast("decimal(38,2)").alias("revenue"))
+    total = per_team.agg(F.sum("revenue")).scalar()
+    return per_team.select(
+        "team_id", "team_name", "team_type", "orders", "revenue",
+        (F.col("revenue").cast("double") / total.cast("double")).alias("revenue_share"))

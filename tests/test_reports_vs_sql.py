@@ -17,7 +17,7 @@ EXACT = [
     "order_shipment_status_mismatch", "shipments_before_order", "high_value_returns",
     "refund_vs_returned_value", "returns_without_items", "warehouse_return_volume",
     "return_reason_summary", "return_rate_by_product", "return_rate_by_department",
-    "customer_email_groups",
+    "customer_email_groups", "shipment_status_by_warehouse", "team_revenue_share",
 ]
 
 
