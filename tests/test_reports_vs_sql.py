@@ -20,6 +20,7 @@ EXACT = [
     "customer_email_groups", "shipment_status_by_warehouse", "team_revenue_share",
     "check_not_null", "check_primary_key", "check_unique", "check_foreign_key", "check_enum",
     "check_type_bounds", "check_return_quantity",
+    "load_customers", "load_orders", "load_orderitems", "load_returns",
 ]
 
 
