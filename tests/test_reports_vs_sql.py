@@ -21,7 +21,7 @@ EXACT = [
     "check_not_null", "check_primary_key", "check_unique", "check_foreign_key", "check_enum",
     "check_type_bounds", "check_return_quantity",
     "load_customers", "load_orders", "load_orderitems", "load_returns",
-    "referential_quarantine_closure",
+    "referential_quarantine_closure", "validate_store",
 ]
 
 
@@ -64,3 +64,7 @@ def test_approximate_counts_within_five_percent(spark, sf001, con, name, column)
             assert g[2] == exact
         else:
             assert abs(g[2] - exact) <= 0.05 * exact
+
+
+def test_shipment_merge_equals_current_versions(spark, sf001, con):
+    assert_same(jobs.load_shipments(spark, sf001), con, reference_sql("current_shipments"))
