@@ -175,11 +175,7 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
     return keyed.join(small_side(parents), "_ref", "left_anti").select("row_key", "detail")
 
 
-def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Non-null references, status values included, that have no parent row.
-
-    Copies of a child row collapse once over the union of all references.
-    """
+def _table_references(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for child, column, parent, parent_column in model.FOREIGN_KEYS:
         if child not in tables or parent not in tables:
@@ -190,6 +186,15 @@ def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit("foreign_key:" + column).alias("rule"),
             "row_key", "detail",
         ))
+    return _union(frames, next(iter(tables.values()))).distinct()
+
+
+def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Non-null references, status values included, that have no parent row.
+
+    Copies of a child row collapse once over the union of all references.
+    """
+    frames = [_table_references(tables)]
     for child, column, values in model.STATUS_REFERENCES:
         if child not in tables:
             continue
@@ -201,8 +206,8 @@ def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.lit("foreign_key:" + column).alias("rule"),
             row_key(df, child).alias("row_key"),
             F.col(column).alias("detail"),
-        ))
-    return _union(frames, next(iter(tables.values()))).distinct()
+        ).distinct())
+    return _union(frames)
 
 
 # --- value lists, ranges and lengths -------------------------------------
@@ -284,15 +289,68 @@ def return_quantity_violations(return_lines: DataFrame, lines: DataFrame) -> Dat
     )
 
 
+def row_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The rules a row breaks on its own, all found in one scan per table.
+
+    Required columns, value lists, text lengths and status lists need no
+    other row, so each table is read once and every offending row emits an
+    array of (rule, detail) pairs.  The result equals the union of those
+    checks' rows; copies collapse once at the end.
+    """
+    statuses = {(t, c): v for t, c, v in model.STATUS_REFERENCES}
+    enums = {(t, c): v for t, c, v in model.ENUMS}
+    frames = []
+    for name, df in tables.items():
+        if name not in model.SCHEMAS:
+            continue
+        pairs = []
+        for c in model.required_columns(name):
+            if c in df.columns:
+                pairs.append((F.col(c).isNull(), "not_null", F.lit(c)))
+        for (t, c), values in enums.items():
+            if t == name and c in df.columns:
+                pairs.append((F.col(c).isNotNull() & ~F.lower(c).isin([v.lower() for v in values]),
+                              "enum:" + c, F.col(c)))
+        if name != "orderitems":
+            for c, n in model.bounded_text_columns(name):
+                if c in df.columns:
+                    pairs.append((F.char_length(c) > n, "length", F.lit(c)))
+        for (t, c), values in statuses.items():
+            if t == name and c in df.columns:
+                pairs.append((F.col(c).isNotNull() & ~F.lower(c).isin([v.lower() for v in values]),
+                              "foreign_key:" + c, F.col(c)))
+        if not pairs:
+            continue
+        hits = F.filter(
+            F.array(*[F.when(F.coalesce(cond, F.lit(False)),
+                             F.struct(F.lit(rule).alias("rule"), detail.cast("string").alias("detail")))
+                      for cond, rule, detail in pairs]),
+            lambda x: x.isNotNull())
+        enum_key = F.col(df.columns[0]).cast("string")
+        flagged = df.select(row_key(df, name).alias("row_key"), enum_key.alias("_first"),
+                            hits.alias("_hits")).filter(F.size("_hits") > 0)
+        exploded = flagged.select("row_key", "_first", F.explode("_hits").alias("_h"))
+        frames.append(exploded.select(
+            F.lit(name).alias("table_name"), F.col("_h.rule").alias("rule"),
+            # Value-list violations are keyed by the first column alone.
+            F.when(F.col("_h.rule").startswith("enum:"), F.col("_first"))
+            .otherwise(F.col("row_key")).alias("row_key"),
+            F.col("_h.detail").alias("detail")))
+    return _union(frames, next(iter(tables.values()))).distinct()
+
+
 def validate(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every check over the given tables, as one violations table.
 
-    Nothing is de-duplicated across checks.  The return quantity check needs
-    one row per return line and per order line, so re-sent copies are
+    Nothing is de-duplicated across checks.  Rules about a single row share
+    one scan per table (``row_rules``); keys, alternate keys and references
+    each need their own aggregate or anti-join.  The return quantity check
+    needs one row per return line and per order line, so re-sent copies are
     collapsed first.
     """
-    parts = [not_null(tables), primary_key(tables), unique(tables), foreign_key(tables),
-             enum(tables), type_bounds(tables)]
+    refs = {n: t for n, t in tables.items()}
+    parts = [row_rules(tables), primary_key(tables), unique(tables),
+             _table_references(refs)]
     if "returnitems" in tables and "orderitems" in tables:
         parts.append(return_quantity_violations(
             tables["returnitems"].dropDuplicates(["return_id", "orderitem_id"]),
