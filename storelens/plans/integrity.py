@@ -49,6 +49,26 @@ def row_key(df: DataFrame, table: str) -> Column:
     return key_text(model.PRIMARY_KEY[table], dict(df.dtypes))
 
 
+def _q(name: str) -> str:
+    """A column name quoted for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _lit(text: str) -> str:
+    """A string literal for a SQL expression."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _names_where_sql(conditions: list[tuple[str, str]]) -> Column:
+    """Array of the names whose SQL condition holds, as one expression.
+
+    Row rules cover many columns; one SQL expression per rule set keeps plan
+    construction to a single call instead of one per column.
+    """
+    cases = ", ".join(f"CASE WHEN {cond} THEN {_lit(name)} END" for name, cond in conditions)
+    return F.expr(f"filter(array({cases}), x -> x IS NOT NULL)")
+
+
 def _any(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a | b, cols)
 
@@ -85,12 +105,13 @@ def not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
         required = [c for c in model.required_columns(name) if c in df.columns]
         if not required:
             continue
-        flagged = df.filter(_any([F.col(c).isNull() for c in required]))
+        conds = [(c, f"{_q(c)} IS NULL") for c in required]
+        flagged = df.filter(F.expr(" OR ".join(cond for _, cond in conds)))
         frames.append(flagged.select(
             F.lit(name).alias("table_name"),
             F.lit("not_null").alias("rule"),
             row_key(df, name).alias("row_key"),
-            F.explode(_names_where([(c, F.col(c).isNull()) for c in required])).alias("detail"),
+            F.explode(_names_where_sql(conds)).alias("detail"),
         ))
     return _union(frames, next(iter(tables.values()))).distinct()
 
@@ -250,13 +271,13 @@ def type_bounds(tables: Mapping[str, DataFrame]) -> DataFrame:
         bounded = [(c, n) for c, n in model.bounded_text_columns(name) if c in df.columns]
         if not bounded:
             continue
-        too_long = [(c, F.char_length(c) > n) for c, n in bounded]
-        flagged = df.filter(_any([cond for _, cond in too_long]))
+        conds = [(c, f"char_length({_q(c)}) > {n}") for c, n in bounded]
+        flagged = df.filter(F.expr(" OR ".join(cond for _, cond in conds)))
         frames.append(flagged.select(
             F.lit(name).alias("table_name"),
             F.lit("length").alias("rule"),
             row_key(df, name).alias("row_key"),
-            F.explode(_names_where(too_long)).alias("detail"),
+            F.explode(_names_where_sql(conds)).alias("detail"),
         ))
     return _union(frames, next(iter(tables.values()))).distinct()
 
@@ -306,26 +327,27 @@ def row_rules(tables: Mapping[str, DataFrame]) -> DataFrame:
         pairs = []
         for c in model.required_columns(name):
             if c in df.columns:
-                pairs.append((F.col(c).isNull(), "not_null", F.lit(c)))
+                pairs.append((f"{_q(c)} IS NULL", "not_null", _lit(c)))
         for (t, c), values in enums.items():
             if t == name and c in df.columns:
-                pairs.append((F.col(c).isNotNull() & ~F.lower(c).isin([v.lower() for v in values]),
-                              "enum:" + c, F.col(c)))
+                lst = ", ".join(_lit(v.lower()) for v in values)
+                pairs.append((f"{_q(c)} IS NOT NULL AND lower({_q(c)}) NOT IN ({lst})",
+                              "enum:" + c, _q(c)))
         if name != "orderitems":
             for c, n in model.bounded_text_columns(name):
                 if c in df.columns:
-                    pairs.append((F.char_length(c) > n, "length", F.lit(c)))
+                    pairs.append((f"coalesce(char_length({_q(c)}) > {n}, false)", "length", _lit(c)))
         for (t, c), values in statuses.items():
             if t == name and c in df.columns:
-                pairs.append((F.col(c).isNotNull() & ~F.lower(c).isin([v.lower() for v in values]),
-                              "foreign_key:" + c, F.col(c)))
+                lst = ", ".join(_lit(v.lower()) for v in values)
+                pairs.append((f"{_q(c)} IS NOT NULL AND lower({_q(c)}) NOT IN ({lst})",
+                              "foreign_key:" + c, _q(c)))
         if not pairs:
             continue
-        hits = F.filter(
-            F.array(*[F.when(F.coalesce(cond, F.lit(False)),
-                             F.struct(F.lit(rule).alias("rule"), detail.cast("string").alias("detail")))
-                      for cond, rule, detail in pairs]),
-            lambda x: x.isNotNull())
+        cases = ", ".join(
+            f"CASE WHEN {cond} THEN named_struct('rule', {_lit(rule)}, 'detail', "
+            f"CAST({detail} AS STRING)) END" for cond, rule, detail in pairs)
+        hits = F.expr(f"filter(array({cases}), x -> x IS NOT NULL)")
         enum_key = F.col(df.columns[0]).cast("string")
         flagged = df.select(row_key(df, name).alias("row_key"), enum_key.alias("_first"),
                             hits.alias("_hits")).filter(F.size("_hits") > 0)
