@@ -24,14 +24,22 @@ BROADCAST_MAX_ROWS = 1_000_000
 _VERDICTS: dict[tuple, bool] = {}
 
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` provably holds at most ``max_rows`` rows."""
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+                   remember: bool = True) -> bool:
+    """True when ``df`` provably holds at most ``max_rows`` rows.
+
+    ``remember=False`` skips the memo, for inputs checked once (a streaming
+    micro-batch), so the memo does not grow with every batch.
+    """
+    if not remember:
+        return df.limit(max_rows + 1).count() <= max_rows
     key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
     if key not in _VERDICTS:
         _VERDICTS[key] = df.limit(max_rows + 1).count() <= max_rows
     return _VERDICTS[key]
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS,
+               remember: bool = True) -> DataFrame:
     """``df`` marked for broadcast if its size check passes, else unchanged."""
-    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
+    return F.broadcast(df) if fits_broadcast(df, max_rows, remember) else df
