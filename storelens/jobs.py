@@ -438,3 +438,8 @@ def shipment_status_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 def team_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
     return sales.team_revenue_share(x.orders(), x.lines(), x.employees(), x.teams())
+
+
+def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return customers_plan.rfm_segments(sales.live_order_totals(x.orders(), x.lines()), x.customers())

@@ -1,10 +1,11 @@
-"""Customer account hygiene."""
+"""Customer account hygiene and marketing segments."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.columns import calendar_days, full_name
 from storelens.functions.text import trimmed_lower
 
 
@@ -20,3 +21,65 @@ def email_groups(customers: DataFrame) -> DataFrame:
     sizes = keyed.groupBy("email_key").agg(F.count(F.lit(1)).alias("group_size")).filter(
         F.col("group_size") >= 2)
     return keyed.join(sizes, "email_key").select("email_key", "customer_id", "group_size")
+
+
+# Score bounds for customer segments: days since the last order (5 points at
+# or under the first bound, 1 point over the last), live orders (a point for
+# reaching each bound) and spend as a multiple of the mean customer's spend
+# (a point for reaching each multiple, given as numerator / denominator).
+RECENCY_DAYS = (30, 90, 180, 365)
+FREQUENCY_ORDERS = (2, 3, 5, 10)
+MONETARY_MULTIPLES = ((1, 2), (1, 1), (2, 1), (4, 1))
+
+
+def _holding(conditions: list[Column]) -> Column:
+    """How many of ``conditions`` hold."""
+    count = F.lit(0)
+    for condition in conditions:
+        count = count + F.when(condition, 1).otherwise(0)
+    return count
+
+
+def rfm_segments(per_order: DataFrame, customers: DataFrame,
+                 recency_days: tuple[int, ...] = RECENCY_DAYS,
+                 frequency_orders: tuple[int, ...] = FREQUENCY_ORDERS,
+                 monetary_multiples: tuple[tuple[int, int], ...] = MONETARY_MULTIPLES) -> DataFrame:
+    """Recency, frequency and spend of each customer, graded into segments.
+
+    ``per_order`` holds one row per live order that has lines, with
+    customer_id, created_at and order_total.  Orders of unknown customers drop
+    out.  Recency counts calendar days from the last order to the newest
+    order of any reported customer; spend is compared with the mean spend of
+    the reported customers in exact decimal arithmetic (spend x customers
+    against multiple x total).  The newest time, the total and the customer
+    count are scalar subqueries over the same per-customer rows, so the
+    order and line scans and their shuffles run once and are reused.
+    """
+    per_customer = per_order.groupBy("customer_id").agg(
+        F.max("created_at").alias("last_order_at"),
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("order_total").cast("decimal(38,2)").alias("total_spending"),
+    ).join(customers.select("customer_id", full_name().alias("customer_name")), "customer_id")
+    spend = F.coalesce(F.col("total_spending"), F.lit(0).cast("decimal(38,2)"))
+    newest = per_customer.agg(F.max("last_order_at")).scalar()
+    total = per_customer.agg(F.sum(spend)).scalar()
+    count = per_customer.agg(F.count(F.lit(1))).scalar()
+    days = calendar_days(newest, "last_order_at")
+    scored = per_customer.select(
+        "customer_id", "customer_name", "last_order_at", days.alias("recency_days"),
+        "order_count", "total_spending",
+        (len(recency_days) + 1 - _holding([days > b for b in recency_days]))
+        .alias("recency_score"),
+        (1 + _holding([F.col("order_count") >= b for b in frequency_orders]))
+        .alias("frequency_score"),
+        (1 + _holding([spend * count * F.lit(den) >= total * F.lit(num)
+                       for num, den in monetary_multiples])).alias("monetary_score"),
+    )
+    r, f, m = F.col("recency_score"), F.col("frequency_score"), F.col("monetary_score")
+    segment = (F.when((r >= 4) & (f >= 4) & (m >= 4), "champion")
+               .when(f >= 4, "loyal")
+               .when((f == 1) & (r >= 4), "new")
+               .when((r <= 2) & (f >= 3), "at_risk")
+               .when(r == 1, "lost")
+               .otherwise("regular"))
+    return scored.select("*", segment.alias("segment"))

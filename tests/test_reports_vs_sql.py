@@ -18,6 +18,7 @@ EXACT = [
     "refund_vs_returned_value", "returns_without_items", "warehouse_return_volume",
     "return_reason_summary", "return_rate_by_product", "return_rate_by_department",
     "customer_email_groups", "shipment_status_by_warehouse", "team_revenue_share",
+    "customer_rfm_segments",
     "check_not_null", "check_primary_key", "check_unique", "check_foreign_key", "check_enum",
     "check_type_bounds", "check_return_quantity",
     "load_customers", "load_orders", "load_orderitems", "load_returns",

@@ -134,3 +134,38 @@ def test_high_value_returns_grades_and_mean(spark):
     got = {r[0]: (r[2], r[4]) for r in returns.high_value_returns(rets, lines).collect()}
     # The mean of 350, 50, 40 and 10 is 112.50: only return 1 lies above it.
     assert got == {1: (1, "Significant")}
+
+
+def test_rfm_segments_score_bounds_and_drop_cancelled_and_unknown(spark):
+    from storelens.plans import customers as customer_plans
+
+    day = dt.datetime
+    customers = frame(spark, "customers", [
+        (1, "Ann", "Lee", None, None, None, None), (2, "Bo", None, None, None, None, None),
+        (3, "Cy", "Ray", None, None, None, None), (4, "Di", "Fox", None, None, None, None)])
+    orders = frame(spark, "customer_orders", [
+        (1, 1, day(2025, 6, 30, 23, 59), None, "Delivered", 7),
+        (2, 2, day(2025, 5, 1, 10, 0), None, "Delivered", 7),
+        (3, 2, day(2025, 5, 31, 0, 1), None, "Pending", 7),
+        (4, 3, day(2025, 4, 1), None, "Delivered", 7),
+        (5, 3, day(2025, 5, 1), None, "Delivered", 7),
+        (6, 3, day(2025, 5, 30, 8, 0), None, "shipped", 7),
+        (7, 3, day(2025, 7, 15), None, "cancelled", 7),   # cancelled: ignored
+        (8, 3, day(2025, 7, 20), None, "Pending", 7),     # no lines: ignored
+        (9, 9, day(2025, 8, 1), None, "Delivered", 7),    # unknown customer
+        (10, 4, day(2024, 5, 30), None, "Delivered", 7),
+    ])
+    lines = frame(spark, "orderitems", [
+        (100, 1, 10, 2, D("20.00")), (101, 2, 10, 1, None), (102, 3, 10, 1, None),
+        (103, 4, 10, 1, D("5.00")), (104, 5, 10, 1, D("5.00")), (105, 6, 10, 1, D("10.00")),
+        (106, 7, 10, 1, D("100.00")), (107, 9, 10, 1, D("50.00")), (108, 10, 10, 1, D("20.00")),
+    ])
+    got = {r[0]: tuple(r[1:]) for r in customer_plans.rfm_segments(
+        sales.live_order_totals(orders, lines), customers).collect()}
+    # Newest reported order is 2025-06-30; the mean spend is 80.00 / 4 = 20.00.
+    assert got == {
+        1: ("Ann Lee", day(2025, 6, 30, 23, 59), 0, 1, D("40.00"), 5, 1, 4, "new"),
+        2: (None, day(2025, 5, 31, 0, 1), 30, 2, None, 5, 2, 1, "regular"),
+        3: ("Cy Ray", day(2025, 5, 30, 8, 0), 31, 3, D("20.00"), 4, 3, 3, "regular"),
+        4: ("Di Fox", day(2024, 5, 30), 396, 1, D("20.00"), 1, 1, 3, "lost"),
+    }
