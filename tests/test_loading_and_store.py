@@ -198,3 +198,21 @@ def test_store_tables_round_trip_and_replace(spark):
         got = store.create_store_tables(spark, tables, "storetest", location).collect()
         assert [tuple(r) for r in got] == [("prod_department", 3, 2)]
     assert spark.table("storetest.prod_department").count() == 3
+
+
+def test_department_view_rounds_the_mean_price_once(spark):
+    # 500,000 lines at 0.01 and 500,001 at 0.00: the mean is 0.0049999950 (0.00 when
+    # rounded once), which avg's six-place quotient would round up to 0.01.
+    lines = spark.range(1_000_001).selectExpr(
+        "id AS orderitem_id", "id AS order_id", "1L AS product_id", "1 AS quantity",
+        "CAST(IF(id < 500000, 0.01, 0.00) AS decimal(10,2)) AS unit_price")
+    departments = frame(spark, "prod_department", [(1, "Tech"), (2, "Empty")])
+    products = frame(spark, "products", [(1, "Pen", 1, D("0.01"))])
+    store.register_views(spark, {"orderitems": lines, "products": products,
+                                 "prod_department": departments}, ["view_department_sales"])
+    view = {r[0]: tuple(r[1:]) for r in spark.table("view_department_sales").collect()}
+    report = {r[0]: tuple(r[1:]) for r in sales.department_sales(
+        departments, products, lines).collect()}
+    assert view["Tech"] == (1_000_001, 1_000_001, D("5000.00"), D("0.00"))
+    assert view["Empty"][3] == D("0.00")
+    assert {k: v[3] for k, v in view.items()} == {k: v[3] for k, v in report.items()}
