@@ -19,7 +19,7 @@ REPORTS = [
     "shipments_before_order", "high_value_returns", "refund_vs_returned_value",
     "returns_without_items", "warehouse_return_volume", "return_rate_by_product",
     "return_rate_by_department", "check_foreign_key", "check_unique", "check_primary_key",
-    "check_not_null", "customer_email_groups",
+    "check_not_null", "customer_email_groups", "customer_rfm_segments",
 ]
 
 
@@ -48,3 +48,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     assert "ReadSchema: struct<orderitem_id:bigint,order_id:bigint,quantity:int," \
            "unit_price:decimal(18,2)>" in text
     assert "PushedFilters: [IsNotNull(current_status)" in text
+
+
+def test_stream_lookup_scans_the_static_table_without_shuffling_it(spark, sf0001):
+    from storelens.streaming.feeds import restrict_to_batch
+
+    table = spark.read.parquet(f"{sf0001}/orderitems.parquet")
+    batch = spark.createDataFrame([(1, 3), (2, 5), (2, 5)], "orderitem_id bigint, quantity int")
+    text = plan_text(restrict_to_batch(table, batch, "orderitem_id"))
+    assert "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert "Exchange hashpartitioning" not in text
