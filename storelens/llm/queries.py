@@ -12,7 +12,9 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import boilerplate, bpe, contamination, quality, simhash
+from storelens.llm import (
+    boilerplate, bpe, contamination, personal_data, quality, repetition, simhash, warc)
+from storelens.session import new_work_folder
 
 # Rows that Python workers hold at once; whole texts can be long.
 TEXTS_PER_BATCH = "1000"
@@ -87,3 +89,40 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select(
         F.col("id").alias("doc_id"),
         F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in each document: counts by kind and all spans."""
+    docs = table(spark, folder, "documents")
+    found = personal_data.find_personal_data(docs)
+    base = F.filter("spans", lambda s: s.base)
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    return found.select(
+        F.col("id").alias("doc_id"), *[
+            F.size(F.filter(base, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
+            for kind in personal_data.BASE_KINDS],
+        F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives and list the records read back."""
+    out = new_work_folder(spark, "warc")
+    manifest = warc.write_archives(table(spark, folder, "pages"), out)
+    return warc.read_archives(manifest, out).select(
+        F.col("id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents are long and varied enough, with the measures that decide."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = repetition.judge_repetition(docs).select("doc_id", "repetition.*")
+    failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    return found.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        failed.alias("base_failed"), (~failed & F.col("varied")).alias("kept"),
+        "n_copied_words", "longest_repeat")
