@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    boilerplate, bpe, contamination, personal_data, quality, repetition, simhash, warc)
+    boilerplate, bpe, contamination, language_model, personal_data, quality, repetition, simhash, warc)
 from storelens.session import new_work_folder
 
 # Rows that Python workers hold at once; whole texts can be long.
@@ -100,10 +100,11 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
 
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        F.col("id").alias("doc_id"), *[
-            F.size(F.filter(base, lambda s, k=kind: s.kind == k)).cast("long").alias(f"n_{kind}")
-            for kind in personal_data.BASE_KINDS],
+        F.col("id").alias("doc_id"), *map(count, personal_data.BASE_KINDS),
         F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
 
@@ -126,3 +127,13 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         failed.alias("base_failed"), (~failed & F.col("varied")).alias("kept"),
         "n_copied_words", "longest_repeat")
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of each document under a model of six sevenths of them."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(remainder(F.col("doc_id"), 7), F.lit(0)) == 2
+    model = language_model.train(docs.where(~held_out))
+    scored = language_model.score(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known",
+                         F.lit(model.tokens).cast("long").alias("train_tokens"), "lm.base_score", "lm.score")
