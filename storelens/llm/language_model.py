@@ -31,11 +31,11 @@ from pyspark.sql import functions as F
 from storelens.session import new_work_folder
 
 END = b"\n"  # closes every text and is the context of its first word; no word contains it
-PIECE_TOKENS = 4_000_000  # corpus tokens per piece of a level
+PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level
 MIN_COUNT = 3  # rarer successors, and those of rarer words, fall back on the word's own frequency
 DISCOUNT = 0.75
 STEP = 32  # quantisation steps per factor of ten, down to 10**-8
-HELD = 2_000_000  # partial counts that a task holds before it passes them on
+HELD = 1_000_000  # partial counts that a task holds before it passes them on
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
