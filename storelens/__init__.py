@@ -13,7 +13,7 @@ Layout:
 * ``functions``  -- column expressions shared by the reports (live orders,
                     revenue, calendar days, row keys, text normalisation).
 * ``operators``  -- reusable DataFrame operators (collapsing re-sent rows,
-                    latest version per key, size-checked broadcast joins).
+                    latest version per key, ranks, connected components).
 * ``plans``      -- the reports, checks and loaders, DataFrame in, DataFrame out.
 * ``streaming``  -- Structured Streaming jobs over the order and shipment feeds.
 * ``jobs``       -- one ``(spark, folder)`` entry point per report or job.

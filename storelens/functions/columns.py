@@ -57,7 +57,8 @@ def full_name(first: str | Column = "first_name", last: str | Column = "last_nam
 
 
 def time_text(ts: str | Column) -> Column:
-    return F.date_format(col(ts), TIME_TEXT)
+    text = col(ts).cast("string")  # as stored: formatting would read it in the session's zone
+    return F.concat(F.substring(text, 1, 19), F.lit("."), F.rpad(F.substring(text, 21, 6), 6, "0"))
 
 
 def key_text(parts: Sequence[str | Column], types: dict[str, str] | None = None) -> Column:

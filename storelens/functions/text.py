@@ -33,4 +33,4 @@ def folded_text(c: str | Column) -> Column:
 def trimmed_lower(c: str | Column) -> Column:
     """Text without surrounding white space, in lower case (JVM-side)."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))

@@ -142,24 +142,8 @@ def orders_without_lines(spark: SparkSession, folder: str) -> DataFrame:
 def report_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Total revenue of each revenue report, plus the revenue of cancelled lines."""
     x = Extracts(spark, folder)
-    orders, lines = x.orders(), x.lines()
-    totals = {
-        "department_sales": sales.total_of(
-            sales.department_sales(x.departments(), x.products(), lines), "total_revenue"),
-        "department_sales_live": sales.total_of(
-            sales.department_sales(x.departments(), x.products(), lines, orders,
-                                   exclude_cancelled=True), "total_revenue"),
-        "monthly_performance": sales.total_of(
-            sales.monthly_performance(orders, lines), "monthly_revenue"),
-        "employee_ranking": sales.total_of(
-            sales.employee_ranking(orders, lines, x.employees(), x.teams()), "total_revenue"),
-        "regional_department_revenue": sales.total_of(
-            sales.regional_department_revenue(orders, lines, x.employees(), x.locations(),
-                                              x.products(), x.departments()),
-            "regional_revenue"),
-        "cancelled_lines": sales.cancelled_revenue(orders, lines, x.products()),
-    }
-    return sales.report_reconciliation(totals)
+    return sales.report_reconciliation(x.orders(), x.lines(), x.products(), x.departments(),
+                                       x.employees(), x.teams(), x.locations())
 
 
 # --- fulfilment ------------------------------------------------------------

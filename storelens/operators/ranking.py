@@ -1,19 +1,9 @@
 """Rank (ties share a rank and leave a gap) without gathering a group in one task.
 
-``rank().over(Window.orderBy(...))`` with no partitioning runs in a single
-task, and a window partitioned by a group runs each group in one task, so one
-group holding a large share of the rows stalls the stage.  ``rank_desc``
-instead range-partitions the rows by (group, value): equal keys land in the
-same partition and greater values of a group in the same or an earlier
-partition.  Each partition ranks its rows locally, and the number of rows of
-the same group in earlier partitions (a table of at most partitions x groups
-rows) is added as an offset.
-
-The locally ranked rows feed both the offsets and the final join, so they are
-written once with a reliable checkpoint (in the cluster's checkpoint folder);
-otherwise the whole plan above the ranking would run twice.  Inputs are
-typically aggregates (one row per seller or product), far smaller than the
-facts they summarise.
+A window ranks a whole group in one task, so one group with a large share of the
+rows stalls the stage.  Here a group is first cut into bands of similar values,
+some hundred per factor of ten.  Rows are ranked within their band, and the
+number of rows in the group's higher bands, a small table of counts, is added.
 """
 
 from __future__ import annotations
@@ -24,41 +14,24 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.operators.joins import fits_broadcast
-
+# Bands per factor of e of a value's size.
+BANDS = 64
 
-# Largest input, in rows, ranked by an ordinary window: sorting this many
-# narrow rows in one task takes seconds.
-WINDOW_MAX_ROWS = 1_000_000
 
-
-def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), alias: str = "rank",
-              partitions: int | None = None, bounded_by: DataFrame | None = None) -> DataFrame:
+def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), alias: str = "rank") -> DataFrame:
     """Add ``alias``: 1 + the number of rows of the same ``by`` group with a greater
-    ``value``.  Nulls rank after every value.
-
-    ``bounded_by`` is a table with at least as many rows as ``df`` (for one row
-    per seller, the employees).  When its bounded count proves ``df`` small,
-    an ordinary window ranks it; otherwise the range-partitioned method runs.
-    """
+    ``value``.  Nulls rank after every value."""
     by = list(by)
-    if bounded_by is not None and fits_broadcast(bounded_by, WINDOW_MAX_ROWS):
-        spec = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy(
-            F.col(value).desc_nulls_last())
-        return df.withColumn(alias, F.rank().over(spec))
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_first() for c in by] + [F.col(value).desc_nulls_last()]
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local_order = Window.partitionBy("_pid", *by).orderBy(F.col(value).desc_nulls_last())
-    local = ranged.withColumn("_local", F.rank().over(local_order)).checkpoint()
-    sizes = local.groupBy("_pid", *by).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = (Window.partitionBy(*by) if by else Window.partitionBy()).orderBy("_pid") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        F.col("_pid").alias("_opid"), *[F.col(c).alias(f"_o_{c}") for c in by],
-        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-    cond = [F.col("_pid") == F.col("_opid")] + [
-        F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
-    joined = local.join(offsets, reduce(lambda a, b: a & b, cond))
-    return joined.withColumn(alias, (F.col("_local") + F.col("_off")).cast("int")).drop(
-        "_pid", "_local", "_opid", "_off", *[f"_o_{c}" for c in by])
+    number = F.col(value).cast("double")
+    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS)
+    banded = df.withColumn("_band", band)
+    inside = Window.partitionBy("_band", *by).orderBy(F.col(value).desc_nulls_last())
+    above = Window.partitionBy(*by).orderBy(F.col("_band").desc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = banded.groupBy("_band", *by).agg(F.count(F.lit(1)).alias("_n")).select(
+        F.col("_band").alias("_b"), *[F.col(c).alias(f"_o_{c}") for c in by],
+        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"))
+    same = [F.col("_band").eqNullSafe(F.col("_b"))] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
+    ranked = banded.withColumn("_inside", F.rank().over(inside)).join(offsets, reduce(lambda a, b: a & b, same))
+    return ranked.withColumn(alias, (F.col("_inside") + F.col("_above")).cast("int")).drop(
+        "_band", "_inside", "_b", "_above", *[f"_o_{c}" for c in by])

@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from storelens import model
 from storelens.functions.columns import key_text
-from storelens.operators.joins import small_side
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "detail"]
 
@@ -181,8 +180,7 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
             parent_column: str) -> DataFrame:
     """Child rows whose non-null ``column`` matches no ``parent_column`` value.
 
-    The parent side is only projected (duplicates do not change an
-    anti-join), so its size check is a cheap bounded scan.
+    Duplicates on the parent side do not change an anti-join, so it is only projected.
     """
     text = _is_text(child, column)
     keyed = child.filter(F.col(column).isNotNull()).select(
@@ -193,7 +191,7 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
     parents = parent.select(
         (F.lower(parent_column) if text else F.col(parent_column)).alias("_ref")
     ).filter(F.col("_ref").isNotNull())
-    return keyed.join(small_side(parents), "_ref", "left_anti").select("row_key", "detail")
+    return keyed.join(parents, "_ref", "left_anti").select("row_key", "detail")
 
 
 def _table_references(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -126,7 +126,7 @@ def write_outcome(tagged: DataFrame, columns: Sequence[str], table_path: str,
 def load_summary(tagged: DataFrame) -> DataFrame:
     """One row: rows_read, distinct_rows, rows_loaded, rows_quarantined."""
     return tagged.agg(
-        F.sum(COPIES).cast("bigint").alias("rows_read"),
+        F.coalesce(F.sum(COPIES), F.lit(0)).cast("bigint").alias("rows_read"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count(F.when(F.size(RULES) == 0, 1)).alias("rows_loaded"),
         F.count(F.when(F.size(RULES) > 0, 1)).alias("rows_quarantined"),

@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import is_live, line_revenue
 from storelens.functions.text import folded_text
-from storelens.operators.joins import small_side
 
 CRITICAL = (350, 10)
 SIGNIFICANT = (50, 5)
@@ -89,7 +88,7 @@ def warehouse_return_volume(returns: DataFrame, return_lines: DataFrame,
         F.coalesce(F.sum(refunded), F.lit(0)).cast("decimal(38,2)").alias("refunded"),
         F.coalesce(F.sum("units"), F.lit(0)).cast("bigint").alias("units"),
     )
-    whs = small_side(warehouses.select("warehouse_id", "warehouse_name"))
+    whs = warehouses.select("warehouse_id", "warehouse_name")
     return per_wh.join(whs, "warehouse_id").select(
         "warehouse_id", "warehouse_name", "returns", "refunded", "units"
     )
@@ -110,7 +109,7 @@ def return_reason_summary(return_lines: DataFrame) -> DataFrame:
 
 def _counted_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
     live = orders.filter(is_live()).select("order_id")
-    prods = small_side(products.select("product_id", "product_name", "department_id"))
+    prods = products.select("product_id", "product_name", "department_id")
     return lines.join(live, "order_id", "left_semi").join(prods, "product_id")
 
 
@@ -133,7 +132,7 @@ def return_rate_by_product(orders: DataFrame, lines: DataFrame, return_lines: Da
         F.coalesce(F.sum("returned"), F.lit(0)).cast("bigint").alias("returned_units"),
     )
     names = products.select("product_id", "product_name")
-    return per_product.join(small_side(names), "product_id").select(
+    return per_product.join(names, "product_id").select(
         "product_id", "product_name", "sold_units", "returned_units",
         _rate("sold_units", "returned_units").alias("return_rate"),
     )
@@ -149,7 +148,7 @@ def return_rate_by_department(orders: DataFrame, lines: DataFrame, return_lines:
         F.sum("quantity").cast("bigint").alias("sold_units"),
         F.coalesce(F.sum("returned"), F.lit(0)).cast("bigint").alias("returned_units"),
     )
-    depts = small_side(departments.select("department_id", "department_name"))
+    depts = departments.select("department_id", "department_name")
     return per_dept.join(depts, "department_id").select(
         "department_name", "sold_units", "returned_units",
         _rate("sold_units", "returned_units").alias("return_rate"),

@@ -7,8 +7,8 @@ ignoring letter case.
 Plan shape shared by the reports: re-sent copies of lines and orders are
 dropped map-side before their shuffle, lines are totalled per order (again
 partially before the shuffle) and only then meet the orders, so the join
-carries one row per order.  Dimension tables are broadcast only after a
-size check.  Aggregates are partial before each shuffle, so a hot key (the
+carries one row per order.  Spark broadcasts a dimension
+table when it measures small.  Aggregates are partial before each shuffle, so a hot key (the
 web shop's seller account, the business customer, the best-selling cable)
 costs one partial row per task rather than all of its lines.
 """
@@ -25,9 +25,9 @@ from storelens.functions.columns import (
     line_revenue,
     mean_half_up,
     sales_month,
+    sum_or_zero,
 )
 from storelens.operators.distinct import distinct_count_exact_when_small
-from storelens.operators.joins import small_side
 from storelens.operators.ranking import rank_desc
 
 ORDER_COLS = ["order_id", "customer_id", "created_at", "employee_id"]
@@ -116,8 +116,8 @@ def monthly_unique_customers_approx(orders: DataFrame, lines: DataFrame,
 
 
 def _line_departments(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
-    prods = small_side(products.select("product_id", "product_name", "department_id"))
-    depts = small_side(departments.select("department_id", "department_name"))
+    prods = products.select("product_id", "product_name", "department_id")
+    depts = departments.select("department_id", "department_name")
     return lines.join(prods, "product_id").join(depts, "department_id")
 
 
@@ -186,9 +186,9 @@ def department_sales(departments: DataFrame, products: DataFrame, lines: DataFra
 def _seller_lines(orders: DataFrame, lines: DataFrame, employees: DataFrame,
                   teams: DataFrame) -> DataFrame:
     """Per live order with lines: its totals, seller and the seller's team."""
-    emps = small_side(employees.select("employee_id", "first_name", "last_name", "team_id",
-                                       F.col("postal_code").alias("employee_postal_code")))
-    tms = small_side(teams.select("team_id", "team_name", "team_type"))
+    emps = employees.select("employee_id", "first_name", "last_name", "team_id",
+                                       F.col("postal_code").alias("employee_postal_code"))
+    tms = teams.select("team_id", "team_name", "team_type")
     return live_order_totals(orders, lines).join(emps, "employee_id").join(tms, "team_id")
 
 
@@ -231,19 +231,15 @@ def employee_ranking(orders: DataFrame, lines: DataFrame, employees: DataFrame,
     """Live revenue per seller (team and full name), ranked overall and in the team.
 
     Sellers of any team type count; namesakes within one team form one row.
-    While the staff is provably small both ranks are ordinary windows; beyond
-    that they are computed by range partitioning (see ``rank_desc``), so
-    neither the company-wide rank nor a very large team runs in one task.
+    Neither the company-wide rank nor a very large team runs in one task (see
+    ``rank_desc``).
     """
     per_order = _seller_lines(orders, lines, employees, teams)
     per_seller = per_order.groupBy(
         "team_name", full_name().alias("employee_name")
     ).agg(F.sum("order_total").cast("decimal(38,2)").alias("total_revenue"))
-    # One row per seller: never more rows than employees.
-    ranked = rank_desc(rank_desc(per_seller, "total_revenue", alias="overall_rank",
-                                 bounded_by=employees.select("employee_id")),
-                       "total_revenue", by=["team_name"], alias="team_rank",
-                       bounded_by=employees.select("employee_id"))
+    ranked = rank_desc(rank_desc(per_seller, "total_revenue", alias="overall_rank"),
+                       "total_revenue", by=["team_name"], alias="team_rank")
     return ranked.select(
         "overall_rank", "team_name", "employee_name", "total_revenue", "team_rank"
     ).orderBy("overall_rank")
@@ -254,8 +250,8 @@ def _regional_lines(orders: DataFrame, lines: DataFrame, employees: DataFrame,
                     departments: DataFrame) -> DataFrame:
     """Live lines with the seller's postal code and state and the department."""
     live = live_orders(orders, "employee_id")
-    emps = small_side(employees.select("employee_id", "postal_code"))
-    locs = small_side(locations.select("postal_code", "state"))
+    emps = employees.select("employee_id", "postal_code")
+    locs = locations.select("postal_code", "state")
     regional_orders = live.join(emps, "employee_id").join(locs, "postal_code")
     dept_lines = _line_departments(lines.select("order_id", "product_id", "quantity",
                                                 "unit_price"), products, departments)
@@ -328,21 +324,19 @@ def product_revenue_rank_in_department(orders: DataFrame, lines: DataFrame,
         F.sum(line_revenue()).cast("decimal(38,2)").alias("revenue")
     )
     prods = products.select("product_id", "product_name", "department_id")
-    depts = small_side(departments.select("department_id", "department_name"))
+    depts = departments.select("department_id", "department_name")
     joined = per_product.join(prods, "product_id").join(depts, "department_id")
-    # One row per product: never more rows than the product table.
-    ranked = rank_desc(joined, "revenue", by=["department_id"], alias="dept_rank",
-                       bounded_by=products.select("product_id"))
+    ranked = rank_desc(joined, "revenue", by=["department_id"], alias="dept_rank")
     return ranked.select("department_name", "product_id", "product_name", "revenue", "dept_rank")
 
 
 def sales_fact_lines(orders: DataFrame, lines: DataFrame, employees: DataFrame,
                      teams: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
     """Denormalised live order lines with month, customer, seller, team and department."""
-    emps = small_side(employees.select("employee_id", "team_id"))
-    tms = small_side(teams.select("team_id", "team_name", "team_type"))
-    prods = small_side(products.select("product_id", "department_id"))
-    depts = small_side(departments.select("department_id", "department_name"))
+    emps = employees.select("employee_id", "team_id")
+    tms = teams.select("team_id", "team_name", "team_type")
+    prods = products.select("product_id", "department_id")
+    depts = departments.select("department_id", "department_name")
     live = live_orders(orders, *ORDER_COLS[1:])
     rows = (
         lines.join(live, "order_id")
@@ -374,6 +368,8 @@ def order_line_detail(orders: DataFrame, lines: DataFrame, customers: DataFrame,
                       customer_id: int, order_id: int | Column) -> DataFrame:
     """Every line of one order, if the order belongs to the given customer.
 
+    The name is null if the customer is unknown.
+
     ``order_id`` is a literal id or a one-value Column such as a scalar subquery.
     """
     order = one_per_order(orders.filter(
@@ -383,7 +379,7 @@ def order_line_detail(orders: DataFrame, lines: DataFrame, customers: DataFrame,
         "customer_id", full_name().alias("customer_name")
     )
     return lines.filter(F.col("order_id") == order_id).join(order, "order_id").join(
-        cust, "customer_id"
+        cust, "customer_id", "left"
     ).select(
         "orderitem_id", "order_id", "product_id", "quantity", "unit_price", "customer_id",
         "customer_name",
@@ -399,7 +395,7 @@ def first_multi_line_order(orders: DataFrame, lines: DataFrame, customer_id: int
 
 def line_price_deviation(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Priced lines sold at a price other than the product's catalogue price."""
-    prods = small_side(products.select("product_id", F.col("unit_price").alias("catalogue_price")))
+    prods = products.select("product_id", F.col("unit_price").alias("catalogue_price"))
     return lines.filter(F.col("unit_price").isNotNull()).join(prods, "product_id").filter(
         F.col("unit_price") != F.col("catalogue_price")
     ).select(
@@ -414,35 +410,37 @@ def orders_without_lines(orders: DataFrame, raw_lines: DataFrame) -> DataFrame:
         raw_lines.select("order_id"), "order_id", "left_anti")
 
 
-def cancelled_revenue(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
-    """One row: revenue of lines of cancelled orders whose product is known."""
-    cancelled = orders.filter(is_cancelled()).select("order_id")
-    known = lines.join(cancelled, "order_id", "left_semi").join(
-        small_side(products.select("product_id")), "product_id", "left_semi"
-    )
-    return known.agg(F.sum(line_revenue()).alias("revenue"))
-
-
-def report_reconciliation(totals: dict[str, DataFrame]) -> DataFrame:
-    """One row per measure: the summed revenue of a report, 0 when empty.
+def report_reconciliation(orders: DataFrame, lines: DataFrame, products: DataFrame,
+                          departments: DataFrame, employees: DataFrame, teams: DataFrame,
+                          locations: DataFrame) -> DataFrame:
+    """One row per measure: the total revenue of each revenue report, and that of
+    cancelled lines whose product is known; 0 when there is none.
 
-    ``totals`` maps a measure name to a one-row DataFrame with a ``revenue``
-    column; the rows are combined with a union, never collected.
+    Every line is read once.  What a report leaves out (unknown products,
+    sellers, teams or places) is marked on the line's order and product, and each
+    total sums the lines that its report would count.
     """
-    parts = [
-        df.select(F.lit(name).alias("measure"),
-                  F.coalesce(F.col("revenue"), F.lit(0)).cast("decimal(38,2)").alias("revenue"))
-        for name, df in totals.items()
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def total_of(df: DataFrame, column: str) -> DataFrame:
-    """One row with the sum of ``column`` over ``df`` as ``revenue``."""
-    return df.agg(F.sum(column).alias("revenue"))
+    sellers = employees.join(teams.select("team_id", F.lit(True).alias("in_team")), "team_id", "left").join(
+        locations.select("postal_code", F.lit(True).alias("placed")), "postal_code", "left").select(
+        "employee_id", F.lit(True).alias("known_seller"), "in_team", "placed")
+    owners = one_per_order(orders, "employee_id", "current_status").join(sellers, "employee_id", "left").select(
+        "order_id", is_live().alias("live"), is_cancelled().alias("cancelled"), "in_team", "placed")
+    goods = products.select("product_id", "department_id").join(departments.select(
+        "department_id", F.lit(True).alias("in_department")), "department_id", "left").select(
+        "product_id", F.lit(True).alias("known_product"), "in_department")
+    counted = {
+        "department_sales": "in_department",
+        "department_sales_live": "live AND in_department",
+        "monthly_performance": "live",
+        "employee_ranking": "live AND in_team",
+        "regional_department_revenue": "live AND placed AND in_department",
+        "cancelled_lines": "cancelled AND known_product",
+    }
+    totals = lines.select("order_id", "product_id", line_revenue().alias("revenue")).join(
+        owners, "order_id", "left").join(goods, "product_id", "left").agg(*[
+            sum_or_zero(F.when(F.expr(rule), F.col("revenue"))).cast("decimal(38,2)").alias(name)
+            for name, rule in counted.items()])
+    return totals.unpivot([], list(counted), "measure", "revenue")
 
 
 def team_revenue_share(orders: DataFrame, lines: DataFrame, employees: DataFrame,
@@ -459,4 +457,4 @@ def team_revenue_share(orders: DataFrame, lines: DataFrame, employees: DataFrame
     total = per_team.agg(F.sum("revenue")).scalar()
     return per_team.select(
         "team_id", "team_name", "team_type", "orders", "revenue",
-        (F.col("revenue").cast("double") / total.cast("double")).alias("revenue_share"))
+        F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("revenue_share"))

@@ -13,11 +13,11 @@ def test_rank_matches_window_rank_with_ties_nulls_and_a_hot_group(spark):
     rows = []
     for i in range(600):
         group = "hot" if i % 3 else rnd.choice(["a", "b", "c", None])  # one group holds 2/3
-        value = None if i % 41 == 0 else rnd.randint(0, 40)             # many ties, some nulls
+        value = None if i % 41 == 0 else rnd.randint(-9, 40)            # many ties, some nulls
         rows.append((i, group, value))
     df = spark.createDataFrame(rows, "id int, g string, v int")
-    got = rank_desc(rank_desc(df, "v", alias="overall", partitions=7), "v", by=["g"],
-                    alias="in_group", partitions=5)
+    got = rank_desc(rank_desc(df, "v", alias="overall"), "v", by=["g"],
+                    alias="in_group")
     want = df.select(
         "id",
         F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("overall"),
@@ -27,15 +27,6 @@ def test_rank_matches_window_rank_with_ties_nulls_and_a_hot_group(spark):
         sorted(map(tuple, want.collect()))
 
 
-def test_bounded_input_uses_a_window_with_the_same_result(spark):
-    df = spark.createDataFrame([(1, "a", 5), (2, "a", 5), (3, "a", 4), (4, "b", None)],
-                               "id int, g string, v int")
-    small = rank_desc(df, "v", by=["g"], alias="r", bounded_by=df)
-    large = rank_desc(df, "v", by=["g"], alias="r", partitions=3)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect())) == [
-        (1, "a", 5, 1), (2, "a", 5, 1), (3, "a", 4, 3), (4, "b", None, 1)]
-
-
 def test_distinct_count_is_exact_for_small_groups(spark):
     from storelens.operators.distinct import distinct_count_exact_when_small
 
