@@ -7,14 +7,18 @@ report as a lazy DataFrame; nothing is computed until the caller acts on it.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import zlib
+from collections.abc import Callable
+from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storelens import model
 from storelens.plans import customers as customers_plan
 from storelens.plans import fulfilment, integrity, loading, returns, sales, store
-from storelens.session import new_work_folder
+from storelens.session import checkpoint_dir, new_work_folder
 from storelens.sources.extracts import Extracts
 
 # Customer whose order is listed by default in the order line detail.
@@ -281,6 +285,19 @@ def validate_store(spark: SparkSession, folder: str, out: str | None = None) ->
     return spark.read.parquet(out)
 
 
+def validate_stock_payments_reviews(spark: SparkSession, folder: str,
+                                    out: str | None = None) -> DataFrame:
+    """Every broken rule of stock, payments and reviews; written, then read back."""
+    out = out or new_work_folder(spark, "stock-violations")
+    checked = store_tables(spark, folder, ["inventory", "payments", "reviews"])
+    parents = store_tables(spark, folder, ["products", "warehouses", "customers", "customer_orders"])
+    found = [integrity.not_null(checked), integrity.primary_key(checked), integrity.unique(checked),
+             integrity.foreign_key(checked | parents).where(F.col("table_name").isin(*checked)),
+             integrity.type_bounds(checked), integrity.rating_range(checked["reviews"]).distinct()]
+    reduce(DataFrame.unionByName, found).write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def referential_quarantine_closure(spark: SparkSession, folder: str,
                                    out: str | None = None) -> DataFrame:
     """Rows to quarantine for missing or quarantined parents; written, then read back."""
@@ -292,6 +309,20 @@ def referential_quarantine_closure(spark: SparkSession, folder: str,
     return spark.read.parquet(out)
 
 
+def customer_account_merge(spark: SparkSession, folder: str) -> DataFrame:
+    return customers_plan.merge_accounts(Extracts(spark, folder).customers())
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return sales.payment_reconciliation(x.orders(), x.lines(), x.raw("payments"))
+
+
+def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return sales.product_rating_summary(x.raw("reviews"), x.products(), x.departments())
+
+
 def customer_email_groups(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
     return customers_plan.email_groups(x.customers())
@@ -351,18 +382,26 @@ def create_store_tables(spark: SparkSession, folder: str, namespace: str = "stor
                                      location or new_work_folder(spark, "store"))
 
 
+REPORT_VIEW_TABLES = ["customer_orders", "orderitems", "prod_department", "products", "employees",
+                      "teams", "warehouses"]
+
+
 def publish_report_views(spark: SparkSession, folder: str,
-                         stock: Mapping[str, DataFrame] | None = None) -> DataFrame:
+                         stock: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
     """Register the four report views and read the monthly view back.
 
-    ``stock`` may name ``inventory``, ``inventory_products`` and
-    ``inventory_warehouses`` for the stock view.
+    ``stock`` is (inventory, products, warehouses) for the stock view; by
+    default the store's own tables.
     """
-    tables = store_tables(spark, folder, [
-        "customer_orders", "orderitems", "prod_department", "products", "employees", "teams",
-        "warehouses"])
-    tables.update(stock or {})
-    store.register_views(spark, tables)
+    names = REPORT_VIEW_TABLES + ([] if stock else ["inventory"])
+    x = Extracts(spark, folder, store.catalog_tables(spark, folder, names))
+    store.publish_views({
+        "view_department_sales": sales.department_sales(x.departments(), x.products(), x.lines()),
+        "view_monthly_performance": sales.monthly_performance(x.orders(), x.lines()),
+        "view_low_stock_tracker": fulfilment.low_stock(
+            *(stock or (x.raw("inventory"), x.products(), x.warehouses()))),
+        "view_teams_leaderboard": sales.team_leaderboard(x.orders(), x.lines(), x.employees(), x.teams()),
+    })
     return spark.table("view_monthly_performance")
 
 
@@ -398,9 +437,14 @@ def report_builders(spark: SparkSession, folder: str,
 
 
 def nightly_report_run(spark: SparkSession, folder: str, out: str | None = None,
-                       stock: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
-    """Compute every report into its own folder under ``out``; a rerun resumes."""
-    out = out or new_work_folder(spark, "nightly")
+                       stock: tuple[DataFrame, DataFrame, DataFrame] | None = None,
+                       run_date: date | None = None) -> DataFrame:
+    """Compute every report into its own folder under ``out``; a rerun resumes.
+
+    By default all runs of one day over the same extracts share a folder.
+    """
+    out = out or (f"{checkpoint_dir(spark)}/storelens/nightly/{run_date or date.today()}/"
+                  f"{zlib.crc32(folder.encode()):08x}")
     return store.run_reports(spark, report_builders(spark, folder, stock), out)
 
 

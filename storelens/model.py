@@ -170,6 +170,7 @@ UNIQUE_KEYS: list[tuple[str, list[str]]] = [
     ("prod_department", ["department_name"]),
     ("orderitems", ["order_id", "product_id"]),
     ("order_returns", ["order_id"]),
+    ("reviews", ["customer_id", "product_id"]),
 ]
 
 # References: (child table, child column, parent table, parent column).
@@ -191,6 +192,11 @@ FOREIGN_KEYS: list[tuple[str, str, str, str]] = [
     ("order_returns", "warehouse_id", "warehouses", "warehouse_id"),
     ("returnitems", "return_id", "order_returns", "return_id"),
     ("returnitems", "orderitem_id", "orderitems", "orderitem_id"),
+    ("inventory", "product_id", "products", "product_id"),
+    ("inventory", "warehouse_id", "warehouses", "warehouse_id"),
+    ("payments", "order_id", "customer_orders", "order_id"),
+    ("reviews", "product_id", "products", "product_id"),
+    ("reviews", "customer_id", "customers", "customer_id"),
 ]
 
 # Status columns that point at a fixed status list rather than a table.
@@ -198,4 +204,5 @@ STATUS_REFERENCES: list[tuple[str, str, list[str]]] = [
     ("customer_orders", "current_status", ORDER_STATUSES),
     ("shipments", "current_status", SHIPMENT_STATUSES),
     ("order_returns", "return_status", RETURN_STATUSES),
+    ("payments", "current_status", PAYMENT_STATUSES),
 ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.columns import calendar_days, full_name
 from storelens.functions.text import trimmed_lower
+from storelens.operators.components import connected_components
 
 
 def email_groups(customers: DataFrame) -> DataFrame:
@@ -23,6 +24,27 @@ def email_groups(customers: DataFrame) -> DataFrame:
     return keyed.join(sizes, "email_key").select("email_key", "customer_id", "group_size")
 
 
+def merge_accounts(customers: DataFrame) -> DataFrame:
+    """(``customer_id``, ``account_id``, ``group_size``): customers who share an email or
+    a telephone, directly or through others, get the smallest id among them.
+
+    ``customers`` holds one row per customer_id.  Each contact links its
+    customers to the first of them, so a contact that very many share gives one
+    link each, not one per pair.
+    """
+    contacts = customers.select("customer_id", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("kind"), trimmed_lower(c).alias("contact"))
+        for c in ("email", "telephone")])).alias("c")).select("customer_id", "c.*").where("contact <> ''")
+    first = contacts.groupBy("kind", "contact").agg(F.min("customer_id").alias("first"))
+    links = contacts.join(first, ["kind", "contact"]).where("customer_id <> first")
+    groups = connected_components(links, "customer_id", "first")
+    merged = customers.select("customer_id").join(
+        groups, F.col("customer_id") == F.col("node"), "left").select(
+        "customer_id", F.coalesce("component", "customer_id").alias("account_id"))
+    sizes = merged.groupBy("account_id").agg(F.count(F.lit(1)).alias("group_size"))
+    return merged.join(sizes, "account_id").select("customer_id", "account_id", "group_size")
+
+
 # Score bounds for customer segments: days since the last order (5 points at
 # or under the first bound, 1 point over the last), live orders (a point for
 # reaching each bound) and spend as a multiple of the mean customer's spend

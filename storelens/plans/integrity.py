@@ -17,7 +17,7 @@ over the union of its offending rows, rather than once per table.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -396,7 +396,9 @@ CLOSURE_REFERENCES = [
 ]
 
 
-def quarantine_closure(tables: Mapping[str, DataFrame], max_rounds: int = 20) -> DataFrame:
+def quarantine_closure(tables: Mapping[str, DataFrame],
+                       references: Sequence[tuple[str, str, str, str]] = CLOSURE_REFERENCES
+                       ) -> DataFrame:
     """Rows to quarantine because a reference is missing or points only at
     quarantined rows, repeated until no row changes.
 
@@ -404,17 +406,22 @@ def quarantine_closure(tables: Mapping[str, DataFrame], max_rounds: int = 20) ->
     least one of its rows is valid.  Every round re-derives each child's state
     from its parents' current states and is cut from its lineage with a
     reliable checkpoint (in the cluster's checkpoint folder); the loop stops
-    when a round changes no row.  Children are visited parents first, so the
-    references' depth bounds the number of rounds.
+    when a round changes no row, so it takes as many rounds as the longest chain
+    of references.  Only keys and references are read.
 
     Returns ``(table_name, row_key, reason)`` with reason 'orphan' or
     'cascade' ('orphan' wins when both apply).
     """
     children = []
-    for child, *_ in CLOSURE_REFERENCES:
+    for child, *_ in references:
         if child not in children:
             children.append(child)
-    rows = {name: df.distinct() for name, df in tables.items()}
+    used = {name: {*model.PRIMARY_KEY[name]} for name in tables}
+    for child, column, parent, key in references:
+        used.setdefault(child, set()).add(column)
+        used.setdefault(parent, set()).add(key)
+    rows = {name: df.select(*[c for c in df.columns if c in used[name]]).distinct()
+            for name, df in tables.items()}
     # state per child table: row key, the referenced values and an invalid reason.
     state: dict[str, DataFrame] = {}
 
@@ -425,13 +432,13 @@ def quarantine_closure(tables: Mapping[str, DataFrame], max_rounds: int = 20) ->
                 F.max(F.col("reason").isNull().cast("int")).alias("_valid"))
         return rows[parent].select(F.col(key).alias("_ref"), F.lit(1).alias("_valid"))
 
-    previous = -1
-    for _ in range(max_rounds):
+    previous = None
+    while True:
         for child in children:
             if child not in rows:
                 continue
             df = rows[child]
-            refs = [(c, p, k) for ch, c, p, k in CLOSURE_REFERENCES if ch == child and p in rows]
+            refs = [(c, p, k) for ch, c, p, k in references if ch == child and p in rows]
             ref_cols = sorted({c for c, _, _ in refs})
             own_key = [k for k in model.PRIMARY_KEY[child] if k not in ref_cols]
             cur = df.select(row_key(df, child).alias("row_key"), *own_key, *ref_cols)

@@ -458,3 +458,39 @@ def team_revenue_share(orders: DataFrame, lines: DataFrame, employees: DataFrame
     return per_team.select(
         "team_id", "team_name", "team_type", "orders", "revenue",
         F.try_divide(F.col("revenue").cast("double"), total.cast("double")).alias("revenue_share"))
+
+
+def payment_reconciliation(orders: DataFrame, lines: DataFrame, payments: DataFrame) -> DataFrame:
+    """Orders whose paid amount differs from the value of their lines.
+
+    Lines and payments are totalled per order before they meet, so several
+    payments never multiply an order's lines.
+    """
+    paid = payments.where(F.lower("current_status") == "paid").select(
+        "payment_id", "order_id", "amount").dropDuplicates(["payment_id"]).groupBy("order_id").agg(
+        F.sum("amount").alias("paid"))
+    value = lines.groupBy("order_id").agg(F.sum(line_revenue()).alias("value"))
+    zero = F.lit(0).cast("decimal(38,2)")
+    both = one_per_order(orders, "customer_id", "current_status").join(value, "order_id", "left").join(
+        paid, "order_id", "left").select(
+        "order_id", "customer_id", F.col("current_status").alias("order_status"),
+        F.coalesce(F.col("value").cast("decimal(38,2)"), zero).alias("order_total"),
+        F.coalesce(F.col("paid").cast("decimal(38,2)"), zero).alias("paid_amount"))
+    return both.where("order_total <> paid_amount").withColumn(
+        "difference", (F.col("paid_amount") - F.col("order_total")).cast("decimal(38,2)"))
+
+
+def product_rating_summary(reviews: DataFrame, products: DataFrame,
+                           departments: DataFrame) -> DataFrame:
+    """Reviews, mean rating and number of each rating per reviewed product.
+
+    Only ratings from 1 to 5 count, and a customer's first valid review of a product.
+    """
+    counted = reviews.where(F.col("rating").between(1, 5)).groupBy("customer_id", "product_id").agg(
+        F.min_by("rating", "review_id").alias("rating"))
+    per_product = counted.groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.avg("rating").alias("mean_rating"),
+        *[F.count_if(F.col("rating") == n).alias(f"rating_{n}") for n in range(1, 6)])
+    return per_product.join(products.select("product_id", "product_name", "department_id"), "product_id").join(
+        departments.select("department_id", "department_name"), "department_id", "left").select(
+        "product_id", "product_name", "department_name", *per_product.columns[1:])

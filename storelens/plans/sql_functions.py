@@ -1,64 +1,37 @@
-"""SQL functions for callers who work in Spark SQL rather than DataFrames.
+"""Delivery reports as SQL functions, for callers who work in Spark SQL.
 
-``register_sql_functions`` defines, for the current session:
+``register_sql_functions`` publishes the delivery plans as two views and defines
+functions that select from them, for the current session:
 
-* ``days_to_deliver(shipment_id)`` -- calendar days from creation to delivery
-  of the shipment's current version, null when undelivered or unknown;
-* ``warehouse_report(low, high)`` and ``warehouse_delivery_outliers(low, high)``
-  -- table functions returning the delivery outliers of delivered orders.
-
-They read the tables registered under the extract names ``shipments``,
-``customer_orders``, ``warehouses`` and ``locations`` at call time.  The
-scalar function's lookup is a correlated subquery, which Catalyst rewrites
-into a join, so ``SELECT days_to_deliver(shipment_id) FROM ...`` runs as one
-distributed plan rather than a lookup per row.
+* ``days_to_deliver(shipment_id)``: calendar days to delivery, null when the
+  shipment is undelivered or unknown;
+* ``warehouse_report(low, high)``: shipments of delivered orders that took under
+  ``low`` or over ``high`` days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
-CURRENT_SHIPMENTS = """
-    SELECT shipment_id, max_by(order_id, updated_at) AS order_id,
-           max_by(warehouse_id, updated_at) AS warehouse_id,
-           max_by(created_at, updated_at) AS created_at,
-           max_by(delivered_at, updated_at) AS delivered_at
-    FROM shipments GROUP BY shipment_id"""
-
-DAYS_TO_DELIVER = f"""
-CREATE OR REPLACE TEMPORARY FUNCTION days_to_deliver(ship_id BIGINT)
-RETURNS INT
-RETURN (SELECT max(datediff(to_date(s.delivered_at), to_date(s.created_at)))
-        FROM ({CURRENT_SHIPMENTS}) s WHERE s.shipment_id = ship_id)
-"""
-
-_OUTLIERS = f"""
-RETURN
-  SELECT s.order_id, w.warehouse_name, l.city,
-         datediff(to_date(s.delivered_at), to_date(s.created_at)) AS {{day_column}}
-  FROM (SELECT DISTINCT order_id FROM customer_orders
-        WHERE lower(current_status) = 'delivered') o
-  JOIN ({CURRENT_SHIPMENTS}) s ON s.order_id = o.order_id
-  JOIN warehouses w ON w.warehouse_id = s.warehouse_id
-  JOIN locations l ON l.postal_code = w.postal_code
-  WHERE datediff(to_date(s.delivered_at), to_date(s.created_at)) < low
-     OR datediff(to_date(s.delivered_at), to_date(s.created_at)) > high
-"""
-
-WAREHOUSE_REPORT = ("CREATE OR REPLACE TEMPORARY FUNCTION warehouse_report("
-                    "low INT DEFAULT 2, high INT DEFAULT 4) "
-                    "RETURNS TABLE (order_id BIGINT, warehouse_name STRING, city STRING, "
-                    "days_in_transit INT) " + _OUTLIERS.format(day_column="days_in_transit"))
-
-WAREHOUSE_DELIVERY_OUTLIERS = (
-    "CREATE OR REPLACE TEMPORARY FUNCTION warehouse_delivery_outliers("
-    "low INT DEFAULT 2, high INT DEFAULT 4) "
-    "RETURNS TABLE (order_id BIGINT, warehouse_name STRING, city STRING, delivery_time INT) "
-    + _OUTLIERS.format(day_column="delivery_time"))
-
-
-def register_sql_functions(spark: SparkSession) -> list[str]:
-    """Define the store's SQL functions in the current session."""
-    for statement in (DAYS_TO_DELIVER, WAREHOUSE_REPORT, WAREHOUSE_DELIVERY_OUTLIERS):
-        spark.sql(statement)
-    return ["days_to_deliver", "warehouse_report", "warehouse_delivery_outliers"]
+from pyspark.sql import DataFrame, SparkSession
+
+from storelens.plans import fulfilment
+from storelens.plans.store import publish_views
+
+FUNCTIONS = {
+    "days_to_deliver": """(id BIGINT) RETURNS INT
+        RETURN (SELECT max(days_to_deliver) FROM shipment_days WHERE shipment_id = id)""",
+    "warehouse_report": """(low INT DEFAULT 2, high INT DEFAULT 4)
+        RETURNS TABLE (order_id BIGINT, warehouse_name STRING, city STRING, days_in_transit INT)
+        RETURN SELECT order_id, warehouse_name, city, days FROM delivered_order_days
+               WHERE days NOT BETWEEN low AND high""",
+}
+
+
+def register_sql_functions(spark: SparkSession, orders: DataFrame, current: DataFrame,
+                           warehouses: DataFrame, locations: DataFrame) -> list[str]:
+    """Define the functions; ``current`` holds each shipment's current version."""
+    publish_views({
+        "shipment_days": fulfilment.days_to_deliver(current),
+        "delivered_order_days": fulfilment.delivered_order_days(orders, current, warehouses, locations)})
+    for name, body in FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}{body}")
+    return list(FUNCTIONS)

@@ -22,7 +22,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     Columns the model knows are cast to their declared types (a no-op when the
     extract already has them); unknown tables are returned as stored.
     """
-    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return typed(spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet"), name)
+
+
+def typed(df: DataFrame, name: str) -> DataFrame:
+    """``df`` cast to the column types that the model declares for table ``name``."""
     schema = SCHEMAS.get(name)
     if schema is None:
         return df
@@ -46,14 +50,18 @@ class Extracts:
     key, which is what every report starts from.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None):
+        """With ``namespace``, tables are read from that catalog namespace, so a view
+        over them shows rows that arrive later."""
         self.spark = spark
+        self.namespace = namespace
         self.folder = folder.rstrip("/")
         self._cache: dict[str, DataFrame] = {}
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.folder, name)
+            self._cache[name] = typed(self.spark.table(f"{self.namespace}.{name}"), name) \
+                if self.namespace else read_table(self.spark, self.folder, name)
         return self._cache[name]
 
     __getitem__ = raw

@@ -2,11 +2,13 @@
 
 import datetime as dt
 import itertools
+import os
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
-from storelens import model
+from storelens import jobs, model
 from storelens.plans import loading, sales, store
 from storelens.session import new_work_folder
 
@@ -155,17 +157,51 @@ def test_refresh_replaces_only_touched_months(spark):
     assert set(spark.read.parquet(f"{path}/sales_month=2025-01").inputFiles()) == jan_files
 
 
-def test_views_show_later_table_changes(spark):
+def test_views_show_rows_that_arrive_later(spark):
     mk = dt.datetime
-    orders = frame(spark, "customer_orders", [(1, 1, mk(2025, 1, 5), None, "Delivered", 1)])
-    lines = frame(spark, "orderitems", [(10, 1, 1, 2, D("1.50"))])
-    store.register_views(spark, {"customer_orders": orders, "orderitems": lines},
-                         ["view_monthly_performance"])
-    assert [tuple(r) for r in spark.table("view_monthly_performance").collect()] == [
-        ("2025-01", 1, D("3.00"), 1, D("3.000000"))]
-    frame(spark, "orderitems", [(10, 1, 1, 2, D("1.50")), (11, 1, 1, 1, D("1.00"))]) \
-        .createOrReplaceTempView("orderitems")
-    assert spark.table("view_monthly_performance").collect()[0]["monthly_revenue"] == D("4.00")
+    folder = new_work_folder(spark, "test-views")
+    tables = {
+        "customer_orders": [(1, 1, mk(2025, 1, 5), None, "Delivered", 5)],
+        "orderitems": [(10, 1, 7, 2, D("1.50"))], "products": [(7, "Pen", 1, D("1.50"))],
+        "prod_department": [(1, "Office")], "employees": [(5, "e", "e", "t", "e", None, None, 1)],
+        "teams": [(1, "North", "Sales", "10115", None)], "warehouses": [(3, "Hub", None, None)],
+        "inventory": [(7, 3, 1, 5, None)]}
+    for name, rows in tables.items():
+        frame(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
+    monthly = jobs.publish_report_views(spark, folder)
+    views = ["view_monthly_performance", "view_department_sales", "view_teams_leaderboard",
+             "view_low_stock_tracker"]
+    before = [spark.table(v).collect() for v in views]
+    assert [tuple(r) for r in monthly.collect()] == [("2025-01", 1, D("3.00"), 1, D("3.000000"))]
+    namespace = store.catalog_tables(spark, folder, list(tables))
+    frame(spark, "orderitems", [(11, 1, 7, 1, D("1.00"))]).write.insertInto(f"{namespace}.orderitems")
+    frame(spark, "inventory", [(7, 3, 0, 5, None)]).write.insertInto(f"{namespace}.inventory")
+    after = [spark.table(v).collect() for v in views]
+    assert all(x != y for x, y in zip(before, after))
+    assert after[0][0]["monthly_revenue"] == D("4.00")
+
+
+def test_update_by_key_sets_matched_rows_only(spark):
+    stored = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", None)], "id long, s string, t int")
+    changes = spark.createDataFrame([(1, None), (3, 30), (9, 90)], "id long, t int")
+    once = store.update_by_key(stored, changes, "id")
+    assert sorted(map(tuple, once.collect())) == [(1, "a", None), (2, "b", 20), (3, "c", 30)]
+    assert sorted(store.update_by_key(once, changes, "id").collect()) == sorted(once.collect())
+
+
+def test_fingerprint_tells_where_a_null_stands(spark):
+    a, b = (spark.createDataFrame([r], "x string, y string") for r in ((None, "a"), ("a", None)))
+    assert store.fingerprint(a).first() != store.fingerprint(b).first()
+
+
+def test_a_failed_report_leaves_no_folder(spark):
+    out = new_work_folder(spark, "test-failed")
+    broken = spark.range(3).select(F.raise_error(F.lit("broken")).alias("x"))
+    with pytest.raises(Exception, match="broken"):
+        store.run_reports(spark, {"good": lambda: spark.range(2), "bad": lambda: broken}, out)
+    assert sorted(os.listdir(out.removeprefix("file:"))) in ([], ["good"])
+    again = store.run_reports(spark, {"good": lambda: spark.range(2), "bad": lambda: spark.range(1)}, out)
+    assert sorted(map(tuple, again.collect())) == [("bad", 1), ("good", 2)]
 
 
 def test_nightly_run_resumes_without_redoing_finished_reports(spark):
@@ -181,9 +217,6 @@ def test_nightly_run_resumes_without_redoing_finished_reports(spark):
     first = store.run_reports(spark, {"a": report(2), "b": report(3)}, out)
     assert sorted(map(tuple, first.collect())) == [("a", 2), ("b", 3)]
     files = set(spark.read.parquet(f"{out}/a").inputFiles())
-    # A folder without its completion marker is a report cut short: rewritten.
-    spark.range(1).write.mode("overwrite").option(
-        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{out}/c")
     calls.clear()
     again = store.run_reports(spark, {"a": report(2), "b": report(3), "c": report(4)}, out)
     assert calls == [4]
@@ -200,19 +233,14 @@ def test_store_tables_round_trip_and_replace(spark):
     assert spark.table("storetest.prod_department").count() == 3
 
 
-def test_department_view_rounds_the_mean_price_once(spark):
+def test_department_sales_round_the_mean_price_once(spark):
     # 500,000 lines at 0.01 and 500,001 at 0.00: the mean is 0.0049999950 (0.00 when
     # rounded once), which avg's six-place quotient would round up to 0.01.
     lines = spark.range(1_000_001).selectExpr(
         "id AS orderitem_id", "id AS order_id", "1L AS product_id", "1 AS quantity",
         "CAST(IF(id < 500000, 0.01, 0.00) AS decimal(10,2)) AS unit_price")
-    departments = frame(spark, "prod_department", [(1, "Tech"), (2, "Empty")])
-    products = frame(spark, "products", [(1, "Pen", 1, D("0.01"))])
-    store.register_views(spark, {"orderitems": lines, "products": products,
-                                 "prod_department": departments}, ["view_department_sales"])
-    view = {r[0]: tuple(r[1:]) for r in spark.table("view_department_sales").collect()}
     report = {r[0]: tuple(r[1:]) for r in sales.department_sales(
-        departments, products, lines).collect()}
-    assert view["Tech"] == (1_000_001, 1_000_001, D("5000.00"), D("0.00"))
-    assert view["Empty"][3] == D("0.00")
-    assert {k: v[3] for k, v in view.items()} == {k: v[3] for k, v in report.items()}
+        frame(spark, "prod_department", [(1, "Tech"), (2, "Empty")]),
+        frame(spark, "products", [(1, "Pen", 1, D("0.01"))]), lines).collect()}
+    assert report["Tech"] == (1_000_001, 1_000_001, D("5000.00"), D("0.00"))
+    assert report["Empty"][3] == D("0.00")

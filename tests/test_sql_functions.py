@@ -7,9 +7,8 @@ from storelens.sources.extracts import Extracts
 
 def test_sql_functions_match_reports(spark, sf0001):
     x = Extracts(spark, sf0001)
-    for name in ["shipments", "customer_orders", "warehouses", "locations"]:
-        x.raw(name).createOrReplaceTempView(name)
-    register_sql_functions(spark)
+    x.raw("shipments").createOrReplaceTempView("shipments")
+    register_sql_functions(spark, x.orders(), x.current_shipments(), x.warehouses(), x.locations())
     days = spark.sql("SELECT shipment_id, days_to_deliver(shipment_id) AS d "
                      "FROM (SELECT DISTINCT shipment_id FROM shipments) "
                      "UNION ALL SELECT -1, days_to_deliver(-1)")
@@ -19,5 +18,5 @@ def test_sql_functions_match_reports(spark, sf0001):
     assert got == want
     report = sorted(map(tuple, spark.sql("SELECT * FROM warehouse_report()").collect()))
     assert report == sorted(map(tuple, jobs.warehouse_report(spark, sf0001).collect()))
-    wide = spark.sql("SELECT * FROM warehouse_delivery_outliers(1, 6)").collect()
-    assert all(r["delivery_time"] < 1 or r["delivery_time"] > 6 for r in wide)
+    wide = spark.sql("SELECT * FROM warehouse_report(1, 6)").collect()
+    assert all(r["days_in_transit"] < 1 or r["days_in_transit"] > 6 for r in wide)
