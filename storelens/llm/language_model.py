@@ -35,7 +35,7 @@ PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level
 MIN_COUNT = 3  # rarer successors, and those of rarer words, fall back on the word's own frequency
 DISCOUNT = 0.75
 STEP = 32  # quantisation steps per factor of ten, down to 10**-8
-HELD = 1_000_000  # partial counts that a task holds before it passes them on
+HELD = 600_000  # partial counts that a task holds before it passes them on
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -286,6 +286,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", to: str = "lm") ->
     (``base_score``) and by the model (``score``).  A null text is an empty one."""
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        return model.score(texts.tolist())
+        parts = [texts[k:k + 400].tolist() for k in range(0, max(len(texts), 1), 400)]
+        return pd.concat([model.score(p) for p in parts], ignore_index=True)
 
     return docs.withColumn(to, scored(F.col(text)))
