@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from storelens import model
 from storelens.plans import customers as customers_plan
-from storelens.plans import fulfilment, integrity, loading, returns, sales, store
+from storelens.plans import fulfilment, integrity, loading, planning, returns, sales, store
 from storelens.session import checkpoint_dir, new_work_folder
 from storelens.sources.extracts import Extracts
 
@@ -359,6 +359,12 @@ def load_reference_tables(spark: SparkSession, folder: str, out: str | None = No
                                          out or new_work_folder(spark, "load-reference"))
 
 
+def load_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Load all fifteen extracts in one run; returns the counts per model table."""
+    return loading.load_store(store_tables(spark, folder, loading.LOAD_ORDER),
+                              out or new_work_folder(spark, "load-store"))
+
+
 def load_shipments(spark: SparkSession, folder: str, stored: str | None = None,
                    out: str | None = None) -> DataFrame:
     """Merge the shipment feed into the stored current table (empty when ``stored`` is None).
@@ -471,3 +477,36 @@ def team_revenue_share(spark: SparkSession, folder: str) -> DataFrame:
 def customer_rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
     return customers_plan.rfm_segments(sales.live_order_totals(x.orders(), x.lines()), x.customers())
+
+
+def shipment_status_funnel(spark: SparkSession, folder: str, days: int = 4) -> DataFrame:
+    x = Extracts(spark, folder)
+    return fulfilment.shipment_status_funnel(
+        x.shipment_versions(), x.current_shipments("warehouse_id", "current_status", "created_at"),
+        x.warehouses(), days)
+
+
+def order_journey(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return planning.order_journey(x.orders(), x.lines(), x.raw("payments"),
+                                  x.current_shipments("order_id", "delivered_at"), x.returns(), x.return_lines())
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return planning.cohort_retention(x.orders(), x.lines())
+
+
+def products_bought_together(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    x = Extracts(spark, folder)
+    return planning.bought_together(x.orders(), x.lines(), x.products(), k)
+
+
+def stock_cover_days(spark: SparkSession, folder: str, days: int = 90) -> DataFrame:
+    x = Extracts(spark, folder)
+    return planning.stock_cover(x.raw("inventory"), x.products(), x.orders(), x.lines(), days)
+
+
+def product_demand_forecast(spark: SparkSession, folder: str, days: int = 30) -> DataFrame:
+    x = Extracts(spark, folder)
+    return planning.demand_forecast(x.orders(), x.lines(), x.products(), x.raw("inventory"), days)

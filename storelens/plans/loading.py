@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storelens import model
-from storelens.functions.columns import key_text
+from storelens.functions.columns import in_list_ignoring_case, key_text
+from storelens.operators.settle import settle
 from storelens.operators.versions import latest_version
 
 RULES = "rules"
@@ -319,6 +320,91 @@ def load_reference_tables(tables: Mapping[str, DataFrame], out: str) -> DataFram
         "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
 
 
+# Every table of the store, parents before children.
+LOAD_ORDER = REFERENCE_TABLES + ["customers", "customer_orders", "orderitems", "shipments", "order_returns",
+                                 "returnitems", "inventory", "payments", "reviews"]
+
+
+def tag_by_model(name: str, rows: DataFrame, loaded: Mapping[str, DataFrame],
+                 more: Sequence[tuple[str, Column]] = ()) -> DataFrame:
+    """Tag distinct ``rows`` with the rules that the model declares for table ``name``.
+
+    ``more`` holds further (rule, condition) pairs.
+    """
+    df = flag_repeated(rows, model.PRIMARY_KEY[name], "_dup")
+    rules = [("not_null", any_null(model.required_columns(name))), ("primary_key", F.col("_dup")),
+             ("length", too_long(df, dict(model.bounded_text_columns(name)))), *more]
+    rules += [(f"foreign_key:{column}", ~in_list_ignoring_case(column, values))
+              for table, column, values in model.STATUS_REFERENCES if table == name]
+    for child, column, parent, key in model.FOREIGN_KEYS:
+        if child == name:
+            df = flag_missing_parent(df, column, loaded[parent], key, f"_ref_{column}")
+            rules.append((f"foreign_key:{column}", F.col(f"_ref_{column}")))
+    return tag_rules(df, rules)
+
+
+def tag_returnitems(return_lines: DataFrame, lines: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Return lines; none may give back more than its order line, of all ``lines``, sold."""
+    sold = lines.groupBy("orderitem_id").agg(F.max("quantity").alias("_sold"))
+    return tag_by_model("returnitems", return_lines.distinct().join(sold, "orderitem_id", "left"), loaded,
+                        [("return_quantity", F.col("quantity") > F.col("_sold"))])
+
+
+def tag_reviews(reviews: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Reviews; of a customer's otherwise valid ones of a product the first is kept."""
+    df = tag_by_model("reviews", reviews.distinct(), loaded,
+                      [("rating", ~F.col("rating").between(1, 5))])
+    key = ["customer_id", "product_id"]
+    first = df.where(F.size(RULES) == 0).groupBy(*key).agg(F.min("review_id").alias("_first"))
+    later = (F.size(RULES) == 0) & (F.col("review_id") > F.col("_first"))
+    return df.join(first, key, "left").withColumn(
+        RULES, F.when(later, F.array(F.lit("unique:customer_id,product_id"))).otherwise(F.col(RULES)))
+
+
+def tag_store_table(name: str, tables: Mapping[str, DataFrame], loaded: Mapping[str, DataFrame]) -> DataFrame:
+    """Distinct rows of table ``name`` with the rules they break, given its loaded parents."""
+    rows = tables[name]
+    if name in REFERENCE_TABLES:
+        return tag_reference_table(name, rows.distinct(), loaded)
+    if name == "customers":
+        return tag_customers(rows, loaded["locations"])
+    if name == "customer_orders":
+        return tag_orders(rows, loaded["customers"], loaded["employees"])
+    if name == "orderitems":
+        return tag_orderitems(rows, loaded["customer_orders"], loaded["products"])
+    if name == "order_returns":
+        return tag_returns(rows, loaded["customer_orders"], loaded["warehouses"])
+    if name == "returnitems":
+        return tag_returnitems(rows, tables["orderitems"], loaded)
+    if name == "reviews":
+        return tag_reviews(rows, loaded)
+    if name == "shipments":
+        return tag_by_model(name, latest_version(rows, ["shipment_id"], "updated_at"), loaded)
+    return tag_by_model(name, rows.distinct(), loaded)
+
+
+def load_store(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
+    """Load all fifteen tables, parents first, so that the model tables keep every rule.
+
+    A row whose parent was rejected is rejected too.  Returns one row per model
+    table with rows_read (copies included), rows_loaded and rows_quarantined.
+    """
+    spark = tables["locations"].sparkSession
+    loaded: dict[str, DataFrame] = {}
+    summaries = []
+    for name in LOAD_ORDER:
+        columns = model.SCHEMAS[name].fieldNames()
+        table = model.MODEL_NAME.get(name, name)
+        tagged = settle(tag_store_table(name, tables, loaded).select(*columns, RULES), f"tagged-{table}")
+        write_outcome(tagged, columns, f"{out}/{table}", f"{out}/quarantine/{table}", table,
+                      model.PRIMARY_KEY[name])
+        loaded[name] = spark.read.schema(model.SCHEMAS[name]).parquet(f"{out}/{table}")
+        good, bad = tagged.agg(F.count_if(F.size(RULES) == 0), F.count_if(F.size(RULES) > 0)).first()
+        summaries.append((table, tables[name].count(), good, bad))
+    return spark.createDataFrame(
+        summaries, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
+
+
 def load_payments(payments: DataFrame, order_keys: DataFrame, out: str) -> DataFrame:
     """Load payments; returns the count and amount of loaded payments per status.
 

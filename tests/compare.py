@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "locations", "prod_department", "products", "warehouses", "teams", "employees",
     "customers", "customer_orders", "orderitems", "shipments", "order_returns", "returnitems",
+    "inventory", "payments", "reviews",
     "lineitem", "part", "supplier", "orders", "events",
 ]
 
