@@ -399,10 +399,11 @@ def load_store(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
         write_outcome(tagged, columns, f"{out}/{table}", f"{out}/quarantine/{table}", table,
                       model.PRIMARY_KEY[name])
         loaded[name] = spark.read.schema(model.SCHEMAS[name]).parquet(f"{out}/{table}")
-        good, bad = tagged.agg(F.count_if(F.size(RULES) == 0), F.count_if(F.size(RULES) > 0)).first()
-        summaries.append((table, tables[name].count(), good, bad))
-    return spark.createDataFrame(
-        summaries, "table_name string, rows_read bigint, rows_loaded bigint, rows_quarantined bigint")
+        summaries.append(tagged.agg(
+            F.lit(table).alias("table_name"), tables[name].agg(F.count(F.lit(1))).scalar().alias("rows_read"),
+            F.count_if(F.size(RULES) == 0).alias("rows_loaded"),
+            F.count_if(F.size(RULES) > 0).alias("rows_quarantined")))
+    return reduce(DataFrame.unionByName, summaries)
 
 
 def load_payments(payments: DataFrame, order_keys: DataFrame, out: str) -> DataFrame:
