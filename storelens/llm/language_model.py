@@ -16,9 +16,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import count as counter
 
 import numpy as np
 import pandas as pd
@@ -152,26 +154,20 @@ class Model:
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """Tokens, known tokens, and log10 probabilities of each text."""
         hashes, token, text = tokenize(texts)
-        number, count = (x[token] for x in self.find_words(hashes))
+        number, count = self.find_words(hashes)
         own = (count + 1) / (self.tokens + self.words + 1)
-        before = np.roll(number, 1)  # the end of one text comes before the next
-        if len(number):
-            before[0] = self.find_words(_hashes([END]))[0][0]
-        seen, rest = np.zeros(len(number)), np.ones(len(number))
+        pairs, which = np.unique(_pairs(token, len(hashes)), return_inverse=True)
+        before, word = np.divmod(pairs, max(len(hashes), 1))
+        seen, rest = np.zeros(len(pairs)), np.ones(len(pairs))
         # Unknown words too get only what the word before leaves to others.
-        pair = np.stack([before[before >= 0], number[before >= 0]])
-        if pair.size:
-            order = np.lexsort(pair[::-1])
-            new = np.flatnonzero((np.diff(pair[:, order], prepend=-2) != 0).any(axis=0))
-            which = np.empty(len(order), np.int64)
-            which[order] = np.repeat(np.arange(len(new)), np.diff(new, append=len(order)))
-            found = self.find_successors(*pair[:, order[new]])
-            seen[before >= 0], rest[before >= 0] = (x[which] for x in found)
+        known = number[before] >= 0
+        seen[known], rest[known] = self.find_successors(number[before[known]], number[word[known]])
         size = len(texts)
         return pd.DataFrame({
-            "n_tokens": np.bincount(text, minlength=size), "n_known": np.bincount(text[count > 0], minlength=size),
-            "base_score": np.bincount(text, np.log10(own), size),
-            "score": np.bincount(text, np.log10(seen + rest * own), size)})
+            "n_tokens": np.bincount(text, minlength=size),
+            "n_known": np.bincount(text[count[token] > 0], minlength=size),
+            "base_score": np.bincount(text, np.log10(own)[token], size),
+            "score": np.bincount(text, np.log10(seen + rest * own[word])[which], size)})
 
 
 def _by_piece(values: np.ndarray, pieces: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -190,16 +186,22 @@ def tokenize(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
     Words are what ASCII white space separates, A-Z in lower case; an end follows.
     """
-    numbers: dict[bytes, int] = {}
+    numbers: dict[bytes, int] = defaultdict(counter().__next__)
     flat = []
     for text in texts:
         words = [*(text or "").encode("utf-8").lower().split(), END]
-        flat.append(np.fromiter((numbers.setdefault(w, len(numbers)) for w in words), np.int64, len(words)))
+        flat.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
     sizes = [len(w) for w in flat]
     return (_hashes(list(numbers)), np.concatenate([np.zeros(0, np.int64), *flat]),
             np.repeat(np.arange(len(flat)), sizes))
 
 
+def _pairs(token: np.ndarray, words: int) -> np.ndarray:
+    """Each token and the one before it as one number.  The last token is an end,
+    and so stands before the first."""
+    return np.roll(token, 1) * words + token
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums of ``counts`` over equal columns of ``keys``, in their order."""
     order = np.lexsort(keys[::-1])
@@ -221,12 +223,11 @@ def _count(batches: Iterator[pd.DataFrame], model: Model | None) -> Iterator[pd.
         if model is None:
             held.append((hashes[None], np.bincount(token, minlength=len(hashes))))
         else:
-            number, count = model.find_words(np.append(hashes, _hashes([END])))
-            number = np.where(count >= MIN_COUNT, number, -1)
-            after = number[token]
-            before = np.concatenate([number[-1:], after[:-1]])
-            both = np.stack([before, after])[:, (before >= 0) & (after >= 0)]
-            held.append(_summed(both, np.ones(both.shape[1], np.int64)))
+            number, count = model.find_words(hashes)
+            pairs, times = np.unique(_pairs(token, len(hashes)), return_counts=True)
+            both = np.where(count >= MIN_COUNT, number, -1)[np.stack(np.divmod(pairs, max(len(hashes), 1)))]
+            often = (both >= 0).all(axis=0)
+            held.append((both[:, often], times[often]))
         if sum(len(n) for _, n in held) > HELD:
             yield out(held)
             held = []
