@@ -16,23 +16,21 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import count as counter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.session import new_work_folder
 
-END = b"\n"  # closes every text and is the context of its first word; no word contains it
+END = "\n"  # closes every text and is the context of its first word; no word contains it
 PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level
 MIN_COUNT = 3  # rarer successors, and those of rarer words, fall back on the word's own frequency
 DISCOUNT = 0.75
@@ -87,10 +85,22 @@ def save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
     store.move(part, f"{path}/{name}")
 
 
-@lru_cache(maxsize=4096)
+@lru_cache(maxsize=1)
+def _mapped(folder: str) -> dict[str, dict[str, np.ndarray] | None]:
+    """Pieces that this process has mapped, of one model at a time: workers outlive jobs."""
+    return {}
+
+
 def load(folder: str, name: str) -> dict[str, np.ndarray] | None:
-    """Arrays mapped into memory, or None if the piece is empty.  A file of a
-    remote store is copied to a local one that vanishes with the mapping."""
+    """A piece's arrays, mapped into memory once, or None if the piece is empty."""
+    pieces = _mapped(folder)
+    if name not in pieces:
+        pieces[name] = _map(folder, name)
+    return pieces[name]
+
+
+def _map(folder: str, name: str) -> dict[str, np.ndarray] | None:
+    """A file of a remote store is copied to a local one that vanishes with the mapping."""
     store, path = fs.FileSystem.from_uri(folder)
     path = f"{path}/{name}"
     if store.get_file_info(path).type == fs.FileType.NotFound:
@@ -159,9 +169,10 @@ class Model:
         pairs, which = np.unique(_pairs(token, len(hashes)), return_inverse=True)
         before, word = np.divmod(pairs, max(len(hashes), 1))
         seen, rest = np.zeros(len(pairs)), np.ones(len(pairs))
-        # Unknown words too get only what the word before leaves to others.
-        known = number[before] >= 0
-        seen[known], rest[known] = self.find_successors(number[before[known]], number[word[known]])
+        # Rare words have no successors of their own.  Unknown words too get only what
+        # the word before leaves to others.
+        often = count[before] >= MIN_COUNT
+        seen[often], rest[often] = self.find_successors(number[before[often]], number[word[often]])
         size = len(texts)
         return pd.DataFrame({
             "n_tokens": np.bincount(text, minlength=size),
@@ -177,8 +188,17 @@ def _by_piece(values: np.ndarray, pieces: int) -> Iterator[tuple[int, np.ndarray
     return zip(piece[order[starts]].tolist(), np.split(order, starts[1:]) if len(starts) else [])
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter((xxhash.xxh3_64_intdigest(w) >> 1 for w in words), np.int64, len(words))
+def _hashes(words: pa.LargeStringArray) -> np.ndarray:
+    """A 63-bit number for each word (none empty): the sum of its bytes, each mixed
+    with its place in the word by SplitMix64."""
+    _, offsets, data = words.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(words) + 1)
+    letters = np.frombuffer(data, np.uint8, starts[-1]).astype(np.uint64)
+    place = np.arange(len(letters)) - np.repeat(starts[:-1], np.diff(starts))
+    mixed = (letters | place.astype(np.uint64) << 8) + np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    mixed = (mixed ^ mixed >> 27) * np.uint64(0x94D049BB133111EB)
+    return (np.add.reduceat(mixed ^ mixed >> 31, starts[:-1]) >> 1).astype(np.int64)
 
 
 def tokenize(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -186,14 +206,17 @@ def tokenize(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarra
 
     Words are what ASCII white space separates, A-Z in lower case; an end follows.
     """
-    numbers: dict[bytes, int] = defaultdict(counter().__next__)
-    flat = []
-    for text in texts:
-        words = [*(text or "").encode("utf-8").lower().split(), END]
-        flat.append(np.fromiter(map(numbers.__getitem__, words), np.int64, len(words)))
-    sizes = [len(w) for w in flat]
-    return (_hashes(list(numbers)), np.concatenate([np.zeros(0, np.int64), *flat]),
-            np.repeat(np.arange(len(flat)), sizes))
+    split = pc.ascii_split_whitespace(pc.ascii_lower(pc.fill_null(pa.array(texts, pa.large_string()), "")))
+    words = split.flatten()
+    some = pc.not_equal(words, "")
+    coded = words.filter(some).dictionary_encode()
+    sizes = np.bincount(pc.list_parent_indices(split).filter(some), minlength=len(texts)) + 1
+    token = np.full(sizes.sum(), len(coded.dictionary))
+    inner = np.ones(len(token), bool)
+    inner[np.cumsum(sizes) - 1] = False
+    token[inner] = coded.indices
+    return (_hashes(pa.concat_arrays([coded.dictionary, pa.array([END], pa.large_string())])),
+            token, np.repeat(np.arange(len(texts)), sizes))
 
 
 def _pairs(token: np.ndarray, words: int) -> np.ndarray:
@@ -287,7 +310,7 @@ def score(docs: DataFrame, model: Model, text: str = "text", to: str = "lm") ->
     (``base_score``) and by the model (``score``).  A null text is an empty one."""
     @F.pandas_udf("n_tokens long, n_known long, base_score double, score double")
     def scored(texts: pd.Series) -> pd.DataFrame:
-        parts = [texts[k:k + 400].tolist() for k in range(0, max(len(texts), 1), 400)]
+        parts = [texts[k:k + 500].tolist() for k in range(0, max(len(texts), 1), 500)]
         return pd.concat([model.score(p) for p in parts], ignore_index=True)
 
     return docs.withColumn(to, scored(F.col(text)))
