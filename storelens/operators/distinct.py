@@ -1,38 +1,20 @@
 """Approximate distinct counts that are exact for small groups.
 
-``approx_count_distinct`` keeps a fixed-size HyperLogLog++ sketch per group
-and task, so a group of any size costs a bounded amount of memory and shuffle.
-For small groups its linear-counting estimate can still be off by one, so
-groups whose estimate falls under a bound are counted again exactly.  That
-second pass only sees the rows of those groups, and its shuffle carries at
-most one row per (group, distinct value) per task.
+A theta sketch keeps the smallest hashes of a group's values: all of them while
+they are few, so the count is exact, and a fixed number beyond that.  Each task
+holds one sketch per group, whatever the group's size, and one pass is enough.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def distinct_count_exact_when_small(df: DataFrame, group: Sequence[str], column: str,
-                                    alias: str, exact_below: int = 100,
-                                    relative_error: float = 0.01,
-                                    extra: Sequence = ()) -> DataFrame:
-    """Per group: ``alias`` estimating the distinct values of ``column``, exact
-    whenever the true count is below ``exact_below``.
+def approx_distinct(column: str, kept: int = 14) -> Column:
+    """Aggregate: the number of distinct values of ``column``, nulls left out.
 
-    ``extra`` holds further aggregate columns computed in the same pass.
+    Exact for up to 2**``kept`` values.  Beyond, the standard error is
+    1 / sqrt(2**``kept``), 0.8 % by default.
     """
-    group = list(group)
-    estimated = df.groupBy(*group).agg(
-        *extra, F.approx_count_distinct(column, relative_error).alias("_approx"))
-    # Estimates stay well within twice the true count, so every group whose
-    # true count is below the bound has an estimate below twice the bound.
-    small = estimated.filter(F.col("_approx") < 2 * exact_below).select(*group)
-    exact = df.join(small, group, "left_semi").groupBy(*group).agg(
-        F.count_distinct(column).alias("_exact"))
-    return estimated.join(exact, group, "left").select(
-        *group, *[c for c in estimated.columns if c not in group and c != "_approx"],
-        F.coalesce(F.col("_exact"), F.col("_approx")).cast("bigint").alias(alias))
+    return F.theta_sketch_estimate(F.theta_sketch_agg(column, kept)).cast("bigint")

@@ -27,7 +27,7 @@ from storelens.functions.columns import (
     sales_month,
     sum_or_zero,
 )
-from storelens.operators.distinct import distinct_count_exact_when_small
+from storelens.operators.distinct import approx_distinct
 from storelens.operators.ranking import rank_desc
 
 ORDER_COLS = ["order_id", "customer_id", "created_at", "employee_id"]
@@ -101,18 +101,16 @@ def monthly_performance(orders: DataFrame, lines: DataFrame) -> DataFrame:
     ).orderBy(F.col("sales_month").desc())
 
 
-def monthly_unique_customers_approx(orders: DataFrame, lines: DataFrame,
-                                    relative_error: float = 0.01) -> DataFrame:
-    """Monthly live orders with a HyperLogLog++ estimate of distinct customers.
+def monthly_unique_customers_approx(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Monthly live orders with an estimate of distinct customers.
 
     The estimate keeps a fixed-size sketch per month on each task instead of
     shuffling every (month, customer) pair, which is what makes it cheap for
     very large order volumes; months with few customers are counted exactly.
     """
-    per_order = live_order_totals(orders, lines).withColumn("sales_month", sales_month())
-    return distinct_count_exact_when_small(
-        per_order, ["sales_month"], "customer_id", "unique_customers_approx",
-        relative_error=relative_error, extra=[F.count(F.lit(1)).alias("total_orders")])
+    return live_order_totals(orders, lines).groupBy(sales_month().alias("sales_month")).agg(
+        F.count(F.lit(1)).alias("total_orders"),
+        approx_distinct("customer_id").alias("unique_customers_approx"))
 
 
 def _line_departments(lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
@@ -308,13 +306,11 @@ def monthly_department_revenue(orders: DataFrame, lines: DataFrame, products: Da
 
 
 def department_distinct_buyers_approx(orders: DataFrame, lines: DataFrame, products: DataFrame,
-                                      departments: DataFrame,
-                                      relative_error: float = 0.01) -> DataFrame:
+                                      departments: DataFrame) -> DataFrame:
     """Per department: exact live line count and approximate distinct buyers."""
     rows = _line_departments(live_lines(orders, lines), products, departments)
-    return distinct_count_exact_when_small(
-        rows, ["department_name"], "customer_id", "buyers_approx",
-        relative_error=relative_error, extra=[F.count(F.lit(1)).alias("lines")])
+    return rows.groupBy("department_name").agg(
+        F.count(F.lit(1)).alias("lines"), approx_distinct("customer_id").alias("buyers_approx"))
 
 
 def product_revenue_rank_in_department(orders: DataFrame, lines: DataFrame,

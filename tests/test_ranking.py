@@ -5,6 +5,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from storelens.operators.distinct import approx_distinct
 from storelens.operators.ranking import rank_desc
 
 
@@ -28,11 +29,10 @@ def test_rank_matches_window_rank_with_ties_nulls_and_a_hot_group(spark):
 
 
 def test_distinct_count_is_exact_for_small_groups(spark):
-    from storelens.operators.distinct import distinct_count_exact_when_small
-
-    rows = [("small", i % 97) for i in range(3000)] + [("big", i) for i in range(5000)]
+    rows = ([("small", i % 97) for i in range(3000)] + [("big", i) for i in range(40000)]
+            + [("none", None), ("some", None), ("some", 1)])
     df = spark.createDataFrame(rows, "g string, v int")
-    got = {r[0]: (r[1], r[2]) for r in distinct_count_exact_when_small(
-        df, ["g"], "v", "n", extra=[F.count(F.lit(1)).alias("rows")]).collect()}
-    assert got["small"] == (3000, 97)
-    assert got["big"][0] == 5000 and abs(got["big"][1] - 5000) <= 250
+    got = dict(df.groupBy("g").agg(approx_distinct("v")).collect())
+    big = got.pop("big")
+    assert got == {"small": 97, "none": 0, "some": 1}
+    assert abs(big - 40000) <= 2000
