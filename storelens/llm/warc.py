@@ -104,7 +104,7 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
     notes = _revisits(rows).select("id", F.lit(None).cast("string").alias("url"),
                                    F.lit(None).cast("binary").alias("payload"), "digest", "refers_to")
     every = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(notes)
-    dealt = every.withColumn("shard", shard("id")).repartition(4 * shards, "shard").sortWithinPartitions(
+    dealt = every.withColumn("shard", shard("id")).repartitionById(shards, "shard").sortWithinPartitions(
         "shard", "id", "digest", F.col("payload").isNotNull(), "url")
     staging = f"{folder}/staging-{uuid.uuid4().hex}"
     staged = settle(dealt.mapInPandas(
