@@ -32,8 +32,7 @@ from storelens.session import new_work_folder
 
 END = "\n"  # closes every text and is the context of its first word; no word contains it
 PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level
-MIN_COUNT = 3  # rarer successors, and those of rarer words, fall back on the word's own frequency
-DISCOUNT = 0.75
+DISCOUNT = 0.75  # taken from the count of each successor and left to words' own frequencies
 STEP = 32  # quantisation steps per factor of ten, down to 10**-8
 HELD = 600_000  # partial counts that a task holds before it passes them on
 
@@ -169,10 +168,9 @@ class Model:
         pairs, which = np.unique(_pairs(token, len(hashes)), return_inverse=True)
         before, word = np.divmod(pairs, max(len(hashes), 1))
         seen, rest = np.zeros(len(pairs)), np.ones(len(pairs))
-        # Rare words have no successors of their own.  Unknown words too get only what
-        # the word before leaves to others.
-        often = count[before] >= MIN_COUNT
-        seen[often], rest[often] = self.find_successors(number[before[often]], number[word[often]])
+        # Unknown words get only what the word before leaves to others.
+        known = count[before] > 0
+        seen[known], rest[known] = self.find_successors(number[before[known]], number[word[known]])
         size = len(texts)
         return pd.DataFrame({
             "n_tokens": np.bincount(text, minlength=size),
@@ -246,11 +244,9 @@ def _count(batches: Iterator[pd.DataFrame], model: Model | None) -> Iterator[pd.
         if model is None:
             held.append((hashes[None], np.bincount(token, minlength=len(hashes))))
         else:
-            number, count = model.find_words(hashes)
+            number, _ = model.find_words(hashes)
             pairs, times = np.unique(_pairs(token, len(hashes)), return_counts=True)
-            both = np.where(count >= MIN_COUNT, number, -1)[np.stack(np.divmod(pairs, max(len(hashes), 1)))]
-            often = (both >= 0).all(axis=0)
-            held.append((both[:, often], times[often]))
+            held.append((number[np.stack(np.divmod(pairs, max(len(hashes), 1)))], times))
         if sum(len(n) for _, n in held) > HELD:
             yield out(held)
             held = []
@@ -283,9 +279,8 @@ def train(docs: DataFrame, text: str = "text") -> Model:
         piece = int(first[0]) % model.pieces
         level = load(model.folder, f"words-{piece}")
         total = unpack(level["counts"], int(level["width"][0]), np.arange(len(level["hashes"])))
-        often = counts >= MIN_COUNT
-        node, word = first[often] // model.pieces, word[often]
-        share = np.minimum((counts[often] - DISCOUNT) / total[node], 1)
+        node = first // model.pieces
+        share = (counts - DISCOUNT) / total[node]
         rest = 1 - np.bincount(node, share, len(total))
         width = max(1, int(word.max(initial=0)).bit_length())
         starts = np.concatenate([[0], np.cumsum(np.bincount(node, minlength=len(total)))])

@@ -35,7 +35,7 @@ def test_scores_match_plain_counts(spark, monkeypatch, piece_tokens):
     learned = [tokens(t) for i, t in enumerate(texts) if i % 3 != 1]
     words = Counter(w for t in learned for w in t)
     pairs = Counter(p for t in learned for p in zip(["end", *t], t))
-    kept = {p: (n - lm.DISCOUNT) / words[p[0]] for p, n in pairs.items() if n >= lm.MIN_COUNT}
+    kept = {p: (n - lm.DISCOUNT) / words[p[0]] for p, n in pairs.items()}
     total = sum(words.values())
     assert (model.tokens, model.words) == (total, len(words))
     for row in lm.score(docs, model).collect():
@@ -56,3 +56,10 @@ def test_no_texts(spark):
     assert (model.tokens, model.words) == (0, 0)
     one = spark.createDataFrame([("a b",)], "text string")
     assert lm.score(one, model).first().lm.score == 0
+
+
+def test_a_pair_seen_once_counts(spark):
+    model = lm.train(spark.createDataFrame([("red fox",), ("blue jay",)], "text string"))
+    seen, mixed = lm.score(spark.createDataFrame([("red fox",), ("red jay",)], "text string"), model).collect()
+    assert seen.lm.base_score == pytest.approx(mixed.lm.base_score)
+    assert seen.lm.score > mixed.lm.score + 0.3
