@@ -1,4 +1,4 @@
-"""Secrets in text: long tokens, judged by a random forest trained on labelled findings.
+"""Secrets in text: long tokens and named credentials, judged by a random forest trained on labelled findings.
 
 Most long tokens are hashes, identifiers or sample values.  The forest tells
 them from live credentials by the token's length, how often its kind of
@@ -18,9 +18,13 @@ from pyspark.sql import functions as F
 
 from storelens.operators.settle import settle
 
-MIN_LENGTH = 16
+MIN_LENGTH = 16  # of tokens that no credential's name introduces
 MAX_FINDINGS = 20_000
-TOKEN = r"[A-Za-z0-9_+/.~-]{%d,}+={0,2}" % MIN_LENGTH
+CHARACTERS = r"A-Za-z0-9_+/.~-"
+# A run of token characters, with the "=" that pad it but not one that assigns, and what parts it from the next.
+RUN = r"([{0}]+(?:={{1,2}}(?![={0}]|[\"'][{0}]))?)([^{0}]*)".format(CHARACTERS)
+# The name at the end of a text that assigns what follows.
+ASSIGNED = r"([\w.-]+)[\"'\])]*\s?[:=]+>?[\"'\[{(]*$"
 
 # Words of which identifiers and sample values are made.
 DICTIONARY = (
@@ -40,25 +44,47 @@ GENERATED_PATH = r"\.(lock|svg|csv|map|sum|min\.js|ipynb)$"
 
 
 def find_tokens(docs: DataFrame, id: str = "doc_id", text: str = "text", path: str = "source") -> DataFrame:
-    """(``id``, ``path``, ``key``, ``value``, ``after``) per long token.
+    """(``id``, ``path``, ``key``, ``value``, ``after``) per long token, and per
+    shorter one that is assigned to the name of a credential.
 
     ``key`` is the name that the token is given, or the nearest word before it,
-    and ``after`` the word behind it.  A null or empty text has no tokens.
+    and ``after`` the word behind it.  Text without white space, such as compact
+    JSON or a query string, can hold many tokens; there the words are the runs of
+    token characters.  A null or empty text has no tokens.
     """
-    words = F.split(F.coalesce(F.col(text), F.lit("")), r"\s+")
-
-    def described(word: Column, at: Column) -> Column:
-        before = [F.coalesce(F.get("words", at - k), F.lit("")) for k in (1, 2)]
-        own = F.regexp_extract(word, r"^[^A-Za-z0-9]*([\w.-]{1,60}?)[\"']?[:=]", 1)
-        key = F.when(own != "", own).when(before[0].rlike(r"\w"), before[0]).otherwise(before[1])
-        return F.when(F.length(word) >= MIN_LENGTH, F.struct(
-            key.alias("key"), F.regexp_extract(
-                F.when(own != "", F.regexp_replace(word, r"^.*?[:=]", "")).otherwise(word), TOKEN, 0).alias("value"),
-            F.coalesce(F.get("words", at + 1), F.lit("")).alias("after")))
-
-    found = docs.select(F.col(id).alias("id"), F.col(path).alias("path"), words.alias("words")).select(
-        "id", "path", F.explode(F.filter(F.transform("words", described), lambda t: t.value != "")).alias("t"))
-    return found.select("id", "path", "t.*")
+    def near(word: Column, at: Column) -> Column:
+        before, earlier, after = (F.coalesce(F.get("words", at + k), F.lit("")) for k in (-1, -2, 1))
+        return F.struct(word.alias("word"), before.alias("before"), earlier.alias("earlier"), after.alias("after"))
+
+    def may_hold_tokens(w: Column) -> Column:
+        return (F.length(w.word) >= MIN_LENGTH) | w.word.rlike("[:=].") | w.before.rlike("[:=]")
+
+    words = docs.select(
+        F.col(id).alias("id"), F.col(path).alias("path"),
+        F.split(F.coalesce(F.col(text), F.lit("")), r"\s+").alias("words")).select(
+        "id", "path", F.explode(F.filter(F.transform("words", near), may_hold_tokens)).alias("w")).select(
+        "id", "path", "w.*")
+    # A name stands at the end; searching all of a very long word for it would take too long.
+    ending = F.concat_ws(" ", *[F.substring(word, -100, 100) for word in ("earlier", "before")])
+    runs = words.withColumns({
+        "name": F.regexp_extract(ending, ASSIGNED, 1),
+        "runs": F.regexp_extract_all("word", F.lit(RUN), F.lit(1)),
+        "gaps": F.regexp_extract_all("word", F.lit(RUN), F.lit(2))})
+
+    def described(value: Column, at: Column) -> Column:
+        outside = F.when(F.col("name") != "", F.col("name")).when(
+            F.col("before").rlike(r"\w"), F.col("before")).otherwise(F.col("earlier"))
+        inside = F.regexp_replace(F.get("runs", at - 1), "^[^A-Za-z0-9]+", "")
+        return F.struct(
+            F.when(at == 0, outside).otherwise(inside).alias("key"), value.alias("value"),
+            F.coalesce(F.get("runs", at + 1), F.col("after")).alias("after"),
+            F.when(at == 0, F.col("name") != "").otherwise(F.get("gaps", at - 1).rlike("[:=]")).alias("assigned"))
+
+    def is_token(t: Column) -> Column:
+        return (F.length(t.value) >= MIN_LENGTH) | (t.assigned & F.lower(t.key).rlike(CREDENTIAL))
+
+    return runs.select("id", "path", F.explode(F.filter(F.transform("runs", described), is_token)).alias("t")).select(
+        "id", "path", "t.key", "t.value", "t.after")
 
 
 def _measures() -> dict[str, Column]:

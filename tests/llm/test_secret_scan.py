@@ -41,6 +41,19 @@ def test_tokens_and_their_surroundings(spark):
                    (5, behind, value, ""), (6, "", "w" * 200_000, "")}
 
 
+def test_every_token_of_a_word_and_short_credentials(spark):
+    one, two = "0123456789abcdefghij", "Zyxwvutsrqponmlkji98"  # made up for the test, like the passwords below
+    texts = [f'{{"id":"{one}","secret":"{two}"}}', f"https://host.example.com/callback?token={two}&n=1",
+             "password=Tr0ubad0ur9 colour=green", '"password": "Tr0ubad0ur9", the secret garden', f"{one}==:{two}",
+             "Server=db;Password=Tr0ub;Port=1", "pwd = Tr0ub"]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {(r.id, r.key, r.value) for r in secret_scan.find_tokens(docs).collect()}
+    assert got == {
+        (0, "id", one), (0, "secret", two), (1, "https", "//host.example.com/callback"), (1, "token", two),
+        (2, "password", "Tr0ubad0ur9"), (3, "password", "Tr0ubad0ur9"), (4, "", f"{one}=="), (4, f"{one}==", two),
+        (5, "Password", "Tr0ub"), (6, "pwd", "Tr0ub")}
+
+
 def test_one_label_only(spark):
     model = secret_scan.train(findings(spark, 40, 3).where("label = 1"))
     assert model.forest is None
