@@ -36,7 +36,16 @@ DICTIONARY = (
     "image import index info input insert instance integer internal item label language last layer layout level "
     "library link list loader local login machine mail manager master member message method model module monitor "
     "name network node note null number object offset option order output package page parameter parent password "
-    "path pattern placeholder").split()
+    "path pattern placeholder platform player plugin point policy pool port position prefix preview price primary "
+    "print private process product profile program project property protocol provider proxy public query queue quick "
+    "random range read record redirect reference region register release remote remove render replace report "
+    "repository request require reset resource response result return role root route rule sample schema scope script "
+    "search second secret section secure security select sequence server service session setting shared simple site "
+    "size sort source space staging standard start state static status storage store stream string style submit "
+    "summary support switch system table target task team template temp test text theme thread time title token tool "
+    "total trace track transaction transfer tree trigger true type undefined unique unit unknown update upload user "
+    "util valid value variable vector vendor version video view virtual visible volume wait warning watch widget "
+    "width window word work worker wrapper write year your zero zone").split()
 CREDENTIAL = "key|token|secret|passw|pwd|auth|cred|bearer|private"
 DIGEST = "sha|md5|hash|commit|digest|checksum|integrity|uuid|guid|rev|etag|build|image"
 SAMPLE_PATH = "test|spec|example|sample|fixture|mock|doc|readme"

@@ -54,6 +54,11 @@ def test_every_token_of_a_word_and_short_credentials(spark):
         (5, "Password", "Tr0ub"), (6, "pwd", "Tr0ub")}
 
 
+def test_dictionary_reaches_z(spark):
+    values = spark.createDataFrame([("test_session_user_value",), ("zone_write_string_query",)], "value string")
+    assert all(r.share > 0.8 for r in values.select(secret_scan._measures()["dictionary"].alias("share")).collect())
+
+
 def test_one_label_only(spark):
     model = secret_scan.train(findings(spark, 40, 3).where("label = 1"))
     assert model.forest is None
