@@ -6,8 +6,9 @@ a word's successors begin is a monotone sequence of pointers in Elias-Fano form:
 low bits packed, high bits as a bit vector in which the i-th set bit is found by
 population counts.  A lookup is a successor search among one word's range.
 
-Both levels are cut into pieces of bounded size, built by one task each and
-written to the shared folder; workers map the files into memory and read only
+All levels are cut into pieces of bounded size, built by one task each and
+written to the shared folder.  The successors of a frequent context are shared out
+among several pieces, by the number of the successor.  Workers map the files into memory and read only
 the pages that a text needs.  Word and successor counts cover the whole corpus.
 """
 
@@ -17,7 +18,7 @@ import os
 import tempfile
 import uuid
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +32,8 @@ from pyspark.sql import functions as F
 from storelens.session import new_work_folder
 
 END = "\n"  # closes every text and is the context of its first word; no word contains it
-PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level
+PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level; a context with a quarter of that is split
+PART_BITS = 20  # of a piece's number, for each level
 DISCOUNT = 0.75  # taken from the count of each successor and left to words' own frequencies
 STEP = 32  # quantisation steps per factor of ten, down to 10**-8
 HELD = 600_000  # partial counts that a task holds before it passes them on
@@ -117,19 +119,37 @@ def _map(folder: str, name: str) -> dict[str, np.ndarray] | None:
             for f, c in zip(batch.schema, batch.columns)}
 
 
+@dataclass
+class Contexts:
+    """Entries of a level: their piece, place in it, and (nearly) how often each occurs, 0 if never."""
+
+    piece: np.ndarray
+    node: np.ndarray
+    count: np.ndarray
+
+    def __getitem__(self, at: np.ndarray) -> Contexts:
+        return Contexts(self.piece[at], self.node[at], self.count[at])
+
+
 @dataclass
 class Model:
-    """Where the trie lies, and the corpus's totals.  Small, whatever the corpus."""
+    """Where the trie lies, the corpus's totals, and what split contexts' pieces
+    need to know of each other.  Small beside the corpus."""
 
     folder: str
     pieces: int
+    split: int  # occurrences from which a context's successors lie in several pieces
     tokens: int = 0
     words: int = 0
+    # By level and piece: split contexts, and the share of each that the piece holds ...
+    shares: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
+    # ... or, by the context's own piece, what each leaves to shorter contexts.
+    rests: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = field(default_factory=dict)
 
     def find_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number (or -1) and count of each word, given by its hash."""
         number, count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
-        for piece, rows in _by_piece(hashes, self.pieces):
+        for piece, rows in _groups(hashes % self.pieces):
             if level := load(self.folder, f"words-{piece}"):
                 at = np.minimum(np.searchsorted(level["hashes"], hashes[rows]), len(level["hashes"]) - 1)
                 same = level["hashes"][at] == hashes[rows]
@@ -137,28 +157,48 @@ class Model:
                 count[rows[same]] = unpack(level["counts"], int(level["width"][0]), at[same])
         return number, count
 
-    def find_successors(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """For known words: the discounted probability of ``second`` after ``first``,
-        and the share that ``first`` leaves to words' own frequencies."""
-        seen, rest = np.zeros(len(first)), np.ones(len(first))
-        for piece, rows in _by_piece(first, self.pieces):
-            level = load(self.folder, f"successors-{piece}")
-            if level is None:
+    def contexts(self, number: np.ndarray, count: np.ndarray) -> Contexts:
+        """Words, as from ``find_words``, as contexts of one word."""
+        return Contexts(number % self.pieces, number // self.pieces, count)
+
+    def piece_of(self, level: int, context: Contexts, word: np.ndarray) -> np.ndarray:
+        """The piece of ``level`` (the words in a context) in which ``word`` follows ``context``."""
+        parts = context.count // self.split + 1
+        return context.piece | np.where(parts > 1, 1 + word % parts, 0) << PART_BITS * level
+
+    def find_successors(self, level: int, context: Contexts,
+                        word: np.ndarray) -> tuple[np.ndarray, np.ndarray, Contexts]:
+        """For known contexts: the discounted probability of ``word`` after each, the
+        share that the context leaves to shorter ones, and both as a longer context."""
+        seen, rest, place = np.zeros(len(word)), np.ones(len(word)), np.full(len(word), -1)
+        pieces = self.piece_of(level, context, word)
+        for piece, rows in _groups(pieces):
+            entries = load(self.folder, f"successors-{level}-{piece}")
+            if entries is None:
                 continue
-            node = first[rows] // self.pieces
-            rows, node = rows[node < len(level["rest"])], node[node < len(level["rest"])]
+            node = context.node[rows]
+            rows, node = rows[node < len(entries["rest"])], node[node < len(entries["rest"])]
             nodes, of = np.unique(node, return_inverse=True)
-            start, stop = (pointers_at(level, nodes + k)[of] for k in (0, 1))
-            rest[rows] = 10 ** (level["rest"][node] / -STEP)
-            width, wanted, low, high = int(level["bits"][0]), second[rows], start.copy(), stop.copy()
+            start, stop = (pointers_at(entries, nodes + k)[of] for k in (0, 1))
+            rest[rows] = 10 ** (entries["rest"][node] / -STEP)
+            width, wanted, low, high = int(entries["bits"][0]), word[rows], start.copy(), stop.copy()
             while len(open_ := np.flatnonzero(low < high)):
                 middle = (low[open_] + high[open_]) // 2
-                less = unpack(level["words"], width, middle) < wanted[open_]
+                less = unpack(entries["words"], width, middle) < wanted[open_]
                 low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
             there = np.flatnonzero(low < stop)
-            there = there[unpack(level["words"], width, low[there]) == wanted[there]]
-            seen[rows[there]] = 10 ** (level["seen"][low[there]] / -STEP)
-        return seen, rest
+            there = there[unpack(entries["words"], width, low[there]) == wanted[there]]
+            share = 10 ** (entries["seen"][low[there]] / -STEP)
+            if (level, piece) in self.shares:
+                split, part = self.shares[level, piece]
+                share *= part[np.searchsorted(split, node[there])]
+            seen[rows[there]], place[rows[there]] = share, low[there]
+        often = np.flatnonzero(context.count >= self.split)
+        for piece, rows in _groups(context.piece[often]):
+            split, left = self.rests[level, piece]
+            rest[often[rows]] = left[np.searchsorted(split, context.node[often[rows]])]
+        count = np.where(place >= 0, np.rint(seen * context.count + DISCOUNT), 0).astype(np.int64)
+        return seen, rest, Contexts(pieces, place, count)
 
     def score(self, texts: list[str | None]) -> pd.DataFrame:
         """Tokens, known tokens, and log10 probabilities of each text."""
@@ -170,7 +210,8 @@ class Model:
         seen, rest = np.zeros(len(pairs)), np.ones(len(pairs))
         # Unknown words get only what the word before leaves to others.
         known = count[before] > 0
-        seen[known], rest[known] = self.find_successors(number[before[known]], number[word[known]])
+        seen[known], rest[known], _ = self.find_successors(
+            1, self.contexts(number, count)[before[known]], number[word[known]])
         size = len(texts)
         return pd.DataFrame({
             "n_tokens": np.bincount(text, minlength=size),
@@ -179,8 +220,8 @@ class Model:
             "score": np.bincount(text, np.log10(seen + rest * own[word])[which], size)})
 
 
-def _by_piece(values: np.ndarray, pieces: int) -> Iterator[tuple[int, np.ndarray]]:
-    piece = values % pieces
+def _groups(piece: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each piece and the rows that belong to it."""
     order = np.argsort(piece, kind="stable")
     starts = np.flatnonzero(np.diff(piece[order], prepend=-1))
     return zip(piece[order[starts]].tolist(), np.split(order, starts[1:]) if len(starts) else [])
@@ -231,27 +272,59 @@ def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return keys[:, starts], np.add.reduceat(counts[order], starts) if len(starts) else counts
 
 
-def _count(batches: Iterator[pd.DataFrame], model: Model | None) -> Iterator[pd.DataFrame]:
-    """Partial counts of words, or with a model of pairs of its words."""
-    def out(parts: list) -> pd.DataFrame:
-        keys, counts = _summed(np.concatenate([k for k, _ in parts], axis=1), np.concatenate([n for _, n in parts]))
-        columns = {"word": keys[-1]} | ({"first": keys[0]} if model else {}) | {"n": counts}
-        return pd.DataFrame(columns)
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Partial counts of words."""
+    def out() -> pd.DataFrame:
+        (word,), counts = _summed(np.concatenate([k for k, _ in held], axis=1), np.concatenate([n for _, n in held]))
+        return pd.DataFrame({"word": word, "n": counts})
 
     held: list = []
     for batch in batches:
         hashes, token, _ = tokenize(batch["text"].tolist())
-        if model is None:
-            held.append((hashes[None], np.bincount(token, minlength=len(hashes))))
-        else:
-            number, _ = model.find_words(hashes)
-            pairs, times = np.unique(_pairs(token, len(hashes)), return_counts=True)
-            held.append((number[np.stack(np.divmod(pairs, max(len(hashes), 1)))], times))
+        held.append((hashes[None], np.bincount(token, minlength=len(hashes))))
         if sum(len(n) for _, n in held) > HELD:
-            yield out(held)
+            yield out()
             held = []
     if held:
-        yield out(held)
+        yield out()
+
+
+def _count_successors(batches: Iterator[pd.DataFrame], model: Model, level: int) -> Iterator[pd.DataFrame]:
+    """Partial counts of the words after each context of ``level`` words, packed by piece."""
+    def out() -> pd.DataFrame:
+        keys, counts = _summed(np.concatenate([k for k, _ in held], axis=1), np.concatenate([n for _, n in held]))
+        starts = np.flatnonzero(np.diff(keys[0], prepend=-1))
+        parts = np.split(np.stack([keys[1], keys[2], counts]), starts[1:], axis=1)
+        return pd.DataFrame({"piece": keys[0][starts], "counts": [_to_bytes(p) for p in parts]})
+
+    held: list = []
+    for batch in batches:
+        hashes, token, text = tokenize(batch["text"].tolist())
+        if not len(text):
+            continue
+        number, count = model.find_words(hashes)
+        pairs, times = np.unique(_pairs(token, len(hashes)), return_counts=True)
+        before, last = np.divmod(pairs, len(hashes))
+        context, word = model.contexts(number, count)[before], number[last]
+        held.append((np.stack([model.piece_of(level, context, word), context.node, word]), times))
+        if sum(len(n) for _, n in held) > HELD:
+            yield out()
+            held = []
+    if held:
+        yield out()
+
+
+def _to_bytes(rows: np.ndarray) -> bytes:
+    """Three rows of numbers, the first ascending, with bytes of equal weight side by
+    side: most are zero, so that the shuffle compresses them well."""
+    rows = np.stack([np.diff(rows[0], prepend=0), *rows[1:]]).astype("<i8")
+    return rows.view(np.uint8).reshape(3, -1, 8).transpose(0, 2, 1).tobytes()
+
+
+def _from_bytes(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(3, 8, -1).transpose(0, 2, 1)
+    rows = np.ascontiguousarray(planes).view("<i8")[..., 0]
+    return np.stack([np.cumsum(rows[0]), *rows[1:]])
 
 
 def train(docs: DataFrame, text: str = "text") -> Model:
@@ -260,7 +333,8 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    model = Model(new_work_folder(spark, "language-model"), 1 << (size // (6 * PIECE_TOKENS)).bit_length())
+    model = Model(new_work_folder(spark, "language-model"), 1 << (size // (6 * PIECE_TOKENS)).bit_length(),
+                  max(PIECE_TOKENS // 4, 1))
 
     def words_piece(rows: pd.DataFrame) -> pd.DataFrame:
         (hashes,), counts = _summed(rows["word"].to_numpy()[None], rows["n"].to_numpy())
@@ -269,32 +343,43 @@ def train(docs: DataFrame, text: str = "text") -> Model:
             "hashes": hashes, "counts": pack(counts, width), "width": np.array([width])})
         return pd.DataFrame({"tokens": [counts.sum()], "words": [len(counts)]})
 
-    partial = texts.mapInPandas(lambda b: _count(b, None), "word long, n long")
+    partial = texts.mapInPandas(_count_words, "word long, n long")
     totals = partial.groupBy((F.col("word") % model.pieces).alias("piece")).applyInPandas(
         words_piece, "tokens long, words long").agg(F.sum("tokens"), F.sum("words")).first()
     model.tokens, model.words = totals[0] or 0, totals[1] or 0
 
-    def successors_piece(rows: pd.DataFrame) -> pd.DataFrame:
-        (first, word), counts = _summed(rows[["first", "word"]].to_numpy().T, rows["n"].to_numpy())
-        piece = int(first[0]) % model.pieces
-        level = load(model.folder, f"words-{piece}")
-        total = unpack(level["counts"], int(level["width"][0]), np.arange(len(level["hashes"])))
-        node = first // model.pieces
-        share = (counts - DISCOUNT) / total[node]
-        rest = 1 - np.bincount(node, share, len(total))
-        width = max(1, int(word.max(initial=0)).bit_length())
-        starts = np.concatenate([[0], np.cumsum(np.bincount(node, minlength=len(total)))])
-        save(model.folder, f"successors-{piece}", {
-            "words": pack(word, width), "bits": np.array([width]), "seen": _quantised(share),
-            "rest": _quantised(rest), **encode_pointers(starts)})
-        return pd.DataFrame({"successors": [len(word)]})
-
-    pairs = texts.mapInPandas(lambda b: _count(b, model), "first long, word long, n long")
-    pairs.groupBy((F.col("first") % model.pieces).alias("piece")).applyInPandas(
-        successors_piece, "successors long").agg(F.sum("successors")).first()
+    _add_level(texts, model, 1)
     return model
 
 
+def _add_level(texts: DataFrame, model: Model, level: int) -> None:
+    """Write the successors of all contexts of ``level`` words."""
+    def successors_piece(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        piece, parts = int(key[0]), np.concatenate([_from_bytes(b) for b in rows["counts"]], axis=1)
+        (node, word), counts = _summed(parts[:2], parts[2])
+        kinds, total = np.bincount(node), np.bincount(node, counts)
+        width = max(1, int(word.max()).bit_length())
+        save(model.folder, f"successors-{level}-{piece}", {
+            "words": pack(word, width), "bits": np.array([width]),
+            "seen": _quantised((counts - DISCOUNT) / total[node]),
+            "rest": _quantised(DISCOUNT * kinds / np.maximum(total, 1)),
+            **encode_pointers(np.concatenate([[0], np.cumsum(kinds)]))})
+        split = np.flatnonzero(kinds if piece >> PART_BITS * level else [])
+        return pd.DataFrame({"piece": np.full(len(split), piece), "node": split,
+                             "total": total[split], "kinds": kinds[split]})
+
+    counts = texts.mapInPandas(lambda b: _count_successors(b, model, level), "piece long, counts binary")
+    split = counts.groupBy("piece").applyInPandas(
+        successors_piece, "piece long, node long, total double, kinds long").toPandas().sort_values("node")
+    split["of"] = split["piece"] & (1 << PART_BITS * level) - 1
+    whole = split.groupby(["of", "node"])[["total", "kinds"]].transform("sum")
+    split["share"], split["rest"] = split["total"] / whole["total"], DISCOUNT * whole["kinds"] / whole["total"]
+    for piece, rows in split.groupby("piece"):
+        model.shares[level, piece] = rows["node"].to_numpy(), rows["share"].to_numpy()
+    for piece, rows in split.drop_duplicates(["of", "node"]).groupby("of"):
+        model.rests[level, piece] = rows["node"].to_numpy(), rows["rest"].to_numpy()
+
+
 def _quantised(share: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(-STEP * np.log10(np.maximum(share, 1e-9))), 0, 255).astype(np.uint8)
 

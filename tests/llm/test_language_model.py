@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -63,3 +64,11 @@ def test_a_pair_seen_once_counts(spark):
     seen, mixed = lm.score(spark.createDataFrame([("red fox",), ("red jay",)], "text string"), model).collect()
     assert seen.lm.base_score == pytest.approx(mixed.lm.base_score)
     assert seen.lm.score > mixed.lm.score + 0.3
+
+
+def test_successors_of_a_frequent_word_are_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(lm, "PIECE_TOKENS", 200)
+    model = lm.train(spark.createDataFrame([(f"the {i}",) for i in range(2000)], "text string"))
+    sizes = [len(lm.load(model.folder, f.name)["seen"])
+             for f in Path(model.folder.removeprefix("file:")).glob("successors-*")]
+    assert sum(sizes) == 1 + 2000 + 2000 and max(sizes) < 1000
