@@ -1,10 +1,11 @@
-"""A bigram language model in a compact trie, for scoring whole corpora.
+"""A trigram language model in a compact trie, for scoring whole corpora.
 
-The trie has a level of words, with their exact counts, and below each word a
-level of the words that follow it, with quantised smoothed probabilities.  Where
-a word's successors begin is a monotone sequence of pointers in Elias-Fano form:
-low bits packed, high bits as a bit vector in which the i-th set bit is found by
-population counts.  A lookup is a successor search among one word's range.
+The trie has a level of words, with their exact counts, below each word a level
+of the words that follow it, and below each such pair a level of the words that
+follow the pair, with quantised smoothed probabilities.  Where a context's
+successors begin is a monotone sequence of pointers in Elias-Fano form: low bits
+packed, high bits as a bit vector in which the i-th set bit is found by
+population counts.  A lookup is a successor search among one context's range.
 
 All levels are cut into pieces of bounded size, built by one task each and
 written to the shared folder.  The successors of a frequent context are shared out
@@ -34,9 +35,9 @@ from storelens.session import new_work_folder
 END = "\n"  # closes every text and is the context of its first word; no word contains it
 PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level; a context with a quarter of that is split
 PART_BITS = 20  # of a piece's number, for each level
-DISCOUNT = 0.75  # taken from the count of each successor and left to words' own frequencies
+DISCOUNT = 0.75  # taken from the count of each successor and left to shorter contexts
 STEP = 32  # quantisation steps per factor of ten, down to 10**-8
-HELD = 600_000  # partial counts that a task holds before it passes them on
+HELD = 400_000  # partial counts that a task holds before it passes them on
 
 
 def pack(values: np.ndarray, width: int) -> np.ndarray:
@@ -210,14 +211,24 @@ class Model:
         seen, rest = np.zeros(len(pairs)), np.ones(len(pairs))
         # Unknown words get only what the word before leaves to others.
         known = count[before] > 0
-        seen[known], rest[known], _ = self.find_successors(
+        seen[known], rest[known], found = self.find_successors(
             1, self.contexts(number, count)[before[known]], number[word[known]])
+        chance = (seen + rest * own[word])[which]
+        # A text's first word has only the end before it; others may follow a known pair.
+        place = np.full(len(pairs), -1)
+        place[known] = np.arange(len(found.node))
+        at = _inner(text)
+        context = place[which[at - 1]]
+        at, context = at[context >= 0], context[context >= 0]
+        at, context = at[found.count[context] > 0], context[found.count[context] > 0]
+        seen, rest, _ = self.find_successors(2, found[context], number[token[at]])
+        chance[at] = seen + rest * chance[at]
         size = len(texts)
         return pd.DataFrame({
             "n_tokens": np.bincount(text, minlength=size),
             "n_known": np.bincount(text[count[token] > 0], minlength=size),
             "base_score": np.bincount(text, np.log10(own)[token], size),
-            "score": np.bincount(text, np.log10(seen + rest * own[word])[which], size)})
+            "score": np.bincount(text, np.log10(chance), size)})
 
 
 def _groups(piece: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
@@ -264,6 +275,11 @@ def _pairs(token: np.ndarray, words: int) -> np.ndarray:
     return np.roll(token, 1) * words + token
 
 
+def _inner(text: np.ndarray) -> np.ndarray:
+    """Where the tokens are that aren't the first of their text."""
+    return np.flatnonzero(np.diff(text, prepend=-1) == 0)
+
+
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Sums of ``counts`` over equal columns of ``keys``, in their order."""
     order = np.lexsort(keys[::-1])
@@ -298,15 +314,18 @@ def _count_successors(batches: Iterator[pd.DataFrame], model: Model, level: int)
         return pd.DataFrame({"piece": keys[0][starts], "counts": [_to_bytes(p) for p in parts]})
 
     held: list = []
-    for batch in batches:
-        hashes, token, text = tokenize(batch["text"].tolist())
-        if not len(text):
-            continue
+    for texts in (b["text"][k:k + 500].tolist() for b in batches for k in range(0, len(b), 500)):
+        hashes, token, text = tokenize(texts)
         number, count = model.find_words(hashes)
-        pairs, times = np.unique(_pairs(token, len(hashes)), return_counts=True)
+        pairs, which, times = np.unique(_pairs(token, len(hashes)), return_inverse=True, return_counts=True)
         before, last = np.divmod(pairs, len(hashes))
         context, word = model.contexts(number, count)[before], number[last]
-        held.append((np.stack([model.piece_of(level, context, word), context.node, word]), times))
+        if level == 2:
+            at = _inner(text)
+            context = model.find_successors(1, context, word)[2][which[at - 1]]
+            word, times = number[token[at]], np.ones(len(at), np.int64)
+        if len(times):
+            held.append((np.stack([model.piece_of(level, context, word), context.node, word]), times))
         if sum(len(n) for _, n in held) > HELD:
             yield out()
             held = []
@@ -349,6 +368,7 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     model.tokens, model.words = totals[0] or 0, totals[1] or 0
 
     _add_level(texts, model, 1)
+    _add_level(texts, model, 2)
     return model
 
 
@@ -357,6 +377,7 @@ def _add_level(texts: DataFrame, model: Model, level: int) -> None:
     def successors_piece(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         piece, parts = int(key[0]), np.concatenate([_from_bytes(b) for b in rows["counts"]], axis=1)
         (node, word), counts = _summed(parts[:2], parts[2])
+        del parts
         kinds, total = np.bincount(node), np.bincount(node, counts)
         width = max(1, int(word.max()).bit_length())
         save(model.folder, f"successors-{level}-{piece}", {

@@ -36,7 +36,14 @@ def test_scores_match_plain_counts(spark, monkeypatch, piece_tokens):
     learned = [tokens(t) for i, t in enumerate(texts) if i % 3 != 1]
     words = Counter(w for t in learned for w in t)
     pairs = Counter(p for t in learned for p in zip(["end", *t], t))
+    triples = Counter(p for t in learned for p in zip(["end", *t], t, t[1:]))
     kept = {p: (n - lm.DISCOUNT) / words[p[0]] for p, n in pairs.items()}
+    longer = {p: (n - lm.DISCOUNT) / pairs[p[:2]] for p, n in triples.items()}
+    left, left_longer = Counter(), Counter()
+    for p, share in kept.items():
+        left[p[0]] += share
+    for p, share in longer.items():
+        left_longer[p[:2]] += share
     total = sum(words.values())
     assert (model.tokens, model.words) == (total, len(words))
     for row in lm.score(docs, model).collect():
@@ -45,9 +52,9 @@ def test_scores_match_plain_counts(spark, monkeypatch, piece_tokens):
         assert row.lm.n_tokens == len(text) and row.lm.n_known == sum(w in words for w in text)
         assert row.lm.base_score == pytest.approx(sum(map(math.log10, own)))
         want = 0
-        for before, word, p in zip(["end", *text], text, own):
-            rest = 1 - sum(q for (a, _), q in kept.items() if a == before)
-            want += math.log10(kept.get((before, word), 0) + rest * p)
+        for earlier, before, word, p in zip([None, "end", *text], ["end", *text], text, own):
+            chance = kept.get((before, word), 0) + (1 - left[before]) * p
+            want += math.log10(longer.get((earlier, before, word), 0) + (1 - left_longer[earlier, before]) * chance)
         assert row.lm.score == pytest.approx(want, abs=0.02 * len(text))
 
 
@@ -71,4 +78,16 @@ def test_successors_of_a_frequent_word_are_shared_out(spark, monkeypatch):
     model = lm.train(spark.createDataFrame([(f"the {i}",) for i in range(2000)], "text string"))
     sizes = [len(lm.load(model.folder, f.name)["seen"])
              for f in Path(model.folder.removeprefix("file:")).glob("successors-*")]
-    assert sum(sizes) == 1 + 2000 + 2000 and max(sizes) < 1000
+    assert sum(sizes) == 1 + 2000 + 2000 + 2000 + 2000 and max(sizes) < 1000
+
+
+def test_two_words_before_count(spark):
+    model = lm.train(spark.createDataFrame([("big red fox",), ("small red jay",)], "text string"))
+    seen, mixed = lm.score(spark.createDataFrame([("big red fox",), ("big red jay",)], "text string"), model).collect()
+    assert seen.lm.base_score == pytest.approx(mixed.lm.base_score)
+    assert seen.lm.score > mixed.lm.score + 0.3
+
+
+def test_only_empty_texts(spark):
+    model = lm.train(spark.createDataFrame([(None,), ("",)], "text string"))
+    assert (model.tokens, model.words) == (2, 1)
