@@ -13,11 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    boilerplate, bpe, contamination, language_model, personal_data, quality, repetition, simhash, warc)
+    alignment, boilerplate, bpe, contamination, language_model, packing, personal_data, quality, repetition,
+    simhash, warc)
 from storelens.session import new_work_folder
 
 # Rows that Python workers hold at once; whole texts can be long.
 TEXTS_PER_BATCH = "1000"
+# The token that ends a document in a packed sequence.
+END_OF_DOCUMENT = 2
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -137,3 +140,18 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = language_model.score(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), "lm.n_tokens", "lm.n_known",
                          F.lit(model.tokens).cast("long").alias("train_tokens"), "lm.base_score", "lm.score")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 1024 tokens."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    packed = packing.pack(packing.cut_into_pieces(docs, tokenizer_source(), END_OF_DOCUMENT))
+    return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def aligned_documents(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers overlap in each document, and how common
+    its pairs of tokens are in all."""
+    docs = table(spark, folder, "documents")
+    pieces = Path(model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").read_bytes()
+    return alignment.documents(alignment.align(docs, tokenizer_source(), pieces))
