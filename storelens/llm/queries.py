@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.llm import (
-    alignment, boilerplate, bpe, contamination, language_model, packing, personal_data, quality, repetition,
-    simhash, warc)
+    alignment, boilerplate, bpe, contamination, conversations, language_model, packing, personal_data, quality,
+    repetition, simhash, warc)
 from storelens.session import new_work_folder
 
 # Rows that Python workers hold at once; whole texts can be long.
@@ -155,3 +155,11 @@ def aligned_documents(spark: SparkSession, folder: str, model: str | None = None
     docs = table(spark, folder, "documents")
     pieces = Path(model or f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model").read_bytes()
     return alignment.documents(alignment.align(docs, tokenizer_source(), pieces))
+
+
+def conversation_repairs(turns: DataFrame) -> DataFrame:
+    """What was wrong with each conversation, its cheapest repair, and a digest of the result."""
+    fixed = conversations.repair(turns)
+    report, digests = fixed.report, conversations.digests(fixed.turns).withColumnRenamed("conv_id", "_id")
+    return report.join(digests, F.col("_id").eqNullSafe(F.col("conv_id")), "left").select(
+        *report.columns, F.coalesce("repaired_sha256", F.sha2(F.lit(b""), 256)).alias("repaired_sha256"))
