@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.llm import bpe
+from storelens.llm.encoding import QuickEncoder
 from storelens.operators.settle import settle
 
 # Ends merged by one piece of the path.
@@ -80,8 +81,7 @@ class Aligner:
     """Tokenizes texts twice and aligns the results."""
 
     def __init__(self, a: bpe.Vocabulary, b: bytes):
-        a.special = {}  # their strings inside texts are plain text
-        self.a, self.a_bytes = bpe.Encoder(a), a.bytes
+        self.a, self.a_bytes = QuickEncoder(a, special=False), a.bytes
         self.b = sentencepiece.SentencePieceProcessor(model_proto=b)
         self.size = self.b.get_piece_size()
         self.b_bytes = [self._piece(k) for k in range(self.size)]
@@ -100,10 +100,8 @@ class Aligner:
         ids_a = [np.frombuffer(x, "<u4").astype(np.int64) for x in self.a.encode(texts)]
         ids_b = [np.array(x, np.int64) for x in self.b.encode([t[1:] for t in texts], num_threads=1)]
         none = np.zeros(0, np.int64)
-        for k, text in enumerate(texts):
-            raw = text.encode()
-            if any(b"".join(map(table.__getitem__, ids[k].tolist())) != raw
-                   for table, ids in ((self.a_bytes, ids_a), (self.b_bytes, ids_b))):
+        for k, text in enumerate(texts):  # byte-level BPE keeps every byte; pieces may not
+            if b"".join(map(self.b_bytes.__getitem__, ids_b[k].tolist())) != text.encode():
                 ids_a[k] = ids_b[k] = none
         n_a, n_b = (np.array(list(map(len, ids)), np.int64) for ids in (ids_a, ids_b))
         a, b = np.concatenate([none, *ids_a]), np.concatenate([none, *ids_b])

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.llm import bpe
+from storelens.llm.encoding import QuickEncoder
 from storelens.operators.settle import settle
 
 CAPACITY = 1024
@@ -152,11 +153,10 @@ def cut_into_pieces(docs: DataFrame, source: str, end: int, text: str = "text",
 
     @F.pandas_udf(PIECES)
     def cut(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = bpe.Encoder(vocabulary.value)
+        encoder = QuickEncoder(vocabulary.value)
         for texts in batches:
-            parts = (texts[k:k + 200].tolist() for k in range(0, len(texts), 200))
-            yield pd.Series([_pieces(ids + last, capacity, keep_ids)
-                             for part in parts for ids in encoder.encode(part)], dtype=object)
+            yield pd.Series([_pieces(ids + last, capacity, keep_ids) for ids in encoder.encode(texts.tolist())],
+                            dtype=object)
 
     new = ["piece", "start", "length", "ids_crc32", *(["ids"] if keep_ids else [])]
     others = [c for c in docs.columns if c not in (text, *new)]
