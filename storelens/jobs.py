@@ -7,10 +7,8 @@ report as a lazy DataFrame; nothing is computed until the caller acts on it.
 
 from __future__ import annotations
 
-import zlib
-from collections.abc import Callable
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +18,7 @@ from storelens.plans import customers as customers_plan
 from storelens.plans import fulfilment, integrity, loading, planning, returns, sales, store
 from storelens.session import checkpoint_dir, new_work_folder
 from storelens.sources.extracts import Extracts
+from storelens.sources.versioned import VersionedTable
 
 # Customer whose order is listed by default in the order line detail.
 DEFAULT_DETAIL_CUSTOMER = 100001
@@ -198,6 +197,11 @@ def shipments_before_order(spark: SparkSession, folder: str) -> DataFrame:
                                              x.current_shipments("order_id", "created_at"))
 
 
+def low_stock(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return fulfilment.low_stock(x.stock(), x.products(), x.warehouses())
+
+
 # --- returns ---------------------------------------------------------------
 
 def high_value_returns(spark: SparkSession, folder: str) -> DataFrame:
@@ -249,22 +253,26 @@ def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.not_null(store_tables(spark, folder))
 
 
-def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.primary_key(store_tables(spark, folder))
+def check_primary_key(spark: SparkSession, folder: str, collation: str | None = None) -> DataFrame:
+    return integrity.primary_key(store_tables(spark, folder), collation)
 
 
-def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+def check_unique(spark: SparkSession, folder: str, collation: str | None = None) -> DataFrame:
     return integrity.unique(store_tables(spark, folder, [
         "customers", "employees", "warehouses", "teams", "prod_department", "orderitems",
-        "order_returns"]))
+        "order_returns"]), collation)
+
+
+def check_foreign_key(spark: SparkSession, folder: str, collation: str | None = None) -> DataFrame:
+    return integrity.foreign_key(store_tables(spark, folder), collation)
 
 
-def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.foreign_key(store_tables(spark, folder))
+def check_enum(spark: SparkSession, folder: str, collation: str | None = None) -> DataFrame:
+    return integrity.enum(store_tables(spark, folder, ["locations", "teams"]), collation)
 
 
-def check_enum(spark: SparkSession, folder: str) -> DataFrame:
-    return integrity.enum(store_tables(spark, folder, ["locations", "teams"]))
+def check_rating_range(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.rating_range(Extracts(spark, folder).raw("reviews").dropDuplicates(["review_id"]))
 
 
 def check_type_bounds(spark: SparkSession, folder: str) -> DataFrame:
@@ -359,24 +367,35 @@ def load_reference_tables(spark: SparkSession, folder: str, out: str | None = No
                                          out or new_work_folder(spark, "load-reference"))
 
 
+def load_payments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    x = Extracts(spark, folder)
+    return loading.load_payments(x.raw("payments"), x.raw("customer_orders"),
+                                 out or new_work_folder(spark, "load-payments"))
+
+
 def load_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load all fifteen extracts in one run; returns the counts per model table."""
     return loading.load_store(store_tables(spark, folder, loading.LOAD_ORDER),
                               out or new_work_folder(spark, "load-store"))
 
 
-def load_shipments(spark: SparkSession, folder: str, stored: str | None = None,
-                   out: str | None = None) -> DataFrame:
-    """Merge the shipment feed into the stored current table (empty when ``stored`` is None).
+def load_shipments(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Merge the shipment feed into the current shipments stored at ``table``.
 
-    The merged table is written to a new folder, never over the stored one,
-    so a stop mid-write leaves the stored table intact and a rerun starts over.
+    The merged table replaces the stored one in one step, and the next run starts
+    from it.  A stop leaves the old table, and running again loses and doubles
+    nothing.  By default a new table is made.
     """
-    x = Extracts(spark, folder)
-    current = spark.read.parquet(stored) if stored else None
-    out = out or new_work_folder(spark, "shipments-current")
-    loading.merge_shipments(current, x.raw("shipments")).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    feed = Extracts(spark, folder).raw("shipments")
+    stored = VersionedTable(spark, table or new_work_folder(spark, "shipments"))
+    return stored.update(lambda current: loading.merge_shipments(current, feed))
+
+
+def set_delivery_times(spark: SparkSession, changes: DataFrame, table: str) -> DataFrame:
+    """Set ``delivered_at`` of the shipments stored at ``table`` as ``changes``
+    (shipment_id, delivered_at) say; returns the stored table after the update."""
+    return VersionedTable(spark, table).update(
+        lambda stored: store.update_by_key(stored, changes, "shipment_id"))
 
 
 # --- store maintenance -----------------------------------------------------
@@ -389,69 +408,42 @@ def create_store_tables(spark: SparkSession, folder: str, namespace: str = "stor
 
 
 REPORT_VIEW_TABLES = ["customer_orders", "orderitems", "prod_department", "products", "employees",
-                      "teams", "warehouses"]
+                      "teams", "warehouses", "inventory"]
 
 
-def publish_report_views(spark: SparkSession, folder: str,
-                         stock: tuple[DataFrame, DataFrame, DataFrame] | None = None) -> DataFrame:
+def publish_report_views(spark: SparkSession, folder: str) -> DataFrame:
     """Register the four report views and read the monthly view back.
 
-    ``stock`` is (inventory, products, warehouses) for the stock view; by
-    default the store's own tables.
+    The views stand over catalog tables, so each shows rows that arrive later.
     """
-    names = REPORT_VIEW_TABLES + ([] if stock else ["inventory"])
-    x = Extracts(spark, folder, store.catalog_tables(spark, folder, names))
+    x = Extracts(spark, folder, store.catalog_tables(spark, folder, REPORT_VIEW_TABLES))
     store.publish_views({
         "view_department_sales": sales.department_sales(x.departments(), x.products(), x.lines()),
         "view_monthly_performance": sales.monthly_performance(x.orders(), x.lines()),
-        "view_low_stock_tracker": fulfilment.low_stock(
-            *(stock or (x.raw("inventory"), x.products(), x.warehouses()))),
+        "view_low_stock_tracker": fulfilment.low_stock(x.stock(), x.products(), x.warehouses()),
         "view_teams_leaderboard": sales.team_leaderboard(x.orders(), x.lines(), x.employees(), x.teams()),
     })
     return spark.table("view_monthly_performance")
 
 
-def report_builders(spark: SparkSession, folder: str,
-                    stock: tuple[DataFrame, DataFrame, DataFrame] | None = None
-                    ) -> dict[str, Callable[[], DataFrame]]:
-    """The nightly reports with their default parameters, as lazy builders.
-
-    ``stock`` is (inventory, products, warehouses) for the low stock report;
-    by default the store's own tables.
-    """
-    x = Extracts(spark, folder)
-
-    def low_stock() -> DataFrame:
-        inv, prods, whs = stock or (x.raw("inventory"), x.products(), x.warehouses())
-        return fulfilment.low_stock(inv, prods, whs)
-
-    return {
-        "department_sales": lambda: department_sales(spark, folder),
-        "monthly_performance": lambda: monthly_performance(spark, folder),
-        "low_stock": low_stock,
-        "team_leaderboard": lambda: team_leaderboard(spark, folder),
-        "employee_ranking": lambda: employee_ranking(spark, folder),
-        "high_value_returns": lambda: high_value_returns(spark, folder),
-        "regional_department_revenue": lambda: regional_department_revenue(spark, folder),
-        "customer_lifetime_value": lambda: customer_lifetime_value(spark, folder),
-        "days_to_deliver": lambda: days_to_deliver(spark, folder),
-        "warehouse_report": lambda: warehouse_report(spark, folder),
-        "warehouse_delivery_outliers": lambda: warehouse_delivery_outliers(spark, folder),
-        "multi_product_orders": lambda: multi_product_orders(spark, folder),
-        "order_line_detail": lambda: order_line_detail(spark, folder),
-    }
+NIGHTLY_REPORTS = [
+    department_sales, monthly_performance, low_stock, team_leaderboard, employee_ranking, high_value_returns,
+    regional_department_revenue, customer_lifetime_value, days_to_deliver, warehouse_report,
+    warehouse_delivery_outliers, multi_product_orders, order_line_detail]
 
 
 def nightly_report_run(spark: SparkSession, folder: str, out: str | None = None,
-                       stock: tuple[DataFrame, DataFrame, DataFrame] | None = None,
                        run_date: date | None = None) -> DataFrame:
     """Compute every report into its own folder under ``out``; a rerun resumes.
 
-    By default all runs of one day over the same extracts share a folder.
+    By default all runs of one day over the same files share a folder, so that
+    reports are computed again once an extract has changed.
     """
-    out = out or (f"{checkpoint_dir(spark)}/storelens/nightly/{run_date or date.today()}/"
-                  f"{zlib.crc32(folder.encode()):08x}")
-    return store.run_reports(spark, report_builders(spark, folder, stock), out)
+    if out is None:
+        files = store.files_fingerprint(spark, [f"{folder}/{name}.parquet" for name in model.SCHEMAS])
+        out = f"{checkpoint_dir(spark)}/storelens/nightly/{run_date or date.today()}/{files}"
+    return store.run_reports(
+        spark, {report.__name__: partial(report, spark, folder) for report in NIGHTLY_REPORTS}, out)
 
 
 def incremental_monthly_performance_refresh(spark: SparkSession, folder: str,

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from storelens import model
 from storelens.functions.columns import key_text
+from storelens.operators.settle import settle
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "detail"]
 
@@ -76,19 +77,27 @@ def _all(cols: list[Column]) -> Column:
     return reduce(lambda a, b: a & b, cols)
 
 
-def _names_where(conditions: list[tuple[str, Column]]) -> Column:
-    """Array of the names whose condition holds."""
-    arr = F.array(*[F.when(cond, F.lit(name)) for name, cond in conditions])
-    return F.filter(arr, lambda x: x.isNotNull())
-
-
 def _is_text(df: DataFrame, column: str) -> bool:
     return dict(df.dtypes)[column] == "string"
 
 
-def _comparable(df: DataFrame, column: str) -> Column:
-    """Column compared ignoring letter case when it is text."""
-    return F.lower(F.col(column)) if _is_text(df, column) else F.col(column)
+def comparable(text: str | Column, collation: str | None = None) -> Column:
+    """Text in the form that keys, references and value lists are compared in.
+
+    By default letter case doesn't count.  ``collation`` names another of Spark's
+    collations: ``UNICODE_CI_AI`` ignores accents too, ``UTF8_BINARY`` nothing.
+    """
+    column = F.col(text) if isinstance(text, str) else text
+    return F.collate(column, collation) if collation else F.lower(column)
+
+
+def outside(column: str, values: Sequence[str], collation: str | None = None) -> Column:
+    """Whether a text is in none of ``values``; null is not outside."""
+    return ~comparable(column, collation).isin([comparable(F.lit(v), collation) for v in values])
+
+
+def _comparable(df: DataFrame, column: str, collation: str | None = None) -> Column:
+    return comparable(column, collation) if _is_text(df, column) else F.col(column)
 
 
 # --- required columns ----------------------------------------------------
@@ -117,14 +126,25 @@ def not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # --- primary keys --------------------------------------------------------
 
-def primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Key values held by two or more rows (with the row count), and null keys."""
+def primary_key(tables: Mapping[str, DataFrame], collation: str | None = None) -> DataFrame:
+    """Key values held by two or more rows (with the row count), and null keys.
+
+    Text keys are compared as stored, or by ``collation``; of a repeated key's
+    spellings the first is shown.
+    """
     frames = []
     for name, df in tables.items():
         key = model.PRIMARY_KEY[name]
         types = dict(df.dtypes)
         complete = _all([F.col(k).isNotNull() for k in key])
-        repeated = df.filter(complete).groupBy(*key).count().filter(F.col("count") >= 2)
+        whole = df.filter(complete)
+        if collation and any(_is_text(df, k) for k in key):
+            alike = [_comparable(df, k, collation).alias(f"_{k}") for k in key]
+            repeated = whole.groupBy(*alike).agg(
+                *[F.min(k).alias(k) for k in key], F.count(F.lit(1)).alias("count"))
+        else:
+            repeated = whole.groupBy(*key).count()
+        repeated = repeated.filter(F.col("count") >= 2)
         frames.append(repeated.select(
             F.lit(name).alias("table_name"),
             F.lit("primary_key").alias("rule"),
@@ -142,10 +162,10 @@ def primary_key(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # --- alternate keys ------------------------------------------------------
 
-def unique(tables: Mapping[str, DataFrame]) -> DataFrame:
+def unique(tables: Mapping[str, DataFrame], collation: str | None = None) -> DataFrame:
     """Rows whose alternate key value is shared with a row of another primary key.
 
-    Text compares ignoring letter case; keys with a null part are exempt.  A
+    Text compares as ``comparable`` says; keys with a null part are exempt.  A
     key value is shared when its smallest and largest first-column values
     differ, found with one partial-aggregated pass and no per-group lists;
     every member of a shared group is then flagged, and copies collapse once
@@ -160,7 +180,7 @@ def unique(tables: Mapping[str, DataFrame]) -> DataFrame:
         rows = df.filter(_all([F.col(c).isNotNull() for c in columns + [first]]))
         kcols = [f"_k{i}" for i in range(len(columns))]
         keyed = rows.select(first, *columns,
-                            *[_comparable(rows, c).alias(k) for c, k in zip(columns, kcols)])
+                            *[_comparable(rows, c, collation).alias(k) for c, k in zip(columns, kcols)])
         shared = keyed.groupBy(*kcols).agg(
             F.min(first).alias("_lo"), F.max(first).alias("_hi")
         ).filter(F.col("_lo") != F.col("_hi")).select(*kcols)
@@ -194,33 +214,70 @@ def orphans(child: DataFrame, child_table: str, column: str, parent: DataFrame,
     return keyed.join(parents, "_ref", "left_anti").select("row_key", "detail")
 
 
-def _table_references(tables: Mapping[str, DataFrame]) -> DataFrame:
+def _references(tables: Mapping[str, DataFrame], child: str, collation: str | None,
+                with_key: bool) -> DataFrame | None:
+    """All references of the rows of ``child``, one below the other: the number of the
+    parent table, and the value as ``id`` or, in comparable form, as ``text``.
+
+    ``with_key`` adds the table's own keys as ``known`` values; without it each
+    reference comes with the row's key, its column and its spelling.
+    """
+    df, numbers = tables[child], {name: k for k, name in enumerate(model.SCHEMAS)}
+    links = [(column, parent, False) for c, column, parent, _ in model.FOREIGN_KEYS
+             if c == child and parent in tables and column in df.columns]
+    if with_key:
+        links += [(key, child, True) for key in sorted({k for *_, p, k in model.FOREIGN_KEYS if p == child})]
+    if not links:
+        return None
+    refs = []
+    for column, parent, known in links:
+        is_text, name = _is_text(df, column), _q(column)
+        same = f"collate({{}}, '{collation}')" if collation else "lower({})"
+        fields = [f"{numbers[parent]} AS parent", f"{'0L' if is_text else f'bigint({name})'} AS id",
+                  f"{same.format(name if is_text else _lit(''))} AS text"]
+        fields += [f"{str(known).lower()} AS known"] if with_key else [
+            f"{_lit(column)} AS column", f"string({name}) AS spelling"]
+        refs.append(f"CASE WHEN {name} IS NOT NULL THEN struct({', '.join(fields)}) END")
+    kept = [] if with_key else model.PRIMARY_KEY[child]
+    return df.select(*kept, F.expr(f"explode(array({', '.join(refs)})) AS _ref")).where(
+        "_ref IS NOT NULL").select(*kept, "_ref.*")
+
+
+def _table_references(tables: Mapping[str, DataFrame], collation: str | None = None) -> DataFrame:
+    """References without a parent row, in two scans of each table.
+
+    The first scan lists every table's references and own keys together.  One
+    aggregate over the distinct values, combined before the shuffle, so that a hot
+    key costs a row per task, leaves those that no row has as its key.  They are
+    few and written once; the second scan finds the rows that use them.
+    """
+    where = ["parent", "id", "text"]
+    listed = [r for name in tables if (r := _references(tables, name, collation, True)) is not None]
+    if not listed:
+        return empty_violations(next(iter(tables.values())))
+    missing = settle(_union(listed).groupBy(*where).agg(F.max("known").alias("known")).where(
+        "not known").select(*where), "missing-parents")
     frames = []
-    for child, column, parent, parent_column in model.FOREIGN_KEYS:
-        if child not in tables or parent not in tables:
-            continue
-        missing = orphans(tables[child], child, column, tables[parent], parent_column)
-        frames.append(missing.select(
-            F.lit(child).alias("table_name"),
-            F.lit("foreign_key:" + column).alias("rule"),
-            "row_key", "detail",
-        ))
+    for child in tables:
+        refs = _references(tables, child, collation, False)
+        if refs is not None:
+            frames.append(refs.join(missing, where, "left_semi").select(
+                F.lit(child).alias("table_name"), F.concat(F.lit("foreign_key:"), "column").alias("rule"),
+                row_key(tables[child], child).alias("row_key"), F.col("spelling").alias("detail")))
     return _union(frames, next(iter(tables.values()))).distinct()
 
 
-def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
+def foreign_key(tables: Mapping[str, DataFrame], collation: str | None = None) -> DataFrame:
     """Non-null references, status values included, that have no parent row.
 
     Copies of a child row collapse once over the union of all references.
     """
-    frames = [_table_references(tables)]
+    frames = [_table_references(tables, collation)]
     for child, column, values in model.STATUS_REFERENCES:
         if child not in tables:
             continue
         df = tables[child]
-        bad = df.filter(F.col(column).isNotNull()
-                        & ~F.lower(column).isin([v.lower() for v in values]))
-        frames.append(bad.select(
+        frames.append(df.filter(outside(column, values, collation)).select(
             F.lit(child).alias("table_name"),
             F.lit("foreign_key:" + column).alias("rule"),
             row_key(df, child).alias("row_key"),
@@ -231,16 +288,14 @@ def foreign_key(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 # --- value lists, ranges and lengths -------------------------------------
 
-def enum(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Values outside a fixed list, compared ignoring letter case; null passes."""
+def enum(tables: Mapping[str, DataFrame], collation: str | None = None) -> DataFrame:
+    """Values outside a fixed list, compared as ``comparable`` says; null passes."""
     frames = []
     for name, column, values in model.ENUMS:
         if name not in tables:
             continue
         df = tables[name]
-        bad = df.filter(F.col(column).isNotNull()
-                        & ~F.lower(column).isin([v.lower() for v in values]))
-        frames.append(bad.select(
+        frames.append(df.filter(outside(column, values, collation)).select(
             F.lit(name).alias("table_name"),
             F.lit("enum:" + column).alias("rule"),
             F.col(df.columns[0]).cast("string").alias("row_key"),

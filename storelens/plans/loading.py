@@ -275,7 +275,7 @@ _REFERENCE_ENUMS = {"locations": ("state", model.STATES), "teams": ("team_type",
 def tag_reference_table(name: str, df: DataFrame, loaded: Mapping[str, DataFrame]) -> DataFrame:
     """Tag one reference table's rows; references must point at loaded parents."""
     first = df.columns[0]
-    df = flag_repeated(df, [first], "_dup")
+    df = flag_repeated(df, [first], "_dup", ignore_case=True)
     rules = [
         ("not_null", any_null(model.required_columns(name))),
         ("primary_key", F.col("_dup")),
@@ -406,27 +406,26 @@ def load_store(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-def load_payments(payments: DataFrame, order_keys: DataFrame, out: str) -> DataFrame:
+def load_payments(payments: DataFrame, orders: DataFrame, out: str) -> DataFrame:
     """Load payments; returns the count and amount of loaded payments per status.
 
-    ``order_keys`` holds the known order ids in an ``order_id`` column.
+    The status takes the list's spelling.  An order may have several payments.
     """
-    df = flag_repeated(payments, ["payment_id"], "_dup")
-    df = flag_missing_parent(df, "order_id", order_keys, "order_id", "_ord")
-    required = [c for c in model.SCHEMAS["payments"].fieldNames() if c != "updated_at"]
+    df = flag_repeated(payments.distinct(), ["payment_id"], "_dup")
+    df = flag_missing_parent(df, "order_id", orders, "order_id", "_ord")
     tagged = tag_rules(df, [
-        ("not_null", any_null(required)),
+        ("not_null", any_null(model.required_columns("payments"))),
         ("primary_key", F.col("_dup")),
-        ("foreign_key:current_status",
-         ~F.lower("current_status").isin([v.lower() for v in model.PAYMENT_STATUSES])),
+        ("length", F.char_length("payment_method") > model.TEXT_LENGTH["payment_method"]),
+        ("foreign_key:current_status", ~in_list_ignoring_case("current_status", model.PAYMENT_STATUSES)),
         ("foreign_key:order_id", F.col("_ord")),
     ])
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     columns = model.SCHEMAS["payments"].fieldNames()
+    tagged = settle(tagged.select(*columns, RULES), "tagged-payments").withColumn(
+        "current_status", canonical_spelling("current_status", model.PAYMENT_STATUSES))
     write_outcome(tagged, columns, f"{out}/payments", f"{out}/quarantine/payments", "payments",
                   ["payment_id"])
-    tagged.unpersist()
-    loaded = tagged.sparkSession.read.parquet(f"{out}/payments")
+    loaded = payments.sparkSession.read.schema(model.SCHEMAS["payments"]).parquet(f"{out}/payments")
     return loaded.groupBy("current_status").agg(
         F.count(F.lit(1)).alias("payments"),
         F.sum("amount").cast("decimal(38,2)").alias("amount"),

@@ -90,6 +90,9 @@ class Extracts:
     def return_lines(self) -> DataFrame:
         return one_per_row(self.raw("returnitems"), ["return_id", "orderitem_id"])
 
+    def stock(self) -> DataFrame:
+        return one_per_key(self.raw("inventory"), ["product_id", "warehouse_id"])
+
     def shipment_versions(self) -> DataFrame:
         return self.raw("shipments")
 

@@ -191,3 +191,29 @@ def test_quarantine_closure_matches_brute_force(spark):
     assert ("orderitems", "101", "cascade") in got
     assert ("returnitems", "21|101", "cascade") in got
     assert ("orderitems", "103", "orphan") in got
+
+
+def test_collation_decides_what_is_the_same(spark):
+    def frame(name, rows):
+        return spark.createDataFrame(rows, model.SCHEMAS[name])
+
+    tables = {
+        "locations": frame("locations", [("ab1", "Köln", "Berlin"), ("AB1", "Köln", "berlin"), ("áb1", "x", "Bérlin")]),
+        "prod_department": frame("prod_department", [(1, "Möbel"), (2, "MOBEL"), (3, "Möbel"), (4, "Pens")]),
+        "warehouses": frame("warehouses", [(1, "Hub", None, "Ab1"), (2, "Yard", None, "Áb1"), (3, "Dock", None, "ab2")]),
+    }
+
+    def found(check, collation):
+        return sorted((r.row_key, r.detail) for r in check(tables, collation).collect())
+
+    no_accents = "UNICODE_CI_AI"
+    assert found(integrity.primary_key, None) == []
+    assert found(integrity.primary_key, no_accents) == [("AB1", "3")]
+    assert found(integrity.unique, None) == [("1", "Möbel"), ("3", "Möbel")]
+    assert found(integrity.unique, no_accents) == [("1", "Möbel"), ("2", "MOBEL"), ("3", "Möbel")]
+    assert found(integrity.enum, None) == [("áb1", "Bérlin")]
+    assert found(integrity.enum, no_accents) == []
+    assert found(integrity.enum, "UTF8_BINARY") == [("AB1", "berlin"), ("áb1", "Bérlin")]
+    assert found(integrity.foreign_key, None) == [("3", "ab2")]
+    assert found(integrity.foreign_key, no_accents) == [("3", "ab2")]
+    assert found(integrity.foreign_key, "UTF8_BINARY") == [("1", "Ab1"), ("2", "Áb1"), ("3", "ab2")]

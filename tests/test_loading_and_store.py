@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from storelens import jobs, model
 from storelens.plans import loading, sales, store
 from storelens.session import new_work_folder
+from storelens.sources.versioned import VersionedTable
 
 
 def frame(spark, table, rows):
@@ -121,11 +122,11 @@ def test_append_checked_appends_all_or_nothing(spark):
     lines = frame(spark, "orderitems", [(100, 1, 1, 2, D("1.00")), (101, 1, 2, 1, D("1.00"))])
     rets = frame(spark, "order_returns", [(1, 1, 1, T0, None, "Requested", None),
                                           (2, 1, 1, T0, None, "Requested", None)])
-    path = new_work_folder(spark, "test-append")
-    frame(spark, "returnitems", [(1, 100, 1, None)]).write.parquet(path)
+    table = VersionedTable(spark, new_work_folder(spark, "test-append"))
+    table.replace(frame(spark, "returnitems", [(1, 100, 1, None)]), 0)
     good = frame(spark, "returnitems", [(2, 100, 0, "x"), (2, 101, -1, None)])
-    store.append_checked(path, good, lines, rets)
-    assert spark.read.parquet(path).count() == 3
+    store.append_checked(table, good, lines, rets)
+    assert table.read().count() == 3
     for bad_rows, rule in [
         ([(2, 100, 3, None)], "return_quantity"),
         ([(3, 100, 1, None)], "foreign_key:return_id"),
@@ -135,9 +136,9 @@ def test_append_checked_appends_all_or_nothing(spark):
         ([(2, 101, None, None)], "not_null"),
     ]:
         with pytest.raises(store.BatchRejected, match=rule):
-            store.append_checked(path, frame(spark, "returnitems", bad_rows + [(2, 101, 1, None)]),
+            store.append_checked(table, frame(spark, "returnitems", bad_rows + [(2, 101, 1, None)]),
                                  lines, rets)
-        assert spark.read.parquet(path).count() == 3
+        assert table.read().count() == 3
 
 
 def test_refresh_replaces_only_touched_months(spark):
@@ -164,7 +165,8 @@ def test_views_show_rows_that_arrive_later(spark):
         "customer_orders": [(1, 1, mk(2025, 1, 5), None, "Delivered", 5)],
         "orderitems": [(10, 1, 7, 2, D("1.50"))], "products": [(7, "Pen", 1, D("1.50"))],
         "prod_department": [(1, "Office")], "employees": [(5, "e", "e", "t", "e", None, None, 1)],
-        "teams": [(1, "North", "Sales", "10115", None)], "warehouses": [(3, "Hub", None, None)],
+        "teams": [(1, "North", "Sales", "10115", None)],
+        "warehouses": [(3, "Hub", None, None), (4, "Yard", None, None)],
         "inventory": [(7, 3, 1, 5, None)]}
     for name, rows in tables.items():
         frame(spark, name, rows).write.parquet(f"{folder}/{name}.parquet")
@@ -175,7 +177,7 @@ def test_views_show_rows_that_arrive_later(spark):
     assert [tuple(r) for r in monthly.collect()] == [("2025-01", 1, D("3.00"), 1, D("3.000000"))]
     namespace = store.catalog_tables(spark, folder, list(tables))
     frame(spark, "orderitems", [(11, 1, 7, 1, D("1.00"))]).write.insertInto(f"{namespace}.orderitems")
-    frame(spark, "inventory", [(7, 3, 0, 5, None)]).write.insertInto(f"{namespace}.inventory")
+    frame(spark, "inventory", [(7, 4, 0, 5, None)]).write.insertInto(f"{namespace}.inventory")
     after = [spark.table(v).collect() for v in views]
     assert all(x != y for x, y in zip(before, after))
     assert after[0][0]["monthly_revenue"] == D("4.00")

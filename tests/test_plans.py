@@ -7,6 +7,8 @@ import io
 import pytest
 
 from storelens import jobs
+from storelens.operators.settle import settle
+from storelens.plans import integrity
 
 REPORTS = [
     "order_totals", "monthly_performance", "department_sales", "department_sales_live",
@@ -58,3 +60,12 @@ def test_stream_lookup_scans_the_static_table_without_shuffling_it(spark, sf0001
     text = plan_text(restrict_to_batch(table, batch, "orderitem_id"))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "Exchange hashpartitioning" not in text
+
+
+def test_references_are_found_in_two_scans(spark, sf0001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(integrity, "settle", lambda df, purpose: [plans.append(plan_text(df)), settle(df, purpose)][1])
+    plans.append(plan_text(integrity._table_references(jobs.store_tables(spark, sf0001))))
+    for plan in plans:
+        for table in ("customers", "customer_orders", "orderitems", "shipments"):
+            assert plan.count(f"/{table}.parquet") == 1, table

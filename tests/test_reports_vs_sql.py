@@ -22,7 +22,7 @@ EXACT = [
     "shipment_status_funnel", "stock_cover_days",
     "check_not_null", "check_primary_key", "check_unique", "check_foreign_key", "check_enum",
     "check_type_bounds", "check_return_quantity",
-    "load_customers", "load_orders", "load_orderitems", "load_returns",
+    "low_stock", "check_rating_range", "load_payments", "load_customers", "load_orders", "load_orderitems", "load_returns",
     "referential_quarantine_closure", "validate_store", "create_store_tables",
     "load_reference_tables",
 ]
