@@ -446,11 +446,11 @@ def nightly_report_run(spark: SparkSession, folder: str, out: str | None = None,
         spark, {report.__name__: partial(report, spark, folder) for report in NIGHTLY_REPORTS}, out)
 
 
-def incremental_monthly_performance_refresh(spark: SparkSession, folder: str,
-                                            stored: str, new_orders: DataFrame) -> DataFrame:
-    """Upsert the months touched by ``new_orders`` into the report stored at ``stored``."""
-    x = Extracts(spark, folder)
-    return store.refresh_monthly(stored, x.orders(), x.lines(), new_orders)
+def incremental_monthly_performance_refresh(spark: SparkSession, folder: str, table: str,
+                                            new_orders: DataFrame, batch: str | None = None) -> DataFrame:
+    """Add ``new_orders`` to the monthly counters stored at ``table``; returns the report."""
+    lines = Extracts(spark, folder).lines().join(new_orders.select("order_id").distinct(), "order_id", "left_semi")
+    return store.refresh_monthly(VersionedTable(spark, table), new_orders, lines, batch)
 
 
 # --- further reports -------------------------------------------------------

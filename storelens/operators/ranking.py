@@ -1,9 +1,11 @@
-"""Rank (ties share a rank and leave a gap) without gathering a group in one task.
+"""Rank (ties share a rank and leave a gap) without gathering many rows in one task.
 
-A window ranks a whole group in one task, so one group with a large share of the
-rows stalls the stage.  Here a group is first cut into bands of similar values,
-some hundred per factor of ten.  Rows are ranked within their band, and the
-number of rows in the group's higher bands, a small table of counts, is added.
+The rows to rank are written once.  If they are few, a plain window ranks them.
+Beyond that, a window would rank a whole group in one task, so one group with a
+large share of the rows would stall the stage.  Equal values are then counted first,
+so that ties, however many, are one row.  The counted values are cut into bands of
+about equal size at quantiles of the values themselves; a window adds up the counts
+within each band, and what the group's higher bands hold, a small table, is added.
 """
 
 from __future__ import annotations
@@ -11,27 +13,50 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Bands per factor of e of a value's size.
-BANDS = 64
+from storelens.operators.settle import settle
 
+# Rows that one task may rank.
+ONE_TASK = 1_000_000
+BANDS = 200
 
-def rank_desc(df: DataFrame, value: str, by: Sequence[str] = (), alias: str = "rank") -> DataFrame:
-    """Add ``alias``: 1 + the number of rows of the same ``by`` group with a greater
-    ``value``.  Nulls rank after every value."""
-    by = list(by)
+
+def rank_desc(df: DataFrame, value: str, **ranks: Sequence[str]) -> DataFrame:
+    """Add a column for each of ``ranks``, which names the columns of its groups:
+    1 + the number of rows of the same group with a greater ``value``.
+
+    Nulls rank after every value; null group columns are a group.
+    """
+    rows = ranked = settle(df, "ranked")
+    if rows.count() <= ONE_TASK:
+        falling = F.col(value).desc_nulls_last()
+        return rows.select("*", *[
+            F.rank().over(Window.partitionBy(*by).orderBy(falling)).alias(name) for name, by in ranks.items()])
+    for name, by in ranks.items():
+        ranked = _join(ranked, _by_value(rows, value, list(by), name), [*by, value])
+    return ranked
+
+
+def _by_value(rows: DataFrame, value: str, by: list[str], name: str) -> DataFrame:
+    """The rank of each value that occurs in a group."""
+    counted = rows.groupBy(*by, value).agg(F.count(F.lit(1)).alias("_n"))
     number = F.col(value).cast("double")
-    band = F.floor(F.signum(number) * F.log1p(F.abs(number)) * BANDS)
-    banded = df.withColumn("_band", band)
-    inside = Window.partitionBy("_band", *by).orderBy(F.col(value).desc_nulls_last())
-    above = Window.partitionBy(*by).orderBy(F.col("_band").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = banded.groupBy("_band", *by).agg(F.count(F.lit(1)).alias("_n")).select(
-        F.col("_band").alias("_b"), *[F.col(c).alias(f"_o_{c}") for c in by],
-        F.coalesce(F.sum("_n").over(above), F.lit(0)).alias("_above"))
-    same = [F.col("_band").eqNullSafe(F.col("_b"))] + [F.col(c).eqNullSafe(F.col(f"_o_{c}")) for c in by]
-    ranked = banded.withColumn("_inside", F.rank().over(inside)).join(offsets, reduce(lambda a, b: a & b, same))
-    return ranked.withColumn(alias, (F.col("_inside") + F.col("_above")).cast("int")).drop(
-        "_band", "_inside", "_b", "_above", *[f"_o_{c}" for c in by])
+    cuts = counted.agg(F.percentile_approx(number, [k / BANDS for k in range(1, BANDS)])).scalar()
+    banded = counted.withColumn("_cuts", cuts).withColumn("_band", F.when(number.isNull(), BANDS).otherwise(
+        F.size(F.filter("_cuts", lambda cut: cut > number)))).drop("_cuts")
+    above = Window.unboundedPreceding, -1
+    inside = Window.partitionBy("_band", *by).orderBy(F.col(value).desc_nulls_last()).rowsBetween(*above)
+    higher = Window.partitionBy(*by).orderBy("_band").rowsBetween(*above)
+    bands = banded.groupBy("_band", *by).agg(F.sum("_n").alias("_rows")).withColumn(
+        "_higher", F.sum("_rows").over(higher))
+    return _join(banded.withColumn("_inside", F.sum("_n").over(inside)), bands, ["_band", *by]).select(
+        *by, value, (1 + F.coalesce("_inside", F.lit(0)) + F.coalesce("_higher", F.lit(0))).cast("int").alias(name))
+
+
+def _join(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Inner join in which nulls are equal; ``columns`` come from the left."""
+    named = right.select(*[F.col(c).alias(f"_r_{c}" if c in columns else c) for c in right.columns])
+    same: Column = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_r_{c}")) for c in columns])
+    return left.join(named, same).drop(*[f"_r_{c}" for c in columns])

@@ -229,15 +229,13 @@ def employee_ranking(orders: DataFrame, lines: DataFrame, employees: DataFrame,
     """Live revenue per seller (team and full name), ranked overall and in the team.
 
     Sellers of any team type count; namesakes within one team form one row.
-    Neither the company-wide rank nor a very large team runs in one task (see
-    ``rank_desc``).
+    Each seller's total is written once and ranked twice.
     """
     per_order = _seller_lines(orders, lines, employees, teams)
     per_seller = per_order.groupBy(
         "team_name", full_name().alias("employee_name")
     ).agg(F.sum("order_total").cast("decimal(38,2)").alias("total_revenue"))
-    ranked = rank_desc(rank_desc(per_seller, "total_revenue", alias="overall_rank"),
-                       "total_revenue", by=["team_name"], alias="team_rank")
+    ranked = rank_desc(per_seller, "total_revenue", overall_rank=[], team_rank=["team_name"])
     return ranked.select(
         "overall_rank", "team_name", "employee_name", "total_revenue", "team_rank"
     ).orderBy("overall_rank")
@@ -322,7 +320,7 @@ def product_revenue_rank_in_department(orders: DataFrame, lines: DataFrame,
     prods = products.select("product_id", "product_name", "department_id")
     depts = departments.select("department_id", "department_name")
     joined = per_product.join(prods, "product_id").join(depts, "department_id")
-    ranked = rank_desc(joined, "revenue", by=["department_id"], alias="dept_rank")
+    ranked = rank_desc(joined, "revenue", dept_rank=["department_id"])
     return ranked.select("department_name", "product_id", "product_name", "revenue", "dept_rank")
 
 

@@ -148,14 +148,31 @@ def test_refresh_replaces_only_touched_months(spark):
         (3, 3, mk(2025, 2, 9), None, "Delivered", 1), (4, 3, mk(2025, 3, 1), None, "Delivered", 1)])
     lines = frame(spark, "orderitems", [(10, 1, 1, 1, D("1.00")), (11, 2, 1, 1, D("2.00")),
                                         (12, 3, 1, 1, D("3.00")), (13, 4, 1, 1, D("4.00"))])
-    path = new_work_folder(spark, "test-refresh")
-    old = orders.filter("order_id <= 2")
-    store.write_monthly(sales.monthly_performance(old, lines), path)
-    jan_files = set(spark.read.parquet(f"{path}/sales_month=2025-01").inputFiles())
-    refreshed = store.refresh_monthly(path, orders, lines, orders.filter("order_id > 2"))
-    full = sales.monthly_performance(orders, lines)
-    assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
-    assert set(spark.read.parquet(f"{path}/sales_month=2025-01").inputFiles()) == jan_files
+    table = VersionedTable(spark, new_work_folder(spark, "test-refresh"))
+    store.refresh_monthly(table, orders.filter("order_id <= 2"), lines)
+
+    def january():
+        return {f for f in table.read().inputFiles() if "2025-01" in f}
+
+    files = january()
+    for _ in range(2):  # the same batch again adds nothing
+        refreshed = store.refresh_monthly(table, orders.filter("order_id > 2"), lines, "second")
+        full = sales.monthly_performance(orders, lines)
+        assert sorted(map(tuple, refreshed.collect())) == sorted(map(tuple, full.collect()))
+        assert refreshed.columns == full.columns
+    assert january() == files != set()
+
+
+def test_a_customer_of_two_batches_counts_once(spark):
+    day = dt.datetime(2025, 2, 5)
+    orders = frame(spark, "customer_orders", [
+        (k, customer, day, None, "Delivered", 1) for k, customer in enumerate([5, 5, 40_000, None, 5, 40_000, 7])])
+    lines = frame(spark, "orderitems", [(k, k, 1, 1, D("1.00") if k else None) for k in range(7)])
+    table = VersionedTable(spark, new_work_folder(spark, "test-refresh"))
+    for first, last in ((0, 2), (2, 5), (5, 7)):
+        report = store.refresh_monthly(table, orders.where(f"order_id >= {first} AND order_id < {last}"), lines)
+    assert [tuple(r) for r in report.collect()] == [tuple(r) for r in sales.monthly_performance(orders, lines).collect()]
+    assert report.first()["unique_customers_served"] == 3
 
 
 def test_views_show_rows_that_arrive_later(spark):
