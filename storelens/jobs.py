@@ -7,6 +7,7 @@ report as a lazy DataFrame; nothing is computed until the caller acts on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import partial, reduce
 
@@ -243,9 +244,9 @@ def return_rate_by_department(spark: SparkSession, folder: str) -> DataFrame:
 # --- integrity -------------------------------------------------------------
 
 def store_tables(spark: SparkSession, folder: str,
-                 names: list[str] | None = None) -> dict[str, DataFrame]:
+                 names: list[str] | None = None, keep_misfits: bool = False) -> dict[str, DataFrame]:
     """The store's extract tables, as given (copies included), by name."""
-    x = Extracts(spark, folder)
+    x = Extracts(spark, folder, keep_misfits=keep_misfits)
     return {n: x.raw(n) for n in (names or model.STORE_TABLES)}
 
 
@@ -339,46 +340,52 @@ def customer_email_groups(spark: SparkSession, folder: str) -> DataFrame:
 # --- loading ---------------------------------------------------------------
 
 def load_customers(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    x = Extracts(spark, folder)
+    x = Extracts(spark, folder, keep_misfits=True)
     return loading.load_customers(x.raw("customers"), x.locations(),
                                   out or new_work_folder(spark, "load-customers"))
 
 
 def load_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    x = Extracts(spark, folder)
+    x = Extracts(spark, folder, keep_misfits=True)
     return loading.load_orders(x.raw("customer_orders"), x.raw("customers"), x.employees(),
                                out or new_work_folder(spark, "load-orders"))
 
 
 def load_orderitems(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    x = Extracts(spark, folder)
+    x = Extracts(spark, folder, keep_misfits=True)
     return loading.load_orderitems(x.raw("orderitems"), x.raw("customer_orders"), x.products(),
                                    out or new_work_folder(spark, "load-orderitems"))
 
 
 def load_returns(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    x = Extracts(spark, folder)
+    x = Extracts(spark, folder, keep_misfits=True)
     return loading.load_returns(x.raw("order_returns"), x.raw("customer_orders"), x.warehouses(),
                                 out or new_work_folder(spark, "load-returns"))
 
 
 def load_reference_tables(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    return loading.load_reference_tables(store_tables(spark, folder, loading.REFERENCE_TABLES),
+    return loading.load_reference_tables(store_tables(spark, folder, loading.REFERENCE_TABLES, True),
                                          out or new_work_folder(spark, "load-reference"))
 
 
 def load_payments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
-    x = Extracts(spark, folder)
+    x = Extracts(spark, folder, keep_misfits=True)
     return loading.load_payments(x.raw("payments"), x.raw("customer_orders"),
                                  out or new_work_folder(spark, "load-payments"))
 
 
 def load_store(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Load all fifteen extracts in one run; returns the counts per model table."""
-    return loading.load_store(store_tables(spark, folder, loading.LOAD_ORDER),
+    return loading.load_store(store_tables(spark, folder, loading.LOAD_ORDER, True),
                               out or new_work_folder(spark, "load-store"))
 
 
+def load_text_extracts(spark: SparkSession, folder: str, names: Sequence[str], out: str | None = None) -> DataFrame:
+    """Load the extracts ``names`` that arrive as text; returns the texts that don't fit."""
+    tables = {name: spark.read.parquet(f"{folder}/{name}.parquet") for name in names}
+    return loading.load_texts(tables, out or new_work_folder(spark, "load-texts"))
+
+
 def load_shipments(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Merge the shipment feed into the current shipments stored at ``table``.
 

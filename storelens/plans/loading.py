@@ -24,6 +24,7 @@ from storelens import model
 from storelens.functions.columns import in_list_ignoring_case, key_text
 from storelens.operators.settle import settle
 from storelens.operators.versions import latest_version
+from storelens.sources.extracts import MISFITS, fitted
 
 RULES = "rules"
 COPIES = "_copies"
@@ -98,9 +99,14 @@ def any_null(columns: Sequence[str]) -> Column:
 
 
 def tag_rules(df: DataFrame, rules: Sequence[tuple[str, Column]]) -> DataFrame:
-    """Add ``rules``: the names of the rules whose condition holds for the row."""
+    """Add ``rules``: the names of the rules whose condition holds for the row, and
+    ``type:<column>`` for each text that didn't fit its column."""
     arr = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in rules])
-    return df.withColumn(RULES, F.filter(arr, lambda x: x.isNotNull()))
+    broken = F.filter(arr, lambda x: x.isNotNull())
+    if MISFITS in df.columns:
+        types = F.transform(MISFITS, lambda m: F.concat(F.lit("type:"), m.column))
+        broken = F.concat(F.coalesce(types, F.array().cast("array<string>")), broken)
+    return df.withColumn(RULES, broken)
 
 
 def distinct_with_copies(df: DataFrame) -> DataFrame:
@@ -118,7 +124,7 @@ def write_outcome(tagged: DataFrame, columns: Sequence[str], table_path: str,
     rejected = tagged.filter(F.size(RULES) > 0).select(
         F.lit(table_name).alias("table_name"),
         key_text(list(key), dict(tagged.dtypes)).alias("row_key"),
-        F.to_json(F.struct(*columns)).alias("row"),
+        F.to_json(F.struct(*columns, *[c for c in [MISFITS] if c in tagged.columns])).alias("row"),
         F.col(RULES).alias("rules"),
     )
     rejected.write.mode("overwrite").parquet(quarantine_path)
@@ -395,7 +401,9 @@ def load_store(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     for name in LOAD_ORDER:
         columns = model.SCHEMAS[name].fieldNames()
         table = model.MODEL_NAME.get(name, name)
-        tagged = settle(tag_store_table(name, tables, loaded).select(*columns, RULES), f"tagged-{table}")
+        tagged = tag_store_table(name, tables, loaded)
+        tagged = settle(tagged.select(*columns, *[c for c in [MISFITS] if c in tagged.columns], RULES),
+                        f"tagged-{table}")
         write_outcome(tagged, columns, f"{out}/{table}", f"{out}/quarantine/{table}", table,
                       model.PRIMARY_KEY[name])
         loaded[name] = spark.read.schema(model.SCHEMAS[name]).parquet(f"{out}/{table}")
@@ -421,7 +429,8 @@ def load_payments(payments: DataFrame, orders: DataFrame, out: str) -> DataFrame
         ("foreign_key:order_id", F.col("_ord")),
     ])
     columns = model.SCHEMAS["payments"].fieldNames()
-    tagged = settle(tagged.select(*columns, RULES), "tagged-payments").withColumn(
+    tagged = settle(tagged.select(*columns, *[c for c in [MISFITS] if c in tagged.columns], RULES),
+                    "tagged-payments").withColumn(
         "current_status", canonical_spelling("current_status", model.PAYMENT_STATUSES))
     write_outcome(tagged, columns, f"{out}/payments", f"{out}/quarantine/payments", "payments",
                   ["payment_id"])
@@ -432,6 +441,28 @@ def load_payments(payments: DataFrame, orders: DataFrame, out: str) -> DataFrame
     )
 
 
+def load_texts(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
+    """Load extracts that arrive as text into typed model tables below ``out``.
+
+    Exact repeated rows collapse.  A row is loaded if all its texts fit their
+    column's type; others go whole, as text, to ``out/quarantine``.  Returns a row
+    for each text that didn't fit: table_name, row_key, column_name, raw_value.
+    """
+    found = []
+    for name, rows in tables.items():
+        texts = rows.distinct().withColumn("_row", F.struct(*rows.columns))
+        both = settle(fitted(texts, name, keep=["_row"]), f"texts-{name}")
+        target = model.MODEL_NAME.get(name, name)
+        fits = F.size(MISFITS) <= 0
+        both.where(fits).drop("_row", MISFITS).write.mode("overwrite").parquet(f"{out}/{target}")
+        wrong = both.where(~fits)
+        wrong.select("_row.*").write.mode("overwrite").parquet(f"{out}/quarantine/{target}")
+        found.append(wrong.select(
+            F.lit(name).alias("table_name"), F.col(f"_row.{rows.columns[0]}").cast("string").alias("row_key"),
+            F.inline(MISFITS).alias("column_name", "raw_value")))
+    return reduce(DataFrame.unionByName, found)
+
+
 def merge_shipments(stored: DataFrame | None, feed: DataFrame) -> DataFrame:
     """Current shipments after merging a feed of versions into the stored table.
 

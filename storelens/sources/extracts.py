@@ -8,6 +8,8 @@ and keeps the scan's pushed filters.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ from storelens.operators.dedup import one_per_key, one_per_row
 from storelens.operators.versions import latest_version
 
 
+# Texts of a row that don't fit their column's type, where they are kept.
+MISFITS = "_misfits"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``, cast to the model's column types.
 
@@ -42,6 +48,31 @@ def typed(df: DataFrame, name: str) -> DataFrame:
     return df.select(*cols)
 
 
+def fitted(df: DataFrame, name: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``df`` in the model's types for table ``name``, without ever failing on a value.
+
+    A value that doesn't fit its column's type becomes null, and ``MISFITS`` lists it
+    as (column, text); that list is null or empty if all fit.  A decimal fits if it
+    loses no digit.  Null fits.  ``keep`` names further columns to keep as they are.
+    """
+    types, stored, wrong = SCHEMAS[name], dict(df.dtypes), []
+    columns = []
+    for field in types.fields:
+        if field.name not in stored:
+            continue
+        text, wanted = F.col(field.name), field.dataType.simpleString()
+        value = text
+        if stored[field.name] != wanted:
+            value = text.try_cast(wanted)
+            if wanted.startswith("decimal"):
+                value = F.when(value == text.try_cast("decimal(38,18)"), value)
+            wrong.append(F.when(text.isNotNull() & value.isNull(), F.struct(
+                F.lit(field.name).alias("column"), text.cast("string").alias("text"))))
+        columns.append(value.alias(field.name))
+    found = F.filter(F.array(*wrong), lambda w: w.isNotNull()) if wrong else F.lit(None)
+    return df.select(*columns, *keep, found.cast("array<struct<column:string,text:string>>").alias(MISFITS))
+
+
 class Extracts:
     """Lazy access to the extract tables in one folder.
 
@@ -50,9 +81,12 @@ class Extracts:
     key, which is what every report starts from.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, namespace: str | None = None,
+                 keep_misfits: bool = False):
         """With ``namespace``, tables are read from that catalog namespace, so a view
-        over them shows rows that arrive later."""
+        over them shows rows that arrive later.  With ``keep_misfits``, values that
+        don't fit their type are listed (see ``fitted``) instead of ending the job."""
+        self.keep_misfits = keep_misfits
         self.spark = spark
         self.namespace = namespace
         self.folder = folder.rstrip("/")
@@ -60,8 +94,11 @@ class Extracts:
 
     def raw(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = typed(self.spark.table(f"{self.namespace}.{name}"), name) \
-                if self.namespace else read_table(self.spark, self.folder, name)
+            stored = self.spark.table(f"{self.namespace}.{name}") if self.namespace else \
+                self.spark.read.parquet(f"{self.folder}/{name}.parquet")
+            wanted = {f.name: f.dataType.simpleString() for f in SCHEMAS[name].fields} if name in SCHEMAS else {}
+            converts = any(wanted.get(c, t) != t for c, t in stored.dtypes)
+            self._cache[name] = fitted(stored, name) if self.keep_misfits and converts else typed(stored, name)
         return self._cache[name]
 
     __getitem__ = raw

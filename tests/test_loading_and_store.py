@@ -263,3 +263,39 @@ def test_department_sales_round_the_mean_price_once(spark):
         frame(spark, "products", [(1, "Pen", 1, D("0.01"))]), lines).collect()}
     assert report["Tech"] == (1_000_001, 1_000_001, D("5000.00"), D("0.00"))
     assert report["Empty"][3] == D("0.00")
+
+
+def test_values_that_do_not_fit_are_quarantined(spark):
+    folder, out = new_work_folder(spark, "test-misfits"), new_work_folder(spark, "test-misfits-out")
+    tables = {
+        "locations": [("ab1", "A", "Berlin"), ("AB1", "B", "Berlin"), ("10115", "Berlin", "Berlin")],
+        "prod_department": [("1", "Pens"), ("two", "Ink"), (None, "Paper")],
+        "warehouses": [(1, "Hub", None, None)], "teams": [(1, "T", "Sales", "10115", None)],
+        "employees": [(1, "a", "a", "t1", "e1", None, None, 1)],
+        "products": [("7", "Pen", "1", "1.50"), ("8", "Nib", "1", "1.505"), ("9", "Cap", "two", "1.00")]}
+    for name, rows in tables.items():
+        types = model.SCHEMAS[name] if name not in ("prod_department", "products") else [
+            f.name for f in model.SCHEMAS[name].fields]
+        spark.createDataFrame(rows, types).write.parquet(f"{folder}/{name}.parquet")
+    got = {r[0]: tuple(r[1:]) for r in jobs.load_reference_tables(spark, folder, out).collect()}
+    assert got["prod_department"] == (3, 1, 2) and got["products"] == (3, 1, 2)
+    assert got["locations"] == (3, 1, 2)  # postal codes that differ in letter case only
+    rejected = {r["row_key"]: r for r in spark.read.parquet(f"{out}/quarantine/products").collect()}
+    assert rejected["8"]["rules"][0] == "type:unit_price" and "1.505" in rejected["8"]["row"]
+    assert "type:department_id" in rejected["9"]["rules"] and '"two"' in rejected["9"]["row"]
+    assert spark.read.parquet(f"{out}/products").first()["unit_price"] == D("1.50")
+
+
+def test_text_extracts_load_what_fits(spark):
+    out = new_work_folder(spark, "test-texts")
+    rows = [("1", "2", "3", "4", "5.00"), ("1", "2", "3", "4", "5.00"), ("2", "2", "3", "many", "1e99"),
+            ("x", None, None, None, None), (None, "2", "3", "99999999999", "5"), ("3", " 2 ", "3", "4", None)]
+    names = model.SCHEMAS["orderitems"].fieldNames()
+    wrong = loading.load_texts({"orderitems": spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names))}, out)
+    assert sorted(map(tuple, wrong.collect()), key=str) == [
+        ("orderitems", "2", "quantity", "many"), ("orderitems", "2", "unit_price", "1e99"),
+        ("orderitems", "x", "orderitem_id", "x"), ("orderitems", None, "quantity", "99999999999")]
+    loaded = spark.read.parquet(f"{out}/orderitems")
+    assert loaded.dtypes == frame(spark, "orderitems", []).dtypes
+    assert sorted(map(tuple, loaded.collect())) == [(1, 2, 3, 4, D("5.00")), (3, 2, 3, 4, None)]
+    assert {tuple(r) for r in spark.read.parquet(f"{out}/quarantine/orderitems").collect()} == set(rows[2:5])
