@@ -77,7 +77,7 @@ def base_spans(text: str) -> list[tuple[int, int, str]]:
     """Spans (start, end, kind) that satisfy a fixed pattern, in order of start, then kind."""
     found = [(s, e, "email") for s, e in _emails(text)]
     found += [(*m.span(), "ip") for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(n) < 4 and int(n or 0) <= 255 for n in (p.lstrip("0") for p in m[0].split(".")))]
     for m in _DIGITS.finditer(text):
         if 14 <= len(number := _digits(m[0])) <= 19 and _luhn(number):
             found.append((*m.span(), "card"))

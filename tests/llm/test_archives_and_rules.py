@@ -75,6 +75,12 @@ def test_base_spans_equal_plain_patterns():
         assert [(s, personal_data.KINDS.index(k), e) for s, e, k in personal_data.base_spans(text)] == want
 
 
+def test_long_runs_of_digits_are_no_trouble():
+    zeros = "0" * 6000
+    assert personal_data.base_spans(f"{zeros}.1.1.1") == [(0, 6006, "ip")]
+    assert personal_data.base_spans(f"{zeros}300.1.1.1 {'9' * 6000}.1.1.1") == []
+
+
 def test_labelers_add_names_but_not_order_numbers(spark):
     texts = [None, "", "no data", "x" * 100_000, "1" * 100_000]
     texts += [f"mail a{i}@b.example or call +49 30 123 45{i:03d}" for i in range(60)]
