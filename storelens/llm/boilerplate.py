@@ -33,11 +33,11 @@ def line_frequency(docs: DataFrame, host: Column, text: str = "text") -> DataFra
 
     ``line`` is a 64-bit hash of the trimmed, lower-cased line, ``with_line``
     the host's distinct pages that carry it, and ``pages`` all its distinct
-    pages.  Blank lines are left out.  Counts are summed map-side first, so a
+    pages.  Blank lines, whatever white space they hold, are left out, and so always stay.  Counts are summed map-side first, so a
     host with a large share of all pages costs one partial row per task and line.
     """
-    pages = docs.select(host.alias("host"), F.xxhash64(text).alias("page"), F.array_distinct(
-        F.transform(F.filter(_lines(F.col(text)), lambda x: F.trim(x) != ""), _key)).alias("lines"))
+    pages = docs.select(host.alias("host"), F.xxhash64(text).alias("page"), F.array_remove(F.array_distinct(
+        F.transform(_lines(F.col(text)), _key)), _key(F.lit(""))).alias("lines"))
     once = settle(pages.groupBy("host", "page").agg(F.any_value("lines").alias("lines")), "page-lines")
     totals = once.groupBy("host").agg(F.count(F.lit(1)).alias("pages"))
     counts = once.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(

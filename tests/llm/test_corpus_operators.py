@@ -132,6 +132,13 @@ def test_lines_common_on_one_host_go(spark):
         "", None] + ["menu\nonly here"] * 50 + ["menu", "rare\nrare\nnotice"]
 
 
+def test_blank_lines_stay_whatever_white_space_they_hold(spark):
+    texts = [f"menu\r\n\r\nstory {i}\r\n\t\r\n{'long ' * 20_000 if i == 3 else ''}end {i}\n \n" for i in range(9)]
+    docs = spark.createDataFrame([(i, "a", t) for i, t in enumerate(texts)], "id long, site string, text string")
+    got = [r.text for r in boilerplate.drop_boilerplate(docs, F.col("site")).orderBy("id").collect()]
+    assert got == [t.removeprefix("menu\r\n") for t in texts]
+
+
 def test_host_of_a_url(spark):
     urls = spark.createDataFrame([("https://WWW.Shop.example/a?b",), ("http://m.x.example",), (None,), ("?",)], "u string")
     assert [r[0] for r in urls.select(boilerplate.host_of(F.col("u"))).collect()] == [
