@@ -23,8 +23,9 @@ MAX_FINDINGS = 20_000
 CHARACTERS = r"A-Za-z0-9_+/.~-"
 # A run of token characters, with the "=" that pad it but not one that assigns, and what parts it from the next.
 RUN = r"([{0}]+(?:={{1,2}}(?![={0}]|[\"'][{0}]))?)([^{0}]*)".format(CHARACTERS)
-# The name at the end of a text that assigns what follows.
-ASSIGNED = r"([\w.-]+)[\"'\])]*\s?[:=]+>?[\"'\[{(]*$"
+# The name at the end of a text that assigns what follows, with the text reversed: the
+# search then ends after a few characters, however long the text is.
+ASSIGNED = r"^[\"'\[{(]*>?[:=]+\s?[\"'\])]*([\w.-]+)"
 
 # Words of which identifiers and sample values are made.
 DICTIONARY = (
@@ -73,10 +74,9 @@ def find_tokens(docs: DataFrame, id: str = "doc_id", text: str = "text", path: s
         F.split(F.coalesce(F.col(text), F.lit("")), r"\s+").alias("words")).select(
         "id", "path", F.explode(F.filter(F.transform("words", near), may_hold_tokens)).alias("w")).select(
         "id", "path", "w.*")
-    # A name stands at the end; searching all of a very long word for it would take too long.
-    ending = F.concat_ws(" ", *[F.substring(word, -100, 100) for word in ("earlier", "before")])
+    ending = F.reverse(F.concat_ws(" ", "earlier", "before"))
     runs = words.withColumns({
-        "name": F.regexp_extract(ending, ASSIGNED, 1),
+        "name": F.reverse(F.regexp_extract(ending, ASSIGNED, 1)),
         "runs": F.regexp_extract_all("word", F.lit(RUN), F.lit(1)),
         "gaps": F.regexp_extract_all("word", F.lit(RUN), F.lit(2))})
 

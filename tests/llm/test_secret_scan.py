@@ -64,3 +64,9 @@ def test_one_label_only(spark):
     assert model.forest is None
     assert secret_scan.judge(findings(spark, 5, 4), model).where("probability > 0.9").count() == 5
     assert secret_scan.train(findings(spark, 5, 4).where("false")).prior == 0.5
+
+
+def test_a_long_name_is_whole(spark):
+    name, value = "service_" * 40 + "token", "0123456789abcdef" * 2
+    docs = spark.createDataFrame([(1, f'x {name}: "{value}"', None)], "doc_id long, text string, source string")
+    assert (name, value) in [(r.key, r.value) for r in secret_scan.find_tokens(docs).collect()]
