@@ -74,7 +74,9 @@ class Aligned:
 
     counts: np.ndarray  # for each text: tokens of A, tokens of B, groups, overlaps
     groups: list[str]  # digest of each text's groups
-    pairs: np.ndarray  # overlaps as id of A * size of B + id of B
+    pairs: np.ndarray  # distinct overlaps as id of A * size of B + id of B
+    holders: np.ndarray  # how many of the texts hold each pair
+    overlaps: np.ndarray  # all overlaps, as positions in ``pairs``
 
 
 class Aligner:
@@ -107,7 +109,11 @@ class Aligner:
         a, b = np.concatenate([none, *ids_a]), np.concatenate([none, *ids_b])
         i, j, together = merge_path(np.cumsum(self.a_length[a]), np.cumsum(self.b_length[b]))
         counts = np.stack([n_a, n_b, _per_text(i[together], n_a), _per_text(i, n_a)])
-        return Aligned(counts, self._digests(a, b, i[together], j[together], n_a + n_b), a[i] * self.size + b[j])
+        overlaps, pairs = pd.factorize(a[i] * self.size + b[j])
+        held = pd.unique(np.repeat(np.arange(len(texts)), counts[3]) * len(pairs) + overlaps)
+        holders = np.bincount(held % max(len(pairs), 1), minlength=len(pairs))
+        return Aligned(counts, self._digests(a, b, i[together], j[together], n_a + n_b),
+                       pairs, holders, overlaps.astype(np.uint32))
 
     def _digests(self, a: np.ndarray, b: np.ndarray, last_a: np.ndarray, last_b: np.ndarray,
                  lengths: np.ndarray) -> list[str]:
@@ -175,14 +181,14 @@ def _parcel(parcel: int, parts: list[tuple[list, Aligned]]) -> pd.DataFrame:
     distinct pairs, and how many of these documents hold each pair."""
     aligned = [x for _, x in parts]
     counts = np.concatenate([x.counts for x in aligned], axis=1)
-    pairs, which = np.unique(np.concatenate([x.pairs for x in aligned]), return_inverse=True)
-    text = np.repeat(np.arange(counts.shape[1]), counts[3])
-    held = np.unique(text * max(len(pairs), 1) + which) % max(len(pairs), 1)
+    which, pairs = pd.factorize(np.concatenate([x.pairs for x in aligned]))
+    holders = np.bincount(which, np.concatenate([x.holders for x in aligned]), len(pairs))
+    at = np.cumsum([0, *[len(x.pairs) for x in aligned]])
+    overlaps = b"".join(which[start:][x.overlaps].astype("<u4").tobytes() for start, x in zip(at, aligned))
     return pd.DataFrame({
         "parcel": [parcel], "ids": [[k for ids, _ in parts for k in ids]], "counts": [list(counts)],
-        "groups": [[g for x in aligned for g in x.groups]],
-        "overlaps": [zstandard.compress(which.astype("<u4").tobytes(), 1)],
-        "pairs": [pairs], "holders": [np.bincount(held, minlength=len(pairs)).astype(np.int32)]})
+        "groups": [[g for x in aligned for g in x.groups]], "overlaps": [zstandard.compress(overlaps, 1)],
+        "pairs": [pairs], "holders": [holders.astype(np.int32)]})
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
