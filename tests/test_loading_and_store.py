@@ -299,3 +299,14 @@ def test_text_extracts_load_what_fits(spark):
     assert loaded.dtypes == frame(spark, "orderitems", []).dtypes
     assert sorted(map(tuple, loaded.collect())) == [(1, 2, 3, 4, D("5.00")), (3, 2, 3, 4, None)]
     assert {tuple(r) for r in spark.read.parquet(f"{out}/quarantine/orderitems").collect()} == set(rows[2:5])
+
+
+def test_nightly_run_counts_each_report_and_follows_the_extracts(spark, sf0001):
+    folder = new_work_folder(spark, "test-nightly-extracts")
+    for name in model.SCHEMAS:
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{folder}/{name}.parquet")
+    counts = dict(jobs.nightly_report_run(spark, folder).collect())
+    assert counts == {report.__name__: report(spark, folder).count() for report in jobs.NIGHTLY_REPORTS}
+    spark.createDataFrame([(99, "New")], model.SCHEMAS["prod_department"]).write.mode("append").parquet(
+        f"{folder}/prod_department.parquet")
+    assert dict(jobs.nightly_report_run(spark, folder).collect())["department_sales"] == counts["department_sales"] + 1

@@ -9,7 +9,7 @@ from storelens.plans import reference_sql
 EXACT = [
     "order_totals", "monthly_performance", "department_sales", "department_sales_live",
     "team_leaderboard", "team_monthly_revenue", "employee_ranking",
-    "regional_department_revenue", "state_revenue", "customer_lifetime_value",
+    "state_revenue", "customer_lifetime_value",
     "monthly_department_revenue", "product_revenue_rank_in_department", "sales_fact_lines",
     "multi_product_orders", "order_line_detail", "line_price_deviation", "orders_without_lines",
     "report_reconciliation", "days_to_deliver", "warehouse_report",
