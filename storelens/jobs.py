@@ -203,6 +203,17 @@ def low_stock(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.low_stock(x.stock(), x.products(), x.warehouses())
 
 
+def open_shipments_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return fulfilment.open_shipments_by_day(x.current_shipments(
+        "warehouse_id", "current_status", "created_at", "delivered_at"), x.warehouses())
+
+
+def stock_transfer_plan(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return fulfilment.stock_transfers(x.stock(), x.products(), x.warehouses())
+
+
 # --- returns ---------------------------------------------------------------
 
 def high_value_returns(spark: SparkSession, folder: str) -> DataFrame:

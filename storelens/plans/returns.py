@@ -97,14 +97,13 @@ def warehouse_return_volume(returns: DataFrame, return_lines: DataFrame,
 def return_reason_summary(return_lines: DataFrame) -> DataFrame:
     """Returned lines and units per normalised reason (NFC, trimmed, lower case).
 
-    The reasons are normalised per Arrow batch and then grouped with a partial
-    aggregate, so a very common reason never gathers its lines in one task.
+    Lines are added up by reason as written first, so only distinct reasons are
+    normalised in Python, and a very common one costs a row per task.
     """
-    keyed = return_lines.select(folded_text("reason").alias("reason_key"), "quantity")
-    return keyed.groupBy("reason_key").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("quantity").cast("bigint").alias("units"),
-    )
+    as_written = return_lines.groupBy("reason").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units"))
+    return as_written.groupBy(folded_text("reason").alias("reason_key")).agg(
+        F.sum("lines").alias("lines"), F.sum("units").cast("bigint").alias("units"))
 
 
 def _counted_lines(orders: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
