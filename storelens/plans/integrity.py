@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from storelens import model
 from storelens.functions.columns import key_text
-from storelens.operators.settle import settle
 
 VIOLATION_COLUMNS = ["table_name", "rule", "row_key", "detail"]
 
@@ -248,23 +247,26 @@ def _table_references(tables: Mapping[str, DataFrame], collation: str | None = N
 
     The first scan lists every table's references and own keys together.  One
     aggregate over the distinct values, combined before the shuffle, so that a hot
-    key costs a row per task, leaves those that no row has as its key.  They are
-    few and written once; the second scan finds the rows that use them.
+    key costs a row per task, leaves those that no row has as its key.  The second
+    scan finds the rows that use them.  The missing keys have a shuffle to
+    themselves: its size tells adaptive execution that they are few, and it then
+    broadcasts them.
     """
     where = ["parent", "id", "text"]
     listed = [r for name in tables if (r := _references(tables, name, collation, True)) is not None]
     if not listed:
         return empty_violations(next(iter(tables.values())))
-    missing = settle(_union(listed).groupBy(*where).agg(F.max("known").alias("known")).where(
-        "not known").select(*where), "missing-parents")
-    frames = []
-    for child in tables:
-        refs = _references(tables, child, collation, False)
-        if refs is not None:
-            frames.append(refs.join(missing, where, "left_semi").select(
-                F.lit(child).alias("table_name"), F.concat(F.lit("foreign_key:"), "column").alias("rule"),
-                row_key(tables[child], child).alias("row_key"), F.col("spelling").alias("detail")))
-    return _union(frames, next(iter(tables.values()))).distinct()
+    missing = _union(listed).groupBy(*where).agg(F.max("known").alias("known")).where(
+        "not known").select(*where).repartition(*where)
+    rows = [refs.select(F.lit(child).alias("table_name"), row_key(tables[child], child).alias("row_key"),
+                        *where, "column", "spelling")
+            for child in tables if (refs := _references(tables, child, collation, False)) is not None]
+    if not rows:
+        return empty_violations(next(iter(tables.values())))
+    # An inner join, as Spark would copy a semi-join into every part of the union.
+    return _union(rows).join(missing, where).select(
+        "table_name", F.concat(F.lit("foreign_key:"), "column").alias("rule"), "row_key",
+        F.col("spelling").alias("detail")).distinct()
 
 
 def foreign_key(tables: Mapping[str, DataFrame], collation: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ import io
 import pytest
 
 from storelens import jobs
-from storelens.operators.settle import settle
+from storelens.operators.keyed import KeyedTable
 from storelens.plans import integrity
 
 REPORTS = [
@@ -53,19 +53,14 @@ def test_scans_read_only_needed_columns(spark, sf0001):
 
 
 def test_stream_lookup_scans_the_static_table_without_shuffling_it(spark, sf0001):
-    from storelens.streaming.feeds import restrict_to_batch
-
-    table = spark.read.parquet(f"{sf0001}/orderitems.parquet")
+    table = KeyedTable.write(spark.read.parquet(f"{sf0001}/orderitems.parquet"), "orderitem_id")
     batch = spark.createDataFrame([(1, 3), (2, 5), (2, 5)], "orderitem_id bigint, quantity int")
-    text = plan_text(restrict_to_batch(table, batch, "orderitem_id"))
+    text = plan_text(table.lookup(batch))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
     assert "Exchange hashpartitioning" not in text
 
 
-def test_references_are_found_in_two_scans(spark, sf0001, monkeypatch):
-    plans = []
-    monkeypatch.setattr(integrity, "settle", lambda df, purpose: [plans.append(plan_text(df)), settle(df, purpose)][1])
-    plans.append(plan_text(integrity._table_references(jobs.store_tables(spark, sf0001))))
-    for plan in plans:
-        for table in ("customers", "customer_orders", "orderitems", "shipments"):
-            assert plan.count(f"/{table}.parquet") == 1, table
+def test_references_are_found_in_two_scans(spark, sf0001):
+    text = plan_text(integrity._table_references(jobs.store_tables(spark, sf0001)))
+    for table in ("customers", "customer_orders", "orderitems", "shipments"):
+        assert text.count(f"/{table}.parquet") == 2, table

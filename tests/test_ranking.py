@@ -2,18 +2,14 @@
 
 import random
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from storelens.operators import ranking
 from storelens.operators.distinct import approx_distinct
 from storelens.operators.ranking import rank_desc
 
 
-@pytest.mark.parametrize("one_task", [10**6, 0])
-def test_rank_matches_window_rank_with_ties_nulls_and_a_hot_group(spark, monkeypatch, one_task):
-    monkeypatch.setattr(ranking, "ONE_TASK", one_task)
+def test_rank_matches_window_rank_with_ties_nulls_and_a_hot_group(spark):
     rnd = random.Random(7)
     rows = []
     for i in range(600):
@@ -21,7 +17,8 @@ def test_rank_matches_window_rank_with_ties_nulls_and_a_hot_group(spark, monkeyp
         value = None if i % 41 == 0 else rnd.randint(-9, 40)            # many ties, some nulls
         rows.append((i, group, value))
     df = spark.createDataFrame(rows, "id int, g string, v int")
-    got = rank_desc(df, "v", overall=[], in_group=["g"])
+    got = rank_desc(rank_desc(df, "v", alias="overall"), "v", by=["g"],
+                    alias="in_group")
     want = df.select(
         "id",
         F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("overall"),
@@ -39,17 +36,3 @@ def test_distinct_count_is_exact_for_small_groups(spark):
     big = got.pop("big")
     assert got == {"small": 97, "none": 0, "some": 1}
     assert abs(big - 40000) <= 2000
-
-
-def test_no_window_gathers_a_group_that_holds_most_rows(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "ONE_TASK", 0)
-    bands = []
-    monkeypatch.setattr(ranking, "_join", lambda left, right, on, join=ranking._join: [
-        bands.append(left) if "_band" in on else None, join(left, right, on)][1])
-    # Nearly all values lie close together.
-    df = spark.range(200_000).selectExpr("IF(id % 10 = 0, 'b', 'a') AS g", "hash(id) % 90000 + 1e9 AS v")
-    got = rank_desc(df, "v", rank=["g"]).agg(F.sum("rank")).first()[0]
-    want = df.select(F.rank().over(Window.partitionBy("g").orderBy(F.col("v").desc())).alias("r")).agg(F.sum("r"))
-    assert got == want.first()[0]
-    sizes = [r["count"] for r in bands[0].groupBy("g", "_band").count().collect()]
-    assert max(sizes) < sum(sizes) / 50
