@@ -9,16 +9,18 @@ population counts.  A lookup is a successor search among one context's range.
 
 All levels are cut into pieces of bounded size, built by one task each and
 written to the shared folder.  The successors of a frequent context are shared out
-among several pieces, by the number of the successor.  Workers map the files into memory and read only
-the pages that a text needs.  Word and successor counts cover the whole corpus.
+among several pieces, by the number of the successor.  Workers map the files, read only
+the pages that their texts need, and hold one piece in memory at a time.  Word and
+successor counts cover the whole corpus.
 """
 
 from __future__ import annotations
 
-import os
+import mmap
 import tempfile
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -34,7 +36,7 @@ from storelens.session import new_work_folder
 
 END = "\n"  # closes every text and is the context of its first word; no word contains it
 PIECE_TOKENS = 1_500_000  # corpus tokens per piece of a level; a context with a quarter of that is split
-PART_BITS = 20  # of a piece's number, for each level
+PART_BITS = 20  # of a piece's number, for each level; pieces grow where a corpus needs more of them
 DISCOUNT = 0.75  # taken from the count of each successor and left to shorter contexts
 STEP = 32  # quantisation steps per factor of ten, down to 10**-8
 HELD = 400_000  # partial counts that a task holds before it passes them on
@@ -88,36 +90,45 @@ def save(folder: str, name: str, arrays: dict[str, np.ndarray]) -> None:
 
 
 @lru_cache(maxsize=1)
-def _mapped(folder: str) -> dict[str, dict[str, np.ndarray] | None]:
+def _mapped(folder: str) -> dict[str, tuple[mmap.mmap, dict[str, np.ndarray]] | None]:
     """Pieces that this process has mapped, of one model at a time: workers outlive jobs."""
     return {}
 
 
-def load(folder: str, name: str) -> dict[str, np.ndarray] | None:
-    """A piece's arrays, mapped into memory once, or None if the piece is empty."""
+@contextmanager
+def opened(folder: str, name: str) -> Iterator[dict[str, np.ndarray] | None]:
+    """A piece's arrays, or None if it is empty.  The file stays mapped, but its pages
+    leave this process's memory afterwards, so that a model may be larger than that."""
     pieces = _mapped(folder)
     if name not in pieces:
         pieces[name] = _map(folder, name)
-    return pieces[name]
+    if pieces[name] is None:
+        yield None
+        return
+    pages, arrays = pieces[name]
+    yield arrays
+    pages.madvise(mmap.MADV_DONTNEED)
 
 
-def _map(folder: str, name: str) -> dict[str, np.ndarray] | None:
+def _map(folder: str, name: str) -> tuple[mmap.mmap, dict[str, np.ndarray]] | None:
     """A file of a remote store is copied to a local one that vanishes with the mapping."""
     store, path = fs.FileSystem.from_uri(folder)
     path = f"{path}/{name}"
     if store.get_file_info(path).type == fs.FileType.NotFound:
         return None
     if isinstance(store, fs.LocalFileSystem):
-        source = pa.memory_map(path)
+        file = open(path, "rb")
     else:
-        with tempfile.NamedTemporaryFile(delete=False) as copy, store.open_input_stream(path) as raw:
+        file = tempfile.TemporaryFile()
+        with store.open_input_stream(path) as raw:
             while chunk := raw.read(2**24):
-                copy.write(chunk)
-        source = pa.memory_map(copy.name)
-        os.unlink(copy.name)
-    batch = pa.ipc.open_file(source).get_batch(0)
-    return {f.name: np.frombuffer(c[0].as_buffer(), batch.schema.metadata[f.name.encode()].decode())
-            for f, c in zip(batch.schema, batch.columns)}
+                file.write(chunk)
+        file.flush()
+    with file:
+        pages = mmap.mmap(file.fileno(), 0, mmap.MAP_SHARED, mmap.PROT_READ)
+    batch = pa.ipc.open_file(pa.py_buffer(pages)).get_batch(0)
+    return pages, {f.name: np.frombuffer(c[0].as_buffer(), batch.schema.metadata[f.name.encode()].decode())
+                   for f, c in zip(batch.schema, batch.columns)}
 
 
 @dataclass
@@ -140,6 +151,7 @@ class Model:
     folder: str
     pieces: int
     split: int  # occurrences from which a context's successors lie in several pieces
+    bits: int  # of a piece's number, for each level
     tokens: int = 0
     words: int = 0
     # By level and piece: split contexts, and the share of each that the piece holds ...
@@ -151,7 +163,9 @@ class Model:
         """Number (or -1) and count of each word, given by its hash."""
         number, count = np.full(len(hashes), -1), np.zeros(len(hashes), np.int64)
         for piece, rows in _groups(hashes % self.pieces):
-            if level := load(self.folder, f"words-{piece}"):
+            with opened(self.folder, f"words-{piece}") as level:
+                if level is None:
+                    continue
                 at = np.minimum(np.searchsorted(level["hashes"], hashes[rows]), len(level["hashes"]) - 1)
                 same = level["hashes"][at] == hashes[rows]
                 number[rows[same]] = at[same] * self.pieces + piece
@@ -164,8 +178,8 @@ class Model:
 
     def piece_of(self, level: int, context: Contexts, word: np.ndarray) -> np.ndarray:
         """The piece of ``level`` (the words in a context) in which ``word`` follows ``context``."""
-        parts = context.count // self.split + 1
-        return context.piece | np.where(parts > 1, 1 + word % parts, 0) << PART_BITS * level
+        parts = np.minimum(context.count // self.split + 1, (1 << self.bits) - 1)
+        return context.piece | np.where(parts > 1, 1 + word % parts, 0) << self.bits * level
 
     def find_successors(self, level: int, context: Contexts,
                         word: np.ndarray) -> tuple[np.ndarray, np.ndarray, Contexts]:
@@ -174,26 +188,18 @@ class Model:
         seen, rest, place = np.zeros(len(word)), np.ones(len(word)), np.full(len(word), -1)
         pieces = self.piece_of(level, context, word)
         for piece, rows in _groups(pieces):
-            entries = load(self.folder, f"successors-{level}-{piece}")
-            if entries is None:
-                continue
-            node = context.node[rows]
-            rows, node = rows[node < len(entries["rest"])], node[node < len(entries["rest"])]
-            nodes, of = np.unique(node, return_inverse=True)
-            start, stop = (pointers_at(entries, nodes + k)[of] for k in (0, 1))
-            rest[rows] = 10 ** (entries["rest"][node] / -STEP)
-            width, wanted, low, high = int(entries["bits"][0]), word[rows], start.copy(), stop.copy()
-            while len(open_ := np.flatnonzero(low < high)):
-                middle = (low[open_] + high[open_]) // 2
-                less = unpack(entries["words"], width, middle) < wanted[open_]
-                low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
-            there = np.flatnonzero(low < stop)
-            there = there[unpack(entries["words"], width, low[there]) == wanted[there]]
-            share = 10 ** (entries["seen"][low[there]] / -STEP)
+            with opened(self.folder, f"successors-{level}-{piece}") as entries:
+                if entries is None:
+                    continue
+                rows = rows[context.node[rows] < len(entries["rest"])]
+                node = context.node[rows]
+                rest[rows] = 10 ** (entries["rest"][node] / -STEP)
+                there, at = _successors(entries, node, word[rows])
+                share = 10 ** (entries["seen"][at] / -STEP)
             if (level, piece) in self.shares:
                 split, part = self.shares[level, piece]
                 share *= part[np.searchsorted(split, node[there])]
-            seen[rows[there]], place[rows[there]] = share, low[there]
+            seen[rows[there]], place[rows[there]] = share, at
         often = np.flatnonzero(context.count >= self.split)
         for piece, rows in _groups(context.piece[often]):
             split, left = self.rests[level, piece]
@@ -231,6 +237,21 @@ class Model:
             "score": np.bincount(text, np.log10(chance), size)})
 
 
+def _successors(entries: dict[str, np.ndarray], node: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the words follow their context ``node``, and where: a binary search in
+    the context's own range, for all at once."""
+    nodes, of = np.unique(node, return_inverse=True)
+    low, stop = (pointers_at(entries, nodes + k)[of] for k in (0, 1))
+    width, high = int(entries["bits"][0]), stop.copy()
+    while len(open_ := np.flatnonzero(low < high)):
+        middle = (low[open_] + high[open_]) // 2
+        less = unpack(entries["words"], width, middle) < word[open_]
+        low[open_[less]], high[open_[~less]] = middle[less] + 1, middle[~less]
+    there = np.flatnonzero(low < stop)
+    there = there[unpack(entries["words"], width, low[there]) == word[there]]
+    return there, low[there]
+
+
 def _groups(piece: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each piece and the rows that belong to it."""
     order = np.argsort(piece, kind="stable")
@@ -352,8 +373,9 @@ def train(docs: DataFrame, text: str = "text") -> Model:
     spark = docs.sparkSession
     texts = docs.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
-    model = Model(new_work_folder(spark, "language-model"), 1 << (size // (6 * PIECE_TOKENS)).bit_length(),
-                  max(PIECE_TOKENS // 4, 1))
+    piece_tokens = max(PIECE_TOKENS, size // (6 << PART_BITS - 1))
+    model = Model(new_work_folder(spark, "language-model"), 1 << (size // (6 * piece_tokens)).bit_length(),
+                  max(piece_tokens // 4, 1), PART_BITS)
 
     def words_piece(rows: pd.DataFrame) -> pd.DataFrame:
         (hashes,), counts = _summed(rows["word"].to_numpy()[None], rows["n"].to_numpy())
@@ -385,14 +407,14 @@ def _add_level(texts: DataFrame, model: Model, level: int) -> None:
             "seen": _quantised((counts - DISCOUNT) / total[node]),
             "rest": _quantised(DISCOUNT * kinds / np.maximum(total, 1)),
             **encode_pointers(np.concatenate([[0], np.cumsum(kinds)]))})
-        split = np.flatnonzero(kinds if piece >> PART_BITS * level else [])
+        split = np.flatnonzero(kinds if piece >> model.bits * level else [])
         return pd.DataFrame({"piece": np.full(len(split), piece), "node": split,
                              "total": total[split], "kinds": kinds[split]})
 
     counts = texts.mapInPandas(lambda b: _count_successors(b, model, level), "piece long, counts binary")
     split = counts.groupBy("piece").applyInPandas(
         successors_piece, "piece long, node long, total double, kinds long").toPandas().sort_values("node")
-    split["of"] = split["piece"] & (1 << PART_BITS * level) - 1
+    split["of"] = split["piece"] & (1 << model.bits * level) - 1
     whole = split.groupby(["of", "node"])[["total", "kinds"]].transform("sum")
     split["share"], split["rest"] = split["total"] / whole["total"], DISCOUNT * whole["kinds"] / whole["total"]
     for piece, rows in split.groupby("piece"):

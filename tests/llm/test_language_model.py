@@ -25,9 +25,10 @@ def tokens(text):
     return [*(text or "").encode().lower().split(), "end"]
 
 
-@pytest.mark.parametrize("piece_tokens", [50, 10**6])
-def test_scores_match_plain_counts(spark, monkeypatch, piece_tokens):
+@pytest.mark.parametrize("piece_tokens, part_bits", [(50, 20), (10, 4), (10**6, 20)])
+def test_scores_match_plain_counts(spark, monkeypatch, piece_tokens, part_bits):
     monkeypatch.setattr(lm, "PIECE_TOKENS", piece_tokens)
+    monkeypatch.setattr(lm, "PART_BITS", part_bits)
     rng = random.Random(2)
     texts = [" ".join(rng.choices(["Oak", "elm", "ash", "É", *map(str, range(30))], [9, 9, 9, 9] + [1] * 30,
                                   k=rng.randrange(60))) for _ in range(120)] + [None, "", " \n"]
@@ -76,8 +77,10 @@ def test_a_pair_seen_once_counts(spark):
 def test_successors_of_a_frequent_word_are_shared_out(spark, monkeypatch):
     monkeypatch.setattr(lm, "PIECE_TOKENS", 200)
     model = lm.train(spark.createDataFrame([(f"the {i}",) for i in range(2000)], "text string"))
-    sizes = [len(lm.load(model.folder, f.name)["seen"])
-             for f in Path(model.folder.removeprefix("file:")).glob("successors-*")]
+    sizes = []
+    for file in Path(model.folder.removeprefix("file:")).glob("successors-*"):
+        with lm.opened(model.folder, file.name) as entries:
+            sizes.append(len(entries["seen"]))
     assert sum(sizes) == 1 + 2000 + 2000 + 2000 + 2000 and max(sizes) < 1000
 
 
