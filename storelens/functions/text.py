@@ -30,6 +30,18 @@ def folded_text(c: str | Column) -> Column:
     return _make_fold_udf()(F.col(c) if isinstance(c, str) else c)
 
 
+def composed_lower(c: str | Column) -> Column:
+    """Text in lower case and composed form (NFC)."""
+    @F.pandas_udf(T.StringType())
+    def compose(values: pd.Series) -> pd.Series:
+        import unicodedata
+
+        # Some letters have a composed form in lower case only, so case comes first.
+        return values.map(lambda v: unicodedata.normalize("NFC", v.lower()), na_action="ignore")
+
+    return compose(F.col(c) if isinstance(c, str) else c)
+
+
 def trimmed_lower(c: str | Column) -> Column:
     """Text without surrounding white space, in lower case (JVM-side)."""
     c = F.col(c) if isinstance(c, str) else c

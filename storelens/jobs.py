@@ -8,15 +8,17 @@ report as a lazy DataFrame; nothing is computed until the caller acts on it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens import model
+from storelens.operators.dedup import one_per_key
 from storelens.plans import customers as customers_plan
-from storelens.plans import fulfilment, integrity, loading, planning, returns, sales, store
+from storelens.plans import (
+    fulfilment, integrity, loading, planning, retention, returns, reviews, sales, store)
 from storelens.session import checkpoint_dir, new_work_folder
 from storelens.sources.extracts import Extracts
 from storelens.sources.versioned import VersionedTable
@@ -343,6 +345,17 @@ def product_rating_summary(spark: SparkSession, folder: str) -> DataFrame:
     return sales.product_rating_summary(x.raw("reviews"), x.products(), x.departments())
 
 
+def complaint_words(spark: SparkSession, folder: str) -> DataFrame:
+    x = Extracts(spark, folder)
+    return reviews.complaint_words(one_per_key(x.raw("reviews"), ["review_id"]), x.products(), x.departments())
+
+
+def customer_reorder_scores(spark: SparkSession, folder: str, as_of: datetime = datetime(2025, 12, 1),
+                            days: int = 90) -> DataFrame:
+    x = Extracts(spark, folder)
+    return retention.reorder_scores(x.orders(), x.lines(), as_of, days)
+
+
 def customer_email_groups(spark: SparkSession, folder: str) -> DataFrame:
     x = Extracts(spark, folder)
     return customers_plan.email_groups(x.customers())

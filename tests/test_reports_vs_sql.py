@@ -19,7 +19,7 @@ EXACT = [
     "return_reason_summary", "return_rate_by_product", "return_rate_by_department",
     "customer_email_groups", "shipment_status_by_warehouse", "team_revenue_share",
     "customer_rfm_segments", "order_journey", "customer_cohort_retention", "products_bought_together",
-    "shipment_status_funnel", "stock_cover_days", "open_shipments_by_day",
+    "shipment_status_funnel", "stock_cover_days", "open_shipments_by_day", "complaint_words",
     "check_not_null", "check_primary_key", "check_unique", "check_foreign_key", "check_enum",
     "check_type_bounds", "check_return_quantity",
     "low_stock", "check_rating_range", "load_payments", "load_customers", "load_orders", "load_orderitems", "load_returns",
