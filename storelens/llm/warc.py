@@ -1,7 +1,7 @@
 """Write web pages as WARC archives, and read them back.
 
-Pages are dealt to shards by ranges of their id and written in order of id.  A
-shard's file closes once its compressed size reaches a limit.  Ranges, names,
+Pages are dealt to shards by ranges of their id that hold about equal payload, and
+written in order of id.  A shard's file closes once its compressed size reaches a limit.  Ranges, names,
 headers and digests depend on the pages and parameters alone, so a second run
 writes the same bytes.
 
@@ -30,7 +30,8 @@ from pyspark.sql import functions as F
 from storelens.operators.settle import settle
 
 SHARD_BYTES = 64 * 2**20  # payload per shard, before compression
-FILE_BYTES = 2**30  # compressed size at which a file closes
+FILE_BYTES = 8 * 2**20  # compressed size at which a file closes; a shard usually has more
+RANGE_MARKS = 200  # per shard, set along the pages' bytes to find the ranges
 MIN_REVISIT_BYTES = 1000
 DATE = "2000-01-01T00:00:00Z"  # of pages without a crawl time
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -75,6 +76,21 @@ def _revisits(pages: DataFrame) -> DataFrame:
         "id", "digest", "refers_to").distinct()
 
 
+def _bounds(pages: DataFrame, shards: int, mark_bytes: float) -> np.ndarray:
+    """Ids that end the ranges of all shards but the last.
+
+    A page gets a mark for every ``mark_bytes`` of its ``size``, and one for the rest
+    with the chance that its share gives, decided by its id; shards get equal marks.
+    """
+    if shards == 1:
+        return np.array([])
+    chance = F.pmod(F.xxhash64("id"), F.lit(10**6)) / 10**6
+    marks = pages.select("id", F.floor(F.col("size") / mark_bytes + chance).cast("int").alias("n")).where("n > 0")
+    steps = [k / shards for k in range(1, shards)]
+    return np.array(marks.select("id", F.explode(F.sequence(F.lit(1), "n"))).agg(
+        F.percentile_approx("id", steps, 100 * shards)).first()[0] or [])
+
+
 def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str = "url",
                    payload: str = "html", date: str = DATE, shard_bytes: int = SHARD_BYTES,
                    file_bytes: int = FILE_BYTES) -> DataFrame:
@@ -91,8 +107,8 @@ def write_archives(pages: DataFrame, folder: str, id: str = "page_id", url: str
         F.col(payload), F.lit("")).cast("binary").alias("payload")).withColumn("digest", F.sha1("payload"))
     total = pages.agg(F.sum(F.octet_length(payload))).first()[0] or 0
     shards = -(-total // shard_bytes) or 1
-    steps = [k / shards for k in range(1, shards)] or [0.5]
-    bounds = np.array(pages.agg(F.percentile_approx(id, steps, 100 * shards)).first()[0] or [])
+    bounds = _bounds(pages.select(F.col(id).alias("id"), F.octet_length(payload).alias("size")),
+                     shards, max(total / shards / RANGE_MARKS, 1))
 
     @F.pandas_udf("int")
     def shard(ids: pd.Series) -> pd.Series:

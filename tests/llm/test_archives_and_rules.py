@@ -47,6 +47,18 @@ def test_archives_round_trip(spark):
     assert all(open(f"{folder}/{f}", "rb").read() == open(f"{again}/{f}", "rb").read() for f in files)
 
 
+def test_shards_hold_equal_payload_though_pages_differ(spark):
+    rows = [(n, "u", f"{n} " * (500 if n % 1000 < 100 else 5), "s") for n in range(3000)]
+    folder, manifest, records = written(spark, rows, shard_bytes=100_000)
+    held = {}
+    for name in (r.file for r in manifest.collect()):
+        with gzip.open(f"{folder}/{name}") as file:
+            held[name[:12]] = held.get(name[:12], 0) + sum(
+                len(block.partition(b"\r\n\r\n")[2]) for _, block in warc.read_records(file))
+    assert records.count() == 3000 and len(held) == -(-sum(held.values()) // 100_000)
+    assert max(held.values()) < 150_000
+
+
 def test_no_pages(spark):
     assert written(spark, [])[2].count() == 0
 
