@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.columns import calendar_days, line_revenue, sales_month
+from storelens.functions.columns import calendar_days, is_live, line_revenue, sales_month
 from storelens.plans.sales import live_order_totals, live_orders, one_per_order
 
 MONEY_SUM = "decimal(38,2)"
@@ -77,16 +77,19 @@ def cohort_retention(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def bought_together(orders: DataFrame, lines: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """For each product the ``k`` others that share most orders with it, and their lift.
 
-    Each pair of an order's products is counted once, smaller id first, and
-    summed before the shuffle; only the counts are mirrored.
+    Lines and orders may come with copies.  An order's products are brought together
+    once, as a set.  Each pair of them is counted once, smaller id first, and summed
+    before the shuffle; only the counts are mirrored.
     """
     held = lines.select("order_id", "product_id").join(
-        live_orders(orders), "order_id", "left_semi").join(
-        products.select("product_id"), "product_id", "left_semi").distinct()
-    n_orders = held.agg(F.count_distinct("order_id")).scalar()
-    holding = held.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    other = held.select("order_id", F.col("product_id").alias("other_product_id"))
-    pairs = held.join(other, "order_id").where("product_id < other_product_id").groupBy(
+        products.select("product_id"), "product_id", "left_semi").repartition("order_id").join(
+        orders.where(is_live()).select("order_id"), "order_id", "left_semi").groupBy("order_id").agg(
+        F.collect_set("product_id").alias("products"))
+    n_orders = held.agg(F.count(F.lit(1))).scalar()
+    each = held.select("products", F.explode("products").alias("product_id"))
+    holding = each.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    pairs = each.select("product_id", F.explode(F.filter(
+        "products", lambda other: other > F.col("product_id"))).alias("other_product_id")).groupBy(
         "product_id", "other_product_id").agg(F.count(F.lit(1)).alias("orders_together"))
     both_ways = pairs.select(F.explode(F.array(
         F.struct("product_id", "other_product_id", "orders_together"),

@@ -78,3 +78,16 @@ def test_forecast_weighs_newer_periods_more(forecast):
 def test_forecast_of_new_and_unsold_products(forecast):
     assert (forecast[8].forecast_units, forecast[8].last_forecast) == (1.0, None)
     assert (forecast[9].forecast_units, forecast[9].suggested_threshold, forecast[9].last_units) == (0.0, 0, 0)
+
+
+def test_lines_sent_twice_count_once_and_are_not_held_by_key(spark, odd):
+    orders = spark.createDataFrame([(1, "Shipped"), (1, "Shipped"), (2, "Delivered"), (3, "cancelled")],
+                                   "order_id long, current_status string")
+    lines = spark.createDataFrame([(1, 10), (1, 10), (1, 20), (2, 10), (2, 20), (2, 30), (3, 10), (3, 30), (2, 99)],
+                                  "order_id long, product_id long")
+    products = spark.createDataFrame([(10,), (20,), (30,)], "product_id long")
+    got = {(r.product_id, r.position): r[2:] for r in planning.bought_together(orders, lines, products).collect()}
+    assert got == {(10, 1): (20, 2, 1.0), (10, 2): (30, 1, 1.0), (20, 1): (10, 2, 1.0), (20, 2): (30, 1, 1.0),
+                   (30, 1): (10, 1, 1.0), (30, 2): (20, 1, 1.0)}
+    plan = jobs.products_bought_together(spark, odd)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate [orderitem_id" not in plan
