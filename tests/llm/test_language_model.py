@@ -6,6 +6,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from storelens.llm import language_model as lm
@@ -94,3 +95,19 @@ def test_two_words_before_count(spark):
 def test_only_empty_texts(spark):
     model = lm.train(spark.createDataFrame([(None,), ("",)], "text string"))
     assert (model.tokens, model.words) == (2, 1)
+
+
+def test_counts_travel_in_few_bytes():
+    rng = np.random.default_rng(3)
+    rows = np.stack([np.sort(rng.integers(0, 2**16, 5000)), rng.integers(0, 2**16, 5000), rng.integers(1, 9, 5000)])
+    data = lm._to_bytes(rows)
+    assert (lm._from_bytes(data) == rows).all() and len(data) < 6 * 5000
+    for rows in (np.zeros((3, 4), np.int64), np.array([[2**40], [2**62], [2**33]])):
+        assert (lm._from_bytes(lm._to_bytes(rows)) == rows).all()
+
+
+def test_long_texts_are_looked_up_apart(monkeypatch):
+    monkeypatch.setattr(lm, "CHUNK", 20)
+    texts = [None, "a" * 8, "b" * 8, "c" * 50, "", "d"]
+    assert lm._chunks(pd.Series(texts, dtype=object)) == [texts[:3], texts[3:4], texts[4:]]
+    assert lm._chunks(pd.Series([], dtype=object)) == [[]]
