@@ -7,6 +7,7 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from storelens.llm import language_model as lm
@@ -60,6 +61,16 @@ def test_scores_match_plain_counts(spark, monkeypatch, piece_tokens, part_bits):
         assert row.lm.score == pytest.approx(want, abs=0.02 * len(text))
 
 
+def test_opened_pieces_stay_in_their_files(tmp_path):
+    lm.save(tmp_path.as_uri(), "piece", {"a": np.arange(100_000), "b": np.zeros(3, np.uint8)})
+    before = pa.total_allocated_bytes()
+    with lm.opened(tmp_path.as_uri(), "piece") as arrays:
+        assert (arrays["a"] == np.arange(100_000)).all() and len(arrays["b"]) == 3
+        file = np.frombuffer(lm._mapped(tmp_path.as_uri())["piece"][0], np.uint8)
+        assert all(np.may_share_memory(file, a) for a in arrays.values())
+    assert pa.total_allocated_bytes() == before
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([], "text string")
     model = lm.train(docs)
