@@ -118,6 +118,14 @@ def test_shipment_merge_ignores_order_and_repeats(spark):
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_a_long_history_is_not_sorted_for_a_batch(spark):
+    lines = spark.range(1000).selectExpr("id % 500 AS orderitem_id", "id AS quantity")
+    batch = spark.createDataFrame([(7,), (7,), (None,), (900,)], "orderitem_id long")
+    found = store.referenced(lines, "orderitem_id", batch)
+    assert sorted(map(tuple, found.collect())) == [(7, 7), (7, 507)]
+    assert "Sort" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_append_checked_appends_all_or_nothing(spark):
     lines = frame(spark, "orderitems", [(100, 1, 1, 2, D("1.00")), (101, 1, 2, 1, D("1.00"))])
     rets = frame(spark, "order_returns", [(1, 1, 1, T0, None, "Requested", None),
