@@ -44,10 +44,13 @@ def flag_repeated(df: DataFrame, key: Sequence[str], flag: str,
     with a null part are exempt.
     """
     if not ignore_case:
-        key = list(key)
-        held = df.groupBy(*key).count().filter(F.col("count") > 1).select(
-            *key, F.lit(True).alias(flag))
-        return df.join(held, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+        # A null-safe join leaves null keys in both of its sides, so that Spark sees that they
+        # start from the same rows and shuffles those once.  Null keys never count as repeated.
+        held = df.groupBy(*[F.col(k).alias(f"_{k}{flag}") for k in key]).count().filter(F.col("count") > 1)
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}{flag}")) for k in key]
+        repeated = F.col("count").isNotNull() & ~any_null(key)
+        return df.join(held, reduce(lambda a, b: a & b, same), "left").withColumn(flag, repeated).drop(
+            "count", *[f"_{k}{flag}" for k in key])
     tmp = [f"_k{i}_{flag}" for i in range(len(key))]
     out = df.select("*", *[_cmp(df, c).alias(t) for c, t in zip(key, tmp)])
     held = out.filter(reduce(lambda a, b: a & b, [F.col(t).isNotNull() for t in tmp])).groupBy(

@@ -118,6 +118,15 @@ def test_shipment_merge_ignores_order_and_repeats(spark):
         assert sorted(map(tuple, again.collect())) == sorted(map(tuple, merged.collect()))
 
 
+def test_repeated_keys_are_flagged_with_one_shuffle_of_the_rows(spark, tmp_path):
+    spark.createDataFrame([(1, "a"), (1, "a"), (2, "b"), (2, "c"), (None, "d"), (None, "e")],
+                          "id long, name string").write.parquet(f"{tmp_path}/rows")
+    flagged = loading.flag_repeated(spark.read.parquet(f"{tmp_path}/rows").distinct(), ["id"], "twice")
+    assert sorted((r.name, r.id, r.twice) for r in flagged.collect()) == [
+        ("a", 1, False), ("b", 2, True), ("c", 2, True), ("d", None, False), ("e", None, False)]
+    assert "ReusedExchange" in flagged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_long_history_is_not_sorted_for_a_batch(spark):
     lines = spark.range(1000).selectExpr("id % 500 AS orderitem_id", "id AS quantity")
     batch = spark.createDataFrame([(7,), (7,), (None,), (900,)], "orderitem_id long")
